@@ -5,6 +5,7 @@ must publish files first)."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tributa.operators import issuers as iss
 from tributa.operators import queues as q
@@ -181,3 +182,90 @@ def response_delay_quantiles(spark: SparkSession, base: str) -> DataFrame:
 def unmatched_responses(spark: SparkSession, base: str) -> DataFrame:
     t = load(spark, base)
     return rep.unmatched_responses(t.vouchers, t.responses)
+
+
+# Intake --------------------------------------------------------------------------
+
+from tributa.operators import intake as it  # noqa: E402
+from tributa.plans import intake as intake_plan  # noqa: E402
+from tributa.session import run_dir  # noqa: E402
+
+
+def read_submissions(spark: SparkSession, base: str) -> DataFrame:
+    return it.read_submissions(load(spark, base).submissions)
+
+
+def normalize_submissions(spark: SparkSession, base: str) -> DataFrame:
+    return it.normalize_submissions(load(spark, base).submissions)
+
+
+def extract_payload_fields(spark: SparkSession, base: str) -> DataFrame:
+    return it.extract_payload_fields(it.normalize_submissions(load(spark, base).submissions))
+
+
+def payload_json(spark: SparkSession, base: str) -> DataFrame:
+    return it.payload_json(it.normalize_submissions(load(spark, base).submissions))
+
+
+def key_submissions(spark: SparkSession, base: str) -> DataFrame:
+    return it.key_submissions(load(spark, base).submissions).select(
+        "submission_id", "extension", "stem", "type_code", "series", "number", "reject_reason"
+    )
+
+
+def key_void_requests(spark: SparkSession, base: str) -> DataFrame:
+    return it.key_void_requests(load(spark, base).submissions).select(
+        "submission_id", "target_ruc", "type_code", "series", "number", "reject_reason"
+    )
+
+
+def route_documents(spark: SparkSession, base: str) -> DataFrame:
+    return it.route_documents(it.key_submissions(load(spark, base).submissions)).select(
+        "submission_id", "doc_kind", "wants_pdf", "ack", F.col("route_reject").alias("reject_reason")
+    )
+
+
+def route_voids(spark: SparkSession, base: str) -> DataFrame:
+    return it.route_voids(it.key_void_requests(load(spark, base).submissions)).select(
+        "submission_id", "doc_kind", "ack", F.col("route_reject").alias("reject_reason")
+    )
+
+
+def validate_issuers(spark: SparkSession, base: str) -> DataFrame:
+    t = load(spark, base)
+    return it.validate_issuers(it.distinct_submissions(t.submissions), t.issuers).select(
+        "submission_id", "ruc_clean", "issuer_id", F.col("issuer_reject").alias("reject_reason")
+    )
+
+
+def flag_duplicates(spark: SparkSession, base: str) -> DataFrame:
+    t = load(spark, base)
+    keyed = it.validate_issuers(it.key_submissions(t.submissions), t.issuers)
+    return it.flag_duplicates(keyed, t.vouchers)
+
+
+def resolve_void_targets(spark: SparkSession, base: str) -> DataFrame:
+    t = load(spark, base)
+    routed = it.route_voids(it.validate_issuers(it.key_void_requests(t.submissions), t.issuers))
+    return it.resolve_void_targets(routed, t.vouchers)
+
+
+def intake_sales_documents(spark: SparkSession, base: str) -> DataFrame:
+    t = load(spark, base)
+    result = intake_plan.run_sales_intake(t.submissions, t.issuers, t.vouchers, run_dir(spark, "intake_sales"))
+    return result.verdicts.select("submission_id", "issuer_id", "doc_kind", "wants_pdf", "ack", "status", "reject_reason")
+
+
+def intake_void_requests(spark: SparkSession, base: str) -> DataFrame:
+    t = load(spark, base)
+    result = intake_plan.run_void_intake(t.submissions, t.issuers, t.vouchers, run_dir(spark, "intake_voids"))
+    return result.verdicts.select(
+        "submission_id", "issuer_id", "voucher_id", "doc_kind", "ack", "void_no", "status", "reject_reason"
+    )
+
+
+def rejected_submissions(spark: SparkSession, base: str) -> DataFrame:
+    t = load(spark, base)
+    return it.rejected_submissions(
+        it.judge_sales(t.submissions, t.issuers, t.vouchers), it.judge_voids(t.submissions, t.issuers, t.vouchers)
+    )
