@@ -269,3 +269,176 @@ def rejected_submissions(spark: SparkSession, base: str) -> DataFrame:
     return it.rejected_submissions(
         it.judge_sales(t.submissions, t.issuers, t.vouchers), it.judge_voids(t.submissions, t.issuers, t.vouchers)
     )
+
+
+# Answers and ledger updates ------------------------------------------------------------
+
+from tributa.operators import reconcile as rc  # noqa: E402
+from tributa.operators import requests as rq  # noqa: E402
+from tributa.plans import rounds  # noqa: E402
+from tributa.sources import artifacts as art  # noqa: E402
+
+
+def _matched(spark: SparkSession, base: str, queues=None):
+    t = load(spark, base)
+    ledger = _scan(t.vouchers, t.issuers)
+    return t, ledger, rc.matched_answers(ledger, t.responses, queues=queues)
+
+
+def match_responses(spark: SparkSession, base: str) -> DataFrame:
+    return rc.match_responses(_matched(spark, base)[2])
+
+
+_CLASSIFY_COLUMNS = ["voucher_id", "issuer_id", "status_id", "status_message", "cdr_path"]
+_VOID_SEND_COLUMNS = ["voucher_id", "issuer_id", "status_id", "status_message", "ticket", "scope"]
+
+
+def classify_direct_invoices(spark: SparkSession, base: str) -> DataFrame:
+    return rc.classify_direct_invoices(_matched(spark, base, ["direct_invoices"])[2]).select(*_CLASSIFY_COLUMNS)
+
+
+def classify_ose_documents(spark: SparkSession, base: str) -> DataFrame:
+    return rc.classify_ose_documents(_matched(spark, base, ["ose_send"])[2]).select(*_CLASSIFY_COLUMNS)
+
+
+def classify_ose_void_sends(spark: SparkSession, base: str) -> DataFrame:
+    return rc.classify_ose_void_sends(_matched(spark, base, ["ose_void_send"])[2]).select(*_VOID_SEND_COLUMNS)
+
+
+def classify_direct_void_sends(spark: SparkSession, base: str) -> DataFrame:
+    return rc.classify_direct_void_sends(_matched(spark, base, ["direct_void_send"])[2]).select(*_VOID_SEND_COLUMNS)
+
+
+def classify_ose_void_polls(spark: SparkSession, base: str) -> DataFrame:
+    return rc.classify_ose_void_polls(_matched(spark, base, ["ose_void_poll"])[2]).select(*_CLASSIFY_COLUMNS)
+
+
+def classify_direct_void_polls(spark: SparkSession, base: str) -> DataFrame:
+    return rc.classify_direct_void_polls(_matched(spark, base, ["direct_void_poll"])[2]).select(*_CLASSIFY_COLUMNS)
+
+
+def classify_summary_polls(spark: SparkSession, base: str) -> DataFrame:
+    return rc.classify_summary_polls(_matched(spark, base, ["summary_poll"])[2]).select(*_CLASSIFY_COLUMNS)
+
+
+def spread_failures(spark: SparkSession, base: str) -> DataFrame:
+    t, ledger, matched = _matched(spark, base, ["ose_void_send", "direct_void_send"])
+    failures = rc.classify_ose_void_sends(matched).unionByName(rc.classify_direct_void_sends(matched))
+    return rc.spread_failures(ledger, failures).select(
+        "voucher_id", "issuer_id", "status_id", "status_message", "source_voucher_id"
+    )
+
+
+def apply_updates(spark: SparkSession, base: str) -> DataFrame:
+    """All classified answers applied to the ledger, published as a new snapshot."""
+    from tributa.sources.schemas import VOUCHERS
+    from tributa.sources.store import publish, read_version
+
+    t, ledger, matched = _matched(spark, base)
+    root = run_dir(spark, "apply_updates")
+    version = publish(rc.apply_updates(t.vouchers, rc.all_updates(ledger, matched)), root)
+    return read_version(spark, root, version, VOUCHERS)
+
+
+def ledger_changes(spark: SparkSession, base: str) -> DataFrame:
+    t, ledger, matched = _matched(spark, base)
+    after = rc.apply_updates(t.vouchers, rc.all_updates(ledger, matched))
+    return rc.ledger_changes(t.vouchers, after)
+
+
+# Files and outgoing calls ---------------------------------------------------------------
+
+
+def attach_documents(spark: SparkSession, base: str) -> DataFrame:
+    t = load(spark, base)
+    return art.attach_documents(art.send_queue_rows(_scan(t.vouchers, t.issuers)), t.artifacts)
+
+
+def outbound_requests(spark: SparkSession, base: str) -> DataFrame:
+    t = load(spark, base)
+    ledger = _scan(t.vouchers, t.issuers)
+    return rq.outbound_requests(art.send_queue_rows(ledger), ledger, t.artifacts)
+
+
+def _all_classified(spark: SparkSession, base: str) -> DataFrame:
+    _, _, matched = _matched(spark, base)
+    cols = ["cdr_path", "ack_content", "answered_at", "response_id"]
+    parts = [
+        rc.classify_direct_invoices(matched), rc.classify_ose_documents(matched), rc.classify_ose_void_polls(matched),
+        rc.classify_direct_void_polls(matched), rc.classify_summary_polls(matched),
+    ]
+    out = parts[0].select(*cols)
+    for p in parts[1:]:
+        out = out.unionByName(p.select(*cols))
+    return out
+
+
+def acknowledgement_artifacts(spark: SparkSession, base: str) -> DataFrame:
+    return rq.acknowledgement_artifacts(_all_classified(spark, base))
+
+
+def write_artifacts(spark: SparkSession, base: str) -> DataFrame:
+    root = run_dir(spark, "artifacts")
+    version = art.write_artifacts(rq.acknowledgement_artifacts(_all_classified(spark, base)), root)
+    return art.read_artifacts(spark, root, version)
+
+
+# Rounds -----------------------------------------------------------------------------------
+
+
+def ose_send_round(spark: SparkSession, base: str) -> DataFrame:
+    t = load(spark, base)
+    return rounds.ose_send_round(t.vouchers, t.issuers, t.artifacts, t.responses, run_dir(spark, "ose_send")).ledger
+
+
+def direct_invoice_send_round(spark: SparkSession, base: str) -> DataFrame:
+    t = load(spark, base)
+    return rounds.direct_invoice_send_round(
+        t.vouchers, t.issuers, t.artifacts, t.responses, run_dir(spark, "direct_invoice_send")
+    ).ledger
+
+
+def receipt_summary_round(spark: SparkSession, base: str) -> DataFrame:
+    t = load(spark, base)
+    return rounds.receipt_summary_round(t.vouchers, t.issuers, t.voucher_totals, run_dir(spark, "receipt_summary")).ledger
+
+
+def summary_poll_round(spark: SparkSession, base: str) -> DataFrame:
+    t = load(spark, base)
+    return rounds.summary_poll_round(t.vouchers, t.issuers, t.responses, run_dir(spark, "summary_poll")).ledger
+
+
+def receipt_void_round(spark: SparkSession, base: str) -> DataFrame:
+    t = load(spark, base)
+    return rounds.receipt_void_round(t.vouchers, t.issuers, run_dir(spark, "receipt_void")).outputs["notices"]
+
+
+def ose_void_send_round(spark: SparkSession, base: str) -> DataFrame:
+    t = load(spark, base)
+    return rounds.ose_void_send_round(t.vouchers, t.issuers, t.artifacts, t.responses, run_dir(spark, "ose_void_send")).ledger
+
+
+def direct_void_send_round(spark: SparkSession, base: str) -> DataFrame:
+    t = load(spark, base)
+    return rounds.direct_void_send_round(
+        t.vouchers, t.issuers, t.artifacts, t.responses, run_dir(spark, "direct_void_send")
+    ).ledger
+
+
+def ose_void_poll_round(spark: SparkSession, base: str) -> DataFrame:
+    t = load(spark, base)
+    return rounds.ose_void_poll_round(t.vouchers, t.issuers, t.responses, run_dir(spark, "ose_void_poll")).ledger
+
+
+def direct_void_poll_round(spark: SparkSession, base: str) -> DataFrame:
+    t = load(spark, base)
+    return rounds.direct_void_poll_round(t.vouchers, t.issuers, t.responses, run_dir(spark, "direct_void_poll")).ledger
+
+
+def nightly_cycle(spark: SparkSession, base: str) -> DataFrame:
+    """The ledger after all rounds of one night, each round reading the previous one's snapshot."""
+    t = load(spark, base)
+    results = rounds.nightly_cycle(
+        t.vouchers, t.issuers, t.voucher_totals, t.artifacts, t.responses, run_dir(spark, "nightly_cycle")
+    )
+    return results[-1][1].ledger

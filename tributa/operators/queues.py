@@ -170,13 +170,29 @@ def issuers_with_work(ledger: DataFrame) -> DataFrame:
     )
 
 
-def queue_membership(ledger: DataFrame, cutoff=DEFAULT_CUTOFF, cap: int = DEFAULT_CAP) -> DataFrame:
-    """(queue, voucher_id, issuer_id, ruc, ticket, ...) for every answered queue, ose_send capped."""
+def queue_membership(
+    ledger: DataFrame, cutoff=DEFAULT_CUTOFF, cap: int | None = DEFAULT_CAP, queues: list[str] | None = None
+) -> DataFrame:
+    """(queue, voucher_id, issuer_id, ruc, ticket, ...) for the answered queues, ose_send capped.
+
+    ``cap=None`` applies the cutoff but no per-issuer cap.
+    """
+    names = queues or ANSWERED_QUEUES
     cols = ["voucher_id", "issuer_id", "ruc", "channel_id", "ticket", "xml_path", "issued_at"]
-    others = [n for n in ANSWERED_QUEUES if n != "ose_send"]
-    uncapped = ledger.select(*cols, F.explode(_queue_names(others)).alias("queue"))
-    capped = capped_ose_send(ledger, cutoff, cap).select(*cols, F.lit("ose_send").alias("queue"))
-    return uncapped.unionByName(capped)
+    others = [n for n in names if n != "ose_send"]
+    parts = []
+    if others:
+        parts.append(ledger.select(*cols, F.explode(_queue_names(others)).alias("queue")))
+    if "ose_send" in names:
+        if cap is None:
+            rows = queue_rows(ledger, "ose_send").filter(F.col("issued_at") >= F.lit(cutoff).cast("timestamp_ntz"))
+        else:
+            rows = capped_ose_send(ledger, cutoff, cap)
+        parts.append(rows.select(*cols, F.lit("ose_send").alias("queue")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def dispatch_order(ledger: DataFrame, pending_days: DataFrame) -> DataFrame:
