@@ -442,3 +442,58 @@ def nightly_cycle(spark: SparkSession, base: str) -> DataFrame:
         t.vouchers, t.issuers, t.voucher_totals, t.artifacts, t.responses, run_dir(spark, "nightly_cycle")
     )
     return results[-1][1].ledger
+
+
+def unanswered_requests(spark: SparkSession, base: str) -> DataFrame:
+    _, ledger, matched = _matched(spark, base)
+    return rc.unanswered_requests(ledger, matched)
+
+
+# Streams ----------------------------------------------------------------------------------
+
+from tributa.sources.tables import table_path  # noqa: E402
+from tributa.streaming import activity as st_activity  # noqa: E402
+from tributa.streaming import intake as st_intake  # noqa: E402
+
+
+def _stream_source(base: str, name: str) -> str:
+    # A file-stream source needs a folder or a glob; the glob also matches a folder of that name.
+    return table_path(base, name) + "*"
+
+
+def stream_issuer_activity(spark: SparkSession, base: str) -> DataFrame:
+    root = run_dir(spark, "stream_issuer_activity")
+    return st_activity.run_issuer_activity(spark, _stream_source(base, "submissions"), f"{root}/out", f"{root}/checkpoint")
+
+
+def stream_intake(spark: SparkSession, base: str) -> DataFrame:
+    t = load(spark, base)
+    root = run_dir(spark, "stream_intake")
+    verdicts = st_intake.run_stream_intake(
+        spark, _stream_source(base, "submissions"), t.issuers, t.vouchers, f"{root}/out", f"{root}/checkpoint"
+    )
+    return verdicts.select("submission_id", "entry", "issuer_id", "status", "reject_reason", "ack")
+
+
+def stream_reconcile(spark: SparkSession, base: str) -> DataFrame:
+    from tributa.streaming import reconcile as st_reconcile
+
+    t = load(spark, base)
+    root = run_dir(spark, "stream_reconcile")
+    return st_reconcile.run_stream_reconcile(
+        spark, _stream_source(base, "responses"), t.vouchers, t.issuers, f"{root}/out", f"{root}/checkpoint"
+    )
+
+
+def reconcile_by_day_replay(spark: SparkSession, base: str) -> DataFrame:
+    """Per arrival day of the answers: answers, ledger rows changed and documents still pending.
+    The final ledger is published next to the report."""
+    from tributa.plans.publish import write_table
+    from tributa.plans.replay import replay_by_day
+    from tributa.sources.store import publish
+
+    t = load(spark, base)
+    root = run_dir(spark, "reconcile_by_day_replay")
+    report, ledger = replay_by_day(t.vouchers, t.issuers, t.responses, f"{root}/days")
+    publish(ledger, f"{root}/ledger")
+    return write_table(report, f"{root}/report")

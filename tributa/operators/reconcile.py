@@ -103,20 +103,6 @@ def match_responses(matched: DataFrame) -> DataFrame:
     return matched.select("queue", "voucher_id", "issuer_id", F.col("answer.response_id").alias("response_id"), "answers")
 
 
-def _updates(rows: DataFrame, status: Column, message: Column, ticket: Column, cdr_path: Column, *extra: Column) -> DataFrame:
-    return rows.select(
-        "voucher_id",
-        "issuer_id",
-        status.cast("int").alias("status_id"),
-        message.cast("string").alias("status_message"),
-        ticket.cast("string").alias("ticket"),
-        cdr_path.cast("string").alias("cdr_path"),
-        F.col("answer.received_at").alias("answered_at"),
-        F.col("answer.response_id").alias("response_id"),
-        *extra,
-    )
-
-
 def _null() -> Column:
     return F.lit(None)
 
@@ -130,93 +116,191 @@ def _ack_path(folder: str, name: Column) -> Column:
     return F.when(F.col("xml_path").isNotNull(), F.concat(F.col("ruc"), F.lit(folder), name))
 
 
-def classify_direct_invoices(matched: DataFrame) -> DataFrame:
-    rows = matched.filter(F.col("queue") == "direct_invoices")
-    ok = F.coalesce(F.col("answer.success"), F.lit(False))
+def _decoded(b64_text: Column) -> Column:
+    """Bytes of base64 text after removing white space; null when not valid base64."""
+    return F.try_to_binary(F.regexp_replace(b64_text, r"\s+", ""), F.lit("base64"))
+
+
+def _ok() -> Column:
+    return F.coalesce(F.col("answer.success"), F.lit(False))
+
+
+# Each rule maps a matched row of one queue to the fields of its ledger update:
+# status_id, status_message, ticket, cdr_path, scope ('id' or 'path') and the
+# acknowledgement bytes to store (ack_content).
+
+
+def _rule_direct_invoices() -> dict[str, Column]:
+    ok = _ok()
     code_text = strip_space(F.col("answer.cdr_code"))
     code = digits_as_long(code_text)
     rejected = code.between(2000, 3999)
-    status = F.when(~ok, 4).when(code == 0, 3).when(rejected, 2).otherwise(4)
-    message = (
-        F.when(~ok, F.col("answer.error_code"))
+    return {
+        "status_id": F.when(~ok, 4).when(code == 0, 3).when(rejected, 2).otherwise(4),
+        "status_message": F.when(~ok, F.col("answer.error_code"))
         .when(code == 0, F.coalesce(_joined_notes(), F.lit(ACCEPTED)))
         .when(rejected, F.coalesce(_joined_notes(), F.col("answer.error_code"), code_text))
-        .otherwise(F.lit(EXCEPTION))
-    )
-    cdr = F.when(~ok, F.lit("")).otherwise(
-        _ack_path("/R-", F.concat(file_stem(F.col("xml_path")), F.lit(".zip")))
-    )
-    content = F.when(ok, F.col("answer.cdr_zip"))
-    return _updates(rows, status, message, _null(), cdr, content.alias("ack_content"), "ruc")
+        .otherwise(F.lit(EXCEPTION)),
+        "ticket": _null(),
+        "cdr_path": F.when(~ok, F.lit("")).otherwise(_ack_path("/R-", F.concat(file_stem(F.col("xml_path")), F.lit(".zip")))),
+        "scope": F.lit("id"),
+        "ack_content": F.when(ok, F.col("answer.cdr_zip")),
+    }
 
 
-def classify_ose_documents(matched: DataFrame) -> DataFrame:
-    rows = matched.filter(F.col("queue") == "ose_send")
+def _rule_ose_documents() -> dict[str, Column]:
     body = F.col("answer.body")
     fault = element_present(body, "faultstring")
-    acked = element_present(body, "applicationResponse")
-    status = F.when(fault, 4).when(acked, 3).otherwise(4)
-    message = F.when(fault, element_text(body, "faultstring")).when(acked, F.lit("")).otherwise(F.lit(UNRECOGNISED))
-    cdr = F.when(~fault & acked, _ack_path("/R-", base_name(F.col("xml_path")))).otherwise(F.lit(""))
-    content = F.when(~fault & acked, _decoded(element_text(body, "applicationResponse")))
-    return _updates(rows, status, message, _null(), cdr, content.alias("ack_content"), "ruc")
+    acked = ~fault & element_present(body, "applicationResponse")
+    return {
+        "status_id": F.when(acked, 3).otherwise(4),
+        "status_message": F.when(fault, element_text(body, "faultstring")).when(acked, F.lit("")).otherwise(F.lit(UNRECOGNISED)),
+        "ticket": _null(),
+        "cdr_path": F.when(acked, _ack_path("/R-", base_name(F.col("xml_path")))).otherwise(F.lit("")),
+        "scope": F.lit("id"),
+        "ack_content": F.when(acked, _decoded(element_text(body, "applicationResponse"))),
+    }
+
+
+def _rule_ose_void_sends() -> dict[str, Column]:
+    body = F.col("answer.body")
+    has_ticket = element_present(body, "ticket")
+    has_message = element_present(body, "message")
+    return {
+        "status_id": F.when(has_ticket, 6).otherwise(4),
+        "status_message": F.when(has_ticket, F.lit(VOIDING)).when(has_message, element_text(body, "message"))
+        .otherwise(F.lit(UNRECOGNISED)),
+        "ticket": F.when(has_ticket, element_text(body, "ticket")),
+        "cdr_path": _null(),
+        "scope": F.when(has_ticket, F.lit("id")).otherwise(F.lit("path")),
+        "ack_content": _null(),
+    }
+
+
+def _rule_direct_void_sends() -> dict[str, Column]:
+    sent = _ok() & F.col("answer.ticket").isNotNull()
+    return {
+        "status_id": F.when(sent, 6).otherwise(4),
+        "status_message": F.when(sent, F.lit(VOIDING)).otherwise(F.coalesce(F.col("answer.error_code"), F.lit(""))),
+        "ticket": F.when(sent, F.col("answer.ticket")),
+        "cdr_path": _null(),
+        "scope": F.when(sent, F.lit("id")).otherwise(F.lit("path")),
+        "ack_content": _null(),
+    }
+
+
+def _rule_ose_void_polls() -> dict[str, Column]:
+    body = F.col("answer.body")
+    content = element_present(body, "content")
+    has_message = element_present(body, "message")
+    return {
+        "status_id": F.when(content, 6).otherwise(4),
+        "status_message": F.when(content, F.lit(VOID_ACCEPTED)).when(has_message, element_text(body, "message"))
+        .otherwise(F.lit(UNRECOGNISED)),
+        "ticket": _null(),
+        "cdr_path": F.when(content, _ack_path("/anulaciones/R-", base_name(F.col("xml_path")))).otherwise(F.lit("")),
+        "scope": F.lit("id"),
+        "ack_content": F.when(content, _decoded(element_text(body, "content"))),
+    }
+
+
+def _rule_direct_void_polls() -> dict[str, Column]:
+    ok = _ok()
+    return {
+        "status_id": F.when(ok, 6).otherwise(4),
+        "status_message": F.when(ok, F.lit(VOID_ACCEPTED)).otherwise(F.lit(POLL_FAILED)),
+        "ticket": _null(),
+        "cdr_path": F.when(ok, _ack_path("/anulaciones/R-", F.concat(file_stem(F.col("xml_path")), F.lit(".zip"))))
+        .otherwise(F.lit("")),
+        "scope": F.lit("id"),
+        "ack_content": F.when(ok, F.col("answer.cdr_zip")),
+    }
+
+
+def _rule_summary_polls() -> dict[str, Column]:
+    ok = _ok()
+    return {
+        "status_id": F.when(ok, 3).otherwise(4),
+        "status_message": F.when(ok, F.lit(SUMMARY_ACCEPTED)).otherwise(F.lit(POLL_FAILED)),
+        "ticket": _null(),
+        "cdr_path": F.when(ok, _ack_path("/R-", F.concat(file_stem(F.col("xml_path")), F.lit(".zip")))),
+        "scope": F.lit("id"),
+        "ack_content": F.when(ok, F.col("answer.cdr_zip")),
+    }
+
+
+RULES = {
+    "direct_invoices": _rule_direct_invoices,
+    "ose_send": _rule_ose_documents,
+    "ose_void_send": _rule_ose_void_sends,
+    "direct_void_send": _rule_direct_void_sends,
+    "ose_void_poll": _rule_ose_void_polls,
+    "direct_void_poll": _rule_direct_void_polls,
+    "summary_poll": _rule_summary_polls,
+}
+
+_FIELD_TYPES = {
+    "status_id": "int", "status_message": "string", "ticket": "string", "cdr_path": "string",
+    "scope": "string", "ack_content": "binary",
+}
+
+
+def _classified(rows: DataFrame, fields: dict[str, Column]) -> DataFrame:
+    return rows.select(
+        "voucher_id",
+        "issuer_id",
+        "ruc",
+        "xml_path",
+        *[fields[name].cast(t).alias(name) for name, t in _FIELD_TYPES.items()],
+        F.col("answer.received_at").alias("answered_at"),
+        F.col("answer.response_id").alias("response_id"),
+    )
 
 
-def _decoded(b64_text: Column) -> Column:
-    """Bytes of base64 text after removing white space; null when not valid base64."""
-    return F.try_to_binary(F.regexp_replace(b64_text, r"\s+", ""), F.lit("base64"))
+def classify(matched: DataFrame, queue: str) -> DataFrame:
+    """Ledger updates for the matched rows of one queue."""
+    return _classified(matched.filter(F.col("queue") == queue), RULES[queue]())
+
+
+def classify_all(matched: DataFrame) -> DataFrame:
+    """Ledger updates for matched rows of every queue in one projection (a CASE per field)."""
+    rules = {q: r() for q, r in RULES.items()}
+    fields = {}
+    for name in _FIELD_TYPES:
+        expr = None
+        for q, fields_of_q in rules.items():
+            value = fields_of_q[name].cast(_FIELD_TYPES[name])
+            expr = F.when(F.col("queue") == q, value) if expr is None else expr.when(F.col("queue") == q, value)
+        fields[name] = expr
+    return _classified(matched.filter(F.col("queue").isin(*RULES)), fields)
+
+
+def classify_direct_invoices(matched: DataFrame) -> DataFrame:
+    return classify(matched, "direct_invoices")
+
+
+def classify_ose_documents(matched: DataFrame) -> DataFrame:
+    return classify(matched, "ose_send")
 
 
 def classify_ose_void_sends(matched: DataFrame) -> DataFrame:
-    rows = matched.filter(F.col("queue") == "ose_void_send")
-    body = F.col("answer.body")
-    has_ticket = element_present(body, "ticket")
-    has_message = element_present(body, "message")
-    status = F.when(has_ticket, 6).otherwise(4)
-    message = F.when(has_ticket, F.lit(VOIDING)).when(has_message, element_text(body, "message")).otherwise(F.lit(UNRECOGNISED))
-    ticket = F.when(has_ticket, element_text(body, "ticket"))
-    scope = F.when(has_ticket, F.lit("id")).otherwise(F.lit("path"))
-    return _updates(rows, status, message, ticket, _null(), scope.alias("scope"), "xml_path")
+    return classify(matched, "ose_void_send")
 
 
 def classify_direct_void_sends(matched: DataFrame) -> DataFrame:
-    rows = matched.filter(F.col("queue") == "direct_void_send")
-    sent = F.coalesce(F.col("answer.success"), F.lit(False)) & F.col("answer.ticket").isNotNull()
-    status = F.when(sent, 6).otherwise(4)
-    message = F.when(sent, F.lit(VOIDING)).otherwise(F.coalesce(F.col("answer.error_code"), F.lit("")))
-    ticket = F.when(sent, F.col("answer.ticket"))
-    scope = F.when(sent, F.lit("id")).otherwise(F.lit("path"))
-    return _updates(rows, status, message, ticket, _null(), scope.alias("scope"), "xml_path")
+    return classify(matched, "direct_void_send")
 
 
 def classify_ose_void_polls(matched: DataFrame) -> DataFrame:
-    rows = matched.filter(F.col("queue") == "ose_void_poll")
-    body = F.col("answer.body")
-    content = element_present(body, "content")
-    has_message = element_present(body, "message")
-    status = F.when(content, 6).otherwise(4)
-    message = F.when(content, F.lit(VOID_ACCEPTED)).when(has_message, element_text(body, "message")).otherwise(F.lit(UNRECOGNISED))
-    cdr = F.when(content, _ack_path("/anulaciones/R-", base_name(F.col("xml_path")))).otherwise(F.lit(""))
-    ack = F.when(content, _decoded(element_text(body, "content")))
-    return _updates(rows, status, message, _null(), cdr, ack.alias("ack_content"), "ruc")
+    return classify(matched, "ose_void_poll")
 
 
 def classify_direct_void_polls(matched: DataFrame) -> DataFrame:
-    rows = matched.filter(F.col("queue") == "direct_void_poll")
-    ok = F.coalesce(F.col("answer.success"), F.lit(False))
-    status = F.when(ok, 6).otherwise(4)
-    message = F.when(ok, F.lit(VOID_ACCEPTED)).otherwise(F.lit(POLL_FAILED))
-    cdr = F.when(ok, _ack_path("/anulaciones/R-", F.concat(file_stem(F.col("xml_path")), F.lit(".zip")))).otherwise(F.lit(""))
-    return _updates(rows, status, message, _null(), cdr, F.when(ok, F.col("answer.cdr_zip")).alias("ack_content"), "ruc")
+    return classify(matched, "direct_void_poll")
 
 
 def classify_summary_polls(matched: DataFrame) -> DataFrame:
-    rows = matched.filter(F.col("queue") == "summary_poll")
-    ok = F.coalesce(F.col("answer.success"), F.lit(False))
-    status = F.when(ok, 3).otherwise(4)
-    message = F.when(ok, F.lit(SUMMARY_ACCEPTED)).otherwise(F.lit(POLL_FAILED))
-    cdr = F.when(ok, _ack_path("/R-", F.concat(file_stem(F.col("xml_path")), F.lit(".zip"))))
-    return _updates(rows, status, message, _null(), cdr, F.when(ok, F.col("answer.cdr_zip")).alias("ack_content"), "ruc")
+    return classify(matched, "summary_poll")
 
 
 def spread_failures(ledger: DataFrame, failures: DataFrame) -> DataFrame:
@@ -258,21 +342,12 @@ def id_scoped(updates: DataFrame) -> DataFrame:
 
 
 def all_updates(ledger: DataFrame, matched: DataFrame) -> DataFrame:
-    """The updates of every classifier; path-scoped void failures through :func:`spread_failures`."""
-    ose_sends = classify_ose_void_sends(matched)
-    direct_sends = classify_direct_void_sends(matched)
-    failures = ose_sends.unionByName(direct_sends)
-    parts = [
-        classify_direct_invoices(matched),
-        classify_ose_documents(matched),
-        id_scoped(ose_sends),
-        id_scoped(direct_sends),
-        classify_ose_void_polls(matched),
-        classify_direct_void_polls(matched),
-        classify_summary_polls(matched),
-        spread_failures(ledger, failures),
-    ]
-    return reduce(lambda a, b: a.unionByName(b), [p.select(*UPDATE_COLUMNS) for p in parts])
+    """Updates of every queue: id-scoped rows as classified, path-scoped void failures spread."""
+    classified = classify_all(matched)
+    return (
+        classified.filter(F.col("scope") == "id").select(*UPDATE_COLUMNS)
+        .unionByName(spread_failures(ledger, classified).select(*UPDATE_COLUMNS))
+    )
 
 
 def apply_updates(vouchers: DataFrame, updates: DataFrame, fields: list[str] = MUTABLE) -> DataFrame:
@@ -299,3 +374,18 @@ def ledger_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     changed = reduce(lambda x, y: x | y, [~F.col(f"old_{c}").eqNullSafe(F.col(f"new_{c}")) for c in MUTABLE])
     cols = ["voucher_id", "issuer_id"] + [f"{p}_{c}" for c in MUTABLE for p in ("old", "new")]
     return joined.filter(changed).select(*cols)
+
+
+def unanswered_requests(ledger: DataFrame, matched: DataFrame, cutoff=DEFAULT_CUTOFF, cap: int | None = DEFAULT_CAP) -> DataFrame:
+    """Per queue and issuer: queued vouchers without an answer and the oldest one's issue time.
+
+    All nine queues count; the summary and receipt-void queues get no direct
+    answers, so all of their vouchers are waiting.
+    """
+    members = queue_membership(ledger, cutoff, cap, list(QUEUES))
+    answered = matched.select("queue", "voucher_id")
+    return (
+        members.join(answered, ["queue", "voucher_id"], "left_anti")
+        .groupBy("queue", "issuer_id")
+        .agg(F.count(F.lit(1)).alias("unanswered"), F.min("issued_at").alias("oldest_issued_at"))
+    )

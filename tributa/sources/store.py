@@ -78,3 +78,30 @@ def read_latest(spark: SparkSession, root: str, schema: StructType) -> DataFrame
     if version is None:
         raise FileNotFoundError(f"no published version under {root}")
     return read_version(spark, root, version, schema)
+
+
+def batch_label(batch_id: int) -> str:
+    return f"{batch_id:012d}"
+
+
+def published_batches(spark: SparkSession, root: str) -> set[str]:
+    """Labels of micro-batches already published under ``root`` (one small metadata read)."""
+    try:
+        manifest = spark.read.schema("published string").parquet(f"{root.rstrip('/')}/_manifest")
+        rows = manifest.select(F.substring_index("published", "-", 1).alias("b")).distinct().collect()
+    except AnalysisException:
+        return set()
+    return {r["b"] for r in rows}
+
+
+def publish_batch(tables: dict[str, DataFrame], root: str, batch_id: int) -> str | None:
+    """Publish one micro-batch's tables as a version labelled by the batch id.
+
+    A batch that is already listed is not written again, so a replayed
+    micro-batch changes nothing twice.  Returns the version, or None when skipped.
+    """
+    label = batch_label(batch_id)
+    spark = next(iter(tables.values())).sparkSession
+    if label in published_batches(spark, root):
+        return None
+    return publish_tables(tables, root, f"{label}-{uuid.uuid4().hex[:8]}")
