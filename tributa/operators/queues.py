@@ -223,3 +223,87 @@ def dispatch_order(ledger: DataFrame, pending_days: DataFrame) -> DataFrame:
     return items.join(ranks, ["queue", "issuer_id"]).select(
         "queue", "issuer_id", "item", F.col("issuer_rank").cast("int"), F.col("position").cast("int")
     )
+
+
+# Reference SQL for tests: the same queues stated over the input tables.
+
+_LEDGER_SQL = "(SELECT v.*, i.ruc, i.channel_id FROM vouchers v JOIN issuers i USING (issuer_id))"
+
+SCAN_LEDGER_SQL = f"""
+SELECT voucher_id, issuer_id, ruc, channel_id, doc_type, series, number, issued_at, voided_at,
+       customer_id_type, customer_id, total, status_id, status_message, ticket, xml_path, cdr_path
+FROM {_LEDGER_SQL}
+"""
+
+QUEUE_OSE_SEND_SQL = f"""
+SELECT issuer_id, ruc, voucher_id, xml_path FROM (
+  SELECT *, row_number() OVER (PARTITION BY issuer_id ORDER BY voucher_id) AS rk
+  FROM {_LEDGER_SQL} WHERE channel_id = 1 AND status_id = 1 AND issued_at >= TIMESTAMP '2024-10-02 00:00:00'
+) WHERE rk <= 80
+"""
+
+CAP_PER_ISSUER_SQL = f"""
+SELECT issuer_id, voucher_id, CAST(rk AS INTEGER) AS rank FROM (
+  SELECT *, row_number() OVER (PARTITION BY issuer_id ORDER BY voucher_id) AS rk
+  FROM {_LEDGER_SQL} WHERE channel_id = 1 AND status_id = 1 AND issued_at >= TIMESTAMP '2024-10-02 00:00:00'
+) WHERE rk <= 80
+"""
+
+QUEUE_DIRECT_INVOICES_SQL = f"""
+SELECT issuer_id, ruc, voucher_id, xml_path, row_number() OVER (ORDER BY issuer_id, voucher_id) AS position
+FROM {_LEDGER_SQL} WHERE channel_id = 2 AND doc_type = 1 AND status_id = 1
+"""
+
+QUEUE_DIRECT_RECEIPTS_SQL = f"""
+SELECT issuer_id, ruc, voucher_id, CAST(issued_at AS DATE) AS issue_date, series, number,
+       customer_id_type, customer_id, total
+FROM {_LEDGER_SQL} WHERE channel_id = 2 AND doc_type = 3 AND status_id = 1
+"""
+
+QUEUE_SUMMARY_POLL_SQL = f"""
+SELECT issuer_id, ruc, ticket, list_sort(list(voucher_id)) AS voucher_ids,
+       arg_min(xml_path, voucher_id) AS xml_path,
+       CAST(row_number() OVER (PARTITION BY issuer_id ORDER BY ticket NULLS LAST) AS INTEGER) AS position
+FROM {_LEDGER_SQL} WHERE channel_id = 2 AND status_id = 3 AND status_message = 'Resumen_Enviado'
+GROUP BY issuer_id, ruc, ticket
+"""
+
+QUEUE_RECEIPT_VOIDS_SQL = f"""
+SELECT issuer_id, ruc, voucher_id, doc_type, series, number, issued_at, voided_at
+FROM {_LEDGER_SQL} WHERE channel_id = 2 AND status_id = 5 AND status_message = 'Resumen Aceptado'
+"""
+
+QUEUE_OSE_VOID_SEND_SQL = f"""
+SELECT issuer_id, ruc, voucher_id, xml_path FROM {_LEDGER_SQL} WHERE channel_id = 1 AND status_id = 5
+"""
+
+QUEUE_DIRECT_VOID_SEND_SQL = f"""
+SELECT issuer_id, ruc, voucher_id, xml_path,
+       CAST(row_number() OVER (PARTITION BY issuer_id ORDER BY voucher_id) AS INTEGER) AS position
+FROM {_LEDGER_SQL} WHERE channel_id = 2 AND status_id = 5
+"""
+
+QUEUE_OSE_VOID_POLL_SQL = f"""
+SELECT issuer_id, ruc, voucher_id, xml_path, ticket
+FROM {_LEDGER_SQL} WHERE channel_id = 1 AND status_id = 6 AND status_message = 'Anulando'
+"""
+
+QUEUE_DIRECT_VOID_POLL_SQL = f"""
+SELECT issuer_id, ruc, voucher_id, xml_path, ticket
+FROM {_LEDGER_SQL} WHERE channel_id = 2 AND status_id = 6 AND status_message = 'Anulando'
+"""
+
+ISSUERS_WITH_WORK_SQL = f"""
+WITH l AS {_LEDGER_SQL}, q AS (
+  SELECT 'ose_send' AS queue, * FROM l WHERE channel_id = 1 AND status_id = 1
+  UNION ALL SELECT 'direct_invoices', * FROM l WHERE channel_id = 2 AND doc_type = 1 AND status_id = 1
+  UNION ALL SELECT 'direct_receipts', * FROM l WHERE channel_id = 2 AND doc_type = 3 AND status_id = 1
+  UNION ALL SELECT 'summary_poll', * FROM l WHERE channel_id = 2 AND status_id = 3 AND status_message = 'Resumen_Enviado'
+  UNION ALL SELECT 'receipt_voids', * FROM l WHERE channel_id = 2 AND status_id = 5 AND status_message = 'Resumen Aceptado'
+  UNION ALL SELECT 'ose_void_send', * FROM l WHERE channel_id = 1 AND status_id = 5
+  UNION ALL SELECT 'direct_void_send', * FROM l WHERE channel_id = 2 AND status_id = 5
+  UNION ALL SELECT 'ose_void_poll', * FROM l WHERE channel_id = 1 AND status_id = 6 AND status_message = 'Anulando'
+  UNION ALL SELECT 'direct_void_poll', * FROM l WHERE channel_id = 2 AND status_id = 6 AND status_message = 'Anulando'
+)
+SELECT queue, issuer_id, ruc, count(*) AS pending FROM q GROUP BY queue, issuer_id, ruc
+"""

@@ -183,3 +183,86 @@ def unmatched_responses(vouchers: DataFrame, responses: DataFrame) -> DataFrame:
     )
     cols = ["response_id", "issuer_id", "operation", "received_at", "reason"]
     return unknown_voucher.select(*cols).unionByName(unknown_ticket.select(*cols)).unionByName(no_key.select(*cols))
+
+
+# Reference SQL for tests.
+
+LEDGER_STATE_COUNTS_SQL = """
+SELECT issuer_id, doc_type, status_id, status_message, count(*) AS documents,
+       CAST(sum(total) AS DECIMAL(28,2)) AS total_amount, min(issued_at) AS oldest_issued_at
+FROM vouchers GROUP BY issuer_id, doc_type, status_id, status_message
+"""
+
+STRANDED_BEFORE_CUTOFF_SQL = """
+SELECT v.issuer_id, i.ruc, v.voucher_id, v.issued_at,
+       CAST(date_diff('day', CAST(v.issued_at AS DATE), DATE '2024-10-02') AS INTEGER) AS days_before_cutoff
+FROM vouchers v JOIN issuers i USING (issuer_id)
+WHERE i.channel_id = 1 AND v.status_id = 1 AND v.issued_at < TIMESTAMP '2024-10-02 00:00:00'
+"""
+
+LEDGER_DUPLICATE_DOCUMENTS_SQL = """
+SELECT issuer_id, doc_type, s AS series, number, count(*) AS copies,
+       list(voucher_id ORDER BY voucher_id) AS voucher_ids, list(status_id ORDER BY voucher_id) AS statuses
+FROM (SELECT *, regexp_replace(series, '^\\s+|\\s+$', '', 'g') AS s FROM vouchers)
+GROUP BY issuer_id, doc_type, s, number HAVING count(*) >= 2
+"""
+
+SHARED_PATH_GROUPS_SQL = """
+SELECT issuer_id, xml_path, count(*) AS rows, list_sort(list(DISTINCT status_id)) AS states,
+       count(*) FILTER (WHERE status_id = 5) AS pending_void,
+       CASE WHEN xml_path LIKE '%-RC-%' THEN 'summary' WHEN xml_path LIKE '%/anulaciones/%' THEN 'void_notice'
+            ELSE 'document' END AS kind
+FROM vouchers WHERE xml_path IS NOT NULL GROUP BY issuer_id, xml_path HAVING count(*) >= 2
+"""
+
+ISSUER_MONTHLY_SALES_SQL = """
+WITH b AS (
+  SELECT voucher_id, sum(taxed) AS taxed, sum(exempt) AS exempt, sum(coalesce(unaffected, 0)) AS unaffected, sum(igv) AS igv
+  FROM (SELECT DISTINCT * FROM voucher_totals) GROUP BY voucher_id
+)
+SELECT v.issuer_id, CAST(date_trunc('month', v.issued_at) AS DATE) AS month, v.doc_type, v.status_id,
+       count(*) AS documents,
+       CAST(coalesce(sum(v.total), 0) AS DECIMAL(28,2)) AS total,
+       CAST(coalesce(sum(b.taxed), 0) AS DECIMAL(28,2)) AS taxed,
+       CAST(coalesce(sum(b.exempt), 0) AS DECIMAL(28,2)) AS exempt,
+       CAST(coalesce(sum(b.unaffected), 0) AS DECIMAL(28,2)) AS unaffected,
+       CAST(coalesce(sum(b.igv), 0) AS DECIMAL(28,2)) AS igv
+FROM vouchers v LEFT JOIN b USING (voucher_id)
+GROUP BY ALL
+"""
+
+TOTALS_MISMATCH_SQL = """
+WITH d AS (SELECT DISTINCT * FROM voucher_totals),
+f AS (
+  SELECT voucher_id, count(*) AS distinct_rows,
+         first(struct_pack(t := taxed, e := exempt, u := unaffected, i := igv)
+               ORDER BY taxed NULLS FIRST, exempt NULLS FIRST, unaffected NULLS FIRST, igv NULLS FIRST) AS first
+  FROM d GROUP BY voucher_id
+)
+SELECT v.voucher_id, v.issuer_id, v.total,
+       CAST(f.first.t + f.first.e + coalesce(f.first.u, 0) + f.first.i AS DECIMAL(20,2)) AS parts,
+       CAST(v.total - (f.first.t + f.first.e + coalesce(f.first.u, 0) + f.first.i) AS DECIMAL(21,2)) AS difference,
+       f.distinct_rows
+FROM vouchers v JOIN f USING (voucher_id)
+WHERE v.total IS NULL OR v.total <> f.first.t + f.first.e + coalesce(f.first.u, 0) + f.first.i OR f.distinct_rows >= 2
+"""
+
+TOP_ERROR_MESSAGES_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY documents DESC, status_id, status_message COLLATE "binary") AS INTEGER) AS rank,
+       status_id, status_message, documents, issuers
+FROM (SELECT status_id, status_message, count(*) AS documents, count(DISTINCT issuer_id) AS issuers
+      FROM vouchers WHERE status_id IN (2, 4) AND status_message IS NOT NULL GROUP BY ALL)
+QUALIFY rank <= 20
+"""
+
+UNMATCHED_RESPONSES_SQL = """
+SELECT response_id, issuer_id, operation, received_at, 'unknown_voucher' AS reason FROM responses r
+WHERE voucher_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM vouchers v WHERE v.voucher_id = r.voucher_id)
+UNION ALL
+SELECT response_id, issuer_id, operation, received_at, 'unknown_ticket' FROM responses r
+WHERE voucher_id IS NULL AND operation = 'getStatus'
+  AND NOT EXISTS (SELECT 1 FROM vouchers v WHERE v.issuer_id = r.issuer_id AND v.ticket = r.ticket)
+UNION ALL
+SELECT response_id, issuer_id, operation, received_at, 'no_key' FROM responses
+WHERE voucher_id IS NULL AND operation <> 'getStatus'
+"""
