@@ -61,5 +61,5 @@ def element_present(body: Column, tag: str) -> Column:
 
 
 def element_text(body: Column, tag: str) -> Column:
-    """Raw text of the first whole element named ``tag``; null when absent."""
-    return F.when(element_present(body, tag), F.regexp_extract(body, _element_pattern(tag), 2))
+    """Raw text of the first whole element named ``tag``; null when absent (one regex pass)."""
+    return F.get(F.regexp_extract_all(body, F.lit(_element_pattern(tag)), F.lit(2)), 0)

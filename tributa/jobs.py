@@ -489,11 +489,11 @@ def reconcile_by_day_replay(spark: SparkSession, base: str) -> DataFrame:
     """Per arrival day of the answers: answers, ledger rows changed and documents still pending.
     The final ledger is published next to the report."""
     from tributa.plans.publish import write_table
-    from tributa.plans.replay import replay_by_day
+    from tributa.plans.replay import replay_by_waves
     from tributa.sources.store import publish
 
     t = load(spark, base)
     root = run_dir(spark, "reconcile_by_day_replay")
-    report, ledger = replay_by_day(t.vouchers, t.issuers, t.responses, f"{root}/days")
+    report, ledger = replay_by_waves(t.vouchers, t.issuers, t.responses, f"{root}/waves")
     publish(ledger, f"{root}/ledger")
     return write_table(report, f"{root}/report")

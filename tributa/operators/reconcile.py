@@ -19,7 +19,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tributa.functions.text import base_name, digits_as_long, element_present, element_text, file_stem, strip_space
+from tributa.functions.text import base_name, digits_as_long, element_text, file_stem, strip_space
 from tributa.operators.queues import DEFAULT_CAP, DEFAULT_CUTOFF, QUEUES, queue_membership
 from tributa.sources.schemas import VOUCHER_COLUMNS
 
@@ -107,11 +107,6 @@ def _null() -> Column:
     return F.lit(None)
 
 
-def _joined_notes() -> Column:
-    notes = F.col("answer.notes")
-    return F.when(F.coalesce(F.size(notes), F.lit(0)) > 0, F.array_join(notes, "; "))
-
-
 def _ack_path(folder: str, name: Column) -> Column:
     return F.when(F.col("xml_path").isNotNull(), F.concat(F.col("ruc"), F.lit(folder), name))
 
@@ -121,56 +116,67 @@ def _decoded(b64_text: Column) -> Column:
     return F.try_to_binary(F.regexp_replace(b64_text, r"\s+", ""), F.lit("base64"))
 
 
-def _ok() -> Column:
-    return F.coalesce(F.col("answer.success"), F.lit(False))
+def _prepared(matched: DataFrame) -> DataFrame:
+    """Matched rows with each value the rules read computed once: answer elements, code, notes, names."""
+    body = F.col("answer.body")
+    code_text = strip_space(F.col("answer.cdr_code"))
+    notes = F.col("answer.notes")
+    return matched.select(
+        "*",
+        F.coalesce(F.col("answer.success"), F.lit(False)).alias("_ok"),
+        code_text.alias("_code_text"),
+        digits_as_long(code_text).alias("_code"),
+        F.when(F.coalesce(F.size(notes), F.lit(0)) > 0, F.array_join(notes, "; ")).alias("_notes"),
+        file_stem(F.col("xml_path")).alias("_stem"),
+        base_name(F.col("xml_path")).alias("_base"),
+        *[element_text(body, tag).alias(f"_el_{tag}") for tag in ("faultstring", "applicationResponse", "ticket", "message", "content")],
+    )
+
+
+def _el(tag: str) -> Column:
+    return F.col(f"_el_{tag}")
 
 
-# Each rule maps a matched row of one queue to the fields of its ledger update:
-# status_id, status_message, ticket, cdr_path, scope ('id' or 'path') and the
-# acknowledgement bytes to store (ack_content).
+# Each rule maps a prepared matched row of one queue to the fields of its ledger
+# update: status_id, status_message, ticket, cdr_path, scope ('id' or 'path')
+# and the acknowledgement bytes to store (ack_content).
 
 
 def _rule_direct_invoices() -> dict[str, Column]:
-    ok = _ok()
-    code_text = strip_space(F.col("answer.cdr_code"))
-    code = digits_as_long(code_text)
+    ok, code = F.col("_ok"), F.col("_code")
     rejected = code.between(2000, 3999)
     return {
         "status_id": F.when(~ok, 4).when(code == 0, 3).when(rejected, 2).otherwise(4),
         "status_message": F.when(~ok, F.col("answer.error_code"))
-        .when(code == 0, F.coalesce(_joined_notes(), F.lit(ACCEPTED)))
-        .when(rejected, F.coalesce(_joined_notes(), F.col("answer.error_code"), code_text))
+        .when(code == 0, F.coalesce(F.col("_notes"), F.lit(ACCEPTED)))
+        .when(rejected, F.coalesce(F.col("_notes"), F.col("answer.error_code"), F.col("_code_text")))
         .otherwise(F.lit(EXCEPTION)),
         "ticket": _null(),
-        "cdr_path": F.when(~ok, F.lit("")).otherwise(_ack_path("/R-", F.concat(file_stem(F.col("xml_path")), F.lit(".zip")))),
+        "cdr_path": F.when(~ok, F.lit("")).otherwise(_ack_path("/R-", F.concat(F.col("_stem"), F.lit(".zip")))),
         "scope": F.lit("id"),
         "ack_content": F.when(ok, F.col("answer.cdr_zip")),
     }
 
 
 def _rule_ose_documents() -> dict[str, Column]:
-    body = F.col("answer.body")
-    fault = element_present(body, "faultstring")
-    acked = ~fault & element_present(body, "applicationResponse")
+    fault = _el("faultstring").isNotNull()
+    acked = ~fault & _el("applicationResponse").isNotNull()
     return {
         "status_id": F.when(acked, 3).otherwise(4),
-        "status_message": F.when(fault, element_text(body, "faultstring")).when(acked, F.lit("")).otherwise(F.lit(UNRECOGNISED)),
+        "status_message": F.when(fault, _el("faultstring")).when(acked, F.lit("")).otherwise(F.lit(UNRECOGNISED)),
         "ticket": _null(),
-        "cdr_path": F.when(acked, _ack_path("/R-", base_name(F.col("xml_path")))).otherwise(F.lit("")),
+        "cdr_path": F.when(acked, _ack_path("/R-", F.col("_base"))).otherwise(F.lit("")),
         "scope": F.lit("id"),
-        "ack_content": F.when(acked, _decoded(element_text(body, "applicationResponse"))),
+        "ack_content": F.when(acked, _decoded(_el("applicationResponse"))),
     }
 
 
 def _rule_ose_void_sends() -> dict[str, Column]:
-    body = F.col("answer.body")
-    has_ticket = element_present(body, "ticket")
-    has_message = element_present(body, "message")
+    has_ticket = _el("ticket").isNotNull()
     return {
         "status_id": F.when(has_ticket, 6).otherwise(4),
-        "status_message": F.when(has_ticket, F.lit(VOIDING)).when(has_message, element_text(body, "message"))
-        .otherwise(F.lit(UNRECOGNISED)),
-        "ticket": F.when(has_ticket, element_text(body, "ticket")),
+        "status_message": F.when(has_ticket, F.lit(VOIDING)).otherwise(F.coalesce(_el("message"), F.lit(UNRECOGNISED))),
+        "ticket": _el("ticket"),
         "cdr_path": _null(),
         "scope": F.when(has_ticket, F.lit("id")).otherwise(F.lit("path")),
         "ack_content": _null(),
@@ -178,7 +184,7 @@ def _rule_ose_void_sends() -> dict[str, Column]:
 
 
 def _rule_direct_void_sends() -> dict[str, Column]:
-    sent = _ok() & F.col("answer.ticket").isNotNull()
+    sent = F.col("_ok") & F.col("answer.ticket").isNotNull()
     return {
         "status_id": F.when(sent, 6).otherwise(4),
         "status_message": F.when(sent, F.lit(VOIDING)).otherwise(F.coalesce(F.col("answer.error_code"), F.lit(""))),
@@ -190,40 +196,36 @@ def _rule_direct_void_sends() -> dict[str, Column]:
 
 
 def _rule_ose_void_polls() -> dict[str, Column]:
-    body = F.col("answer.body")
-    content = element_present(body, "content")
-    has_message = element_present(body, "message")
+    content = _el("content").isNotNull()
     return {
         "status_id": F.when(content, 6).otherwise(4),
-        "status_message": F.when(content, F.lit(VOID_ACCEPTED)).when(has_message, element_text(body, "message"))
-        .otherwise(F.lit(UNRECOGNISED)),
+        "status_message": F.when(content, F.lit(VOID_ACCEPTED)).otherwise(F.coalesce(_el("message"), F.lit(UNRECOGNISED))),
         "ticket": _null(),
-        "cdr_path": F.when(content, _ack_path("/anulaciones/R-", base_name(F.col("xml_path")))).otherwise(F.lit("")),
+        "cdr_path": F.when(content, _ack_path("/anulaciones/R-", F.col("_base"))).otherwise(F.lit("")),
         "scope": F.lit("id"),
-        "ack_content": F.when(content, _decoded(element_text(body, "content"))),
+        "ack_content": F.when(content, _decoded(_el("content"))),
     }
 
 
 def _rule_direct_void_polls() -> dict[str, Column]:
-    ok = _ok()
+    ok = F.col("_ok")
     return {
         "status_id": F.when(ok, 6).otherwise(4),
         "status_message": F.when(ok, F.lit(VOID_ACCEPTED)).otherwise(F.lit(POLL_FAILED)),
         "ticket": _null(),
-        "cdr_path": F.when(ok, _ack_path("/anulaciones/R-", F.concat(file_stem(F.col("xml_path")), F.lit(".zip"))))
-        .otherwise(F.lit("")),
+        "cdr_path": F.when(ok, _ack_path("/anulaciones/R-", F.concat(F.col("_stem"), F.lit(".zip")))).otherwise(F.lit("")),
         "scope": F.lit("id"),
         "ack_content": F.when(ok, F.col("answer.cdr_zip")),
     }
 
 
 def _rule_summary_polls() -> dict[str, Column]:
-    ok = _ok()
+    ok = F.col("_ok")
     return {
         "status_id": F.when(ok, 3).otherwise(4),
         "status_message": F.when(ok, F.lit(SUMMARY_ACCEPTED)).otherwise(F.lit(POLL_FAILED)),
         "ticket": _null(),
-        "cdr_path": F.when(ok, _ack_path("/R-", F.concat(file_stem(F.col("xml_path")), F.lit(".zip")))),
+        "cdr_path": F.when(ok, _ack_path("/R-", F.concat(F.col("_stem"), F.lit(".zip")))),
         "scope": F.lit("id"),
         "ack_content": F.when(ok, F.col("answer.cdr_zip")),
     }
@@ -259,7 +261,7 @@ def _classified(rows: DataFrame, fields: dict[str, Column]) -> DataFrame:
 
 def classify(matched: DataFrame, queue: str) -> DataFrame:
     """Ledger updates for the matched rows of one queue."""
-    return _classified(matched.filter(F.col("queue") == queue), RULES[queue]())
+    return _classified(_prepared(matched.filter(F.col("queue") == queue)), RULES[queue]())
 
 
 def classify_all(matched: DataFrame) -> DataFrame:
@@ -272,7 +274,7 @@ def classify_all(matched: DataFrame) -> DataFrame:
             value = fields_of_q[name].cast(_FIELD_TYPES[name])
             expr = F.when(F.col("queue") == q, value) if expr is None else expr.when(F.col("queue") == q, value)
         fields[name] = expr
-    return _classified(matched.filter(F.col("queue").isin(*RULES)), fields)
+    return _classified(_prepared(matched.filter(F.col("queue").isin(*RULES))), fields)
 
 
 def classify_direct_invoices(matched: DataFrame) -> DataFrame:
@@ -350,12 +352,16 @@ def all_updates(ledger: DataFrame, matched: DataFrame) -> DataFrame:
     )
 
 
-def apply_updates(vouchers: DataFrame, updates: DataFrame, fields: list[str] = MUTABLE) -> DataFrame:
+def apply_updates(
+    vouchers: DataFrame, updates: DataFrame, fields: list[str] = MUTABLE, change_flag: str | None = None
+) -> DataFrame:
     """The ledger with each voucher's latest update applied; non-null ``fields`` replace stored ones.
 
     Updates are reduced to one row per voucher first (small groups), then
     joined to the ledger on its key; the row count is the ledger's.  Updates
-    without an answer order (answered_at, response_id) are taken as is.
+    without an answer order (answered_at, response_id) are taken as is.  With
+    ``change_flag`` a boolean column of that name tells whether the row's
+    status, message, ticket or acknowledgement path changed.
     """
     order = F.struct(
         F.col("answered_at") if "answered_at" in updates.columns else F.lit(None).cast("timestamp"),
@@ -363,7 +369,11 @@ def apply_updates(vouchers: DataFrame, updates: DataFrame, fields: list[str] = M
     )
     latest = updates.groupBy(F.col("voucher_id").alias("_vid")).agg(F.max_by(F.struct(*fields), order).alias("_u"))
     joined = vouchers.join(latest, vouchers["voucher_id"] == latest["_vid"], "left")
-    out = [F.coalesce(F.col(f"_u.{c}"), vouchers[c]).alias(c) if c in fields else vouchers[c] for c in VOUCHER_COLUMNS]
+    new = {c: F.coalesce(F.col(f"_u.{c}"), vouchers[c]) if c in fields else vouchers[c] for c in VOUCHER_COLUMNS}
+    out = [new[c].alias(c) for c in VOUCHER_COLUMNS]
+    if change_flag:
+        changed = reduce(lambda x, y: x | y, [~new[c].eqNullSafe(vouchers[c]) for c in MUTABLE])
+        out.append(changed.alias(change_flag))
     return joined.select(*out)
 
 

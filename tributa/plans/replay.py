@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from tributa.operators import reconcile as rc
@@ -67,15 +67,93 @@ def replay_by_day(
     for i, day in enumerate(days, start=1):
         scanned = scan_ledger(active, issuers)
         matched = rc.matched_answers(scanned, dated.filter(F.col("_day") == F.lit(day)), cutoff, cap)
-        after = write_table(rc.apply_updates(active, rc.all_updates(scanned, matched)), f"{folder}/day-{i:04d}")
-        # Two counts per day come back to the driver; the ledger itself stays distributed.
-        before = active.select("voucher_id", *[F.col(c).alias(f"_old_{c}") for c in rc.MUTABLE])
-        differs = reduce(lambda x, y: x | y, [~F.col(c).eqNullSafe(F.col(f"_old_{c}")) for c in rc.MUTABLE])
-        row = after.join(before, "voucher_id").agg(
-            F.count_if(differs).alias("rows_changed"), F.count_if(F.col("status_id") == 1).alias("still_pending")
-        ).first()
+        updated = rc.apply_updates(active, rc.all_updates(scanned, matched), change_flag="_changed")
+        # Two counts per day come back to the driver, gathered while the day's ledger is written.
+        counts = Observation(f"day-{i}")
+        updated = updated.observe(
+            counts, F.count_if("_changed").alias("rows_changed"), F.count_if(F.col("status_id") == 1).alias("still_pending")
+        ).drop("_changed")
+        active = write_table(updated, f"{folder}/day-{i:04d}")
+        row = counts.get
         stats.append((day, row["rows_changed"], row["still_pending"] + fixed_pending))
-        active = after
     counts = spark.createDataFrame(stats, "day date, rows_changed long, still_pending long")
     report = answers.join(counts, "day").select("day", "answers", "rows_changed", "still_pending")
     return report, fixed.unionByName(active)
+
+
+def replay_by_waves(
+    vouchers: DataFrame, issuers: DataFrame, responses: DataFrame, folder: str,
+    cutoff=DEFAULT_CUTOFF, cap: int = DEFAULT_CAP,
+) -> tuple[DataFrame, DataFrame]:
+    """The same result as :func:`replay_by_day`, with far fewer sequential steps.
+
+    A day's round only couples vouchers of one (issuer, path) group: a send
+    changes its voucher and, on a failed void send, its path; a poll changes
+    the holders of its ticket one by one.  The per-issuer send cap couples an
+    issuer's pending intermediary documents, but only when there can be more
+    of them than the cap; such issuers form one group as a whole.  Groups are
+    disjoint, so wave k applies every group's k-th answer day at once; the
+    number of waves is the largest number of answer days of one group, not
+    the number of days.  Changes are attributed to the day each group
+    processed, which gives the same per-day report.
+    """
+    from tributa.streaming.reconcile import group_key, grouped_events, matched_in_wave
+
+    spark = vouchers.sparkSession
+    base = vouchers.select(*VOUCHER_COLUMNS)
+    dated = responses.withColumn("_day", arrival_day())
+    answers = dated.groupBy(F.col("_day").alias("day")).agg(F.count(F.lit(1)).alias("answers"))
+    scanned = scan_ledger(base, issuers)
+    pending_ose = scanned.filter(QUEUES["ose_send"].predicate() & (F.col("issued_at") >= F.lit(cutoff).cast("timestamp_ntz")))
+    capped = write_table(
+        pending_ose.groupBy("issuer_id").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > cap).select("issuer_id"),
+        f"{folder}/capped",
+    )
+    gkey = F.when(F.col("_capped"), F.concat(F.lit("issuer:"), F.col("issuer_id").cast("string"))).otherwise(group_key())
+    keyed = (
+        scanned.join(capped.withColumn("_capped", F.lit(True)), "issuer_id", "left")
+        .withColumn("_capped", F.coalesce("_capped", F.lit(False)))
+        .withColumn("gkey", gkey)
+        .drop("_capped")
+    )
+    events = grouped_events(keyed, dated)
+    # Wave of an answer: the rank of its day among its group's answer days (a few rows per group).
+    group_days = events.select("gkey", "_day").distinct()
+    group_days = group_days.withColumn("wave", F.row_number().over(Window.partitionBy("gkey").orderBy("_day")))
+    events = write_table(events.join(group_days, ["gkey", "_day"]), f"{folder}/events")
+    waves = events.agg(F.max("wave").alias("k")).first()["k"] or 0
+    touched = events.select("gkey").distinct()
+    work = write_table(keyed.join(touched, "gkey", "left_semi"), f"{folder}/wave-0000")
+    fixed = base.join(work.select("voucher_id"), "voucher_id", "left_anti")
+    pending_at_start = base.filter(F.col("status_id") == 1).count()
+    per_wave = []
+    for k in range(1, waves + 1):
+        wave_events = events.filter(F.col("wave") == k)
+        matched = matched_in_wave(work, wave_events, cutoff, capped, cap)
+        updated = rc.apply_updates(work.select(*VOUCHER_COLUMNS), rc.all_updates(work, matched), change_flag="_changed")
+        before = work.select("voucher_id", "gkey", F.col("status_id").alias("_old_status"))
+        days_of_wave = group_days.filter(F.col("wave") == k).select("gkey", "_day")
+        stats = (
+            updated.join(before, "voucher_id").join(days_of_wave, "gkey")
+            .groupBy(F.col("_day").alias("day"))
+            .agg(
+                F.count_if("_changed").alias("rows_changed"),
+                F.count_if((F.col("_old_status") == 1) & (F.col("status_id") != 1)).alias("left_pending"),
+            )
+        )
+        per_wave.append(write_table(stats, f"{folder}/stats-{k:04d}"))
+        work = write_table(
+            scan_ledger(updated.drop("_changed"), issuers).join(work.select("voucher_id", "gkey"), "voucher_id"),
+            f"{folder}/wave-{k:04d}",
+        )
+    zero = answers.select("day", F.lit(0).cast("long").alias("rows_changed"), F.lit(0).cast("long").alias("left_pending"))
+    totals = reduce(lambda a, b: a.unionByName(b), per_wave, zero).groupBy("day").agg(
+        F.sum("rows_changed").alias("rows_changed"), F.sum("left_pending").alias("left_pending")
+    )
+    left_so_far = F.sum("left_pending").over(Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0))
+    report = answers.join(totals, "day").select(
+        "day", "answers", F.col("rows_changed").cast("long").alias("rows_changed"),
+        (F.lit(pending_at_start) - left_so_far).cast("long").alias("still_pending"),
+    )
+    del spark
+    return report, fixed.unionByName(work.select(*VOUCHER_COLUMNS))

@@ -25,7 +25,7 @@ micro-batches (the file source delivers files in the order they appear).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tributa.functions.sequence import number_rows
@@ -40,7 +40,8 @@ SEND_OPERATION = {"ose_send": "sendBill", "direct_invoices": "sendBill", "ose_vo
 POLL_QUEUES = ["summary_poll", "ose_void_poll", "direct_void_poll"]
 
 
-def _group_key() -> Column:
+def group_key() -> Column:
+    """The (issuer, path) group of a ledger row; a row without a path is its own group."""
     return F.when(
         F.col("xml_path").isNotNull(), F.concat(F.col("issuer_id").cast("string"), F.lit("|"), F.col("xml_path"))
     ).otherwise(F.concat(F.lit("#"), F.col("voucher_id").cast("string")))
@@ -62,13 +63,17 @@ def _poll_queue() -> Column:
     return out
 
 
-def _events(ledger: DataFrame, responses: DataFrame) -> DataFrame:
-    """Answers of a batch placed in the groups they can change, numbered per group."""
-    groups = ledger.select("voucher_id", "issuer_id", _group_key().alias("gkey"))
+def grouped_events(ledger: DataFrame, responses: DataFrame) -> DataFrame:
+    """Answers placed in the groups they can change (``ledger`` carries a ``gkey`` column).
+
+    Extra response columns (such as an arrival day) are kept.
+    """
+    groups = ledger.select("voucher_id", "issuer_id", "gkey")
+    extra = [c for c in responses.columns if c.startswith("_")]
     answer = F.struct(*rc.ANSWER_FIELDS).alias("answer")
     sends = (
         responses.filter(F.col("voucher_id").isNotNull() & F.col("operation").isin("sendBill", "sendSummary"))
-        .select("voucher_id", "operation", "received_at", "response_id", answer)
+        .select("voucher_id", "operation", "received_at", "response_id", answer, *extra)
         .join(groups.select("voucher_id", "gkey", F.col("issuer_id").alias("v_issuer")), "voucher_id")
     )
     # Tickets a void-send answer of this batch may hand to its voucher.
@@ -77,46 +82,73 @@ def _events(ledger: DataFrame, responses: DataFrame) -> DataFrame:
         F.col("v_issuer").alias("issuer_id"), new_ticket.alias("ticket"), "gkey"
     )
     holders = (
-        ledger.filter(F.col("ticket").isNotNull()).select("issuer_id", "ticket", _group_key().alias("gkey"))
+        ledger.filter(F.col("ticket").isNotNull()).select("issuer_id", "ticket", "gkey")
         .unionByName(future.filter(F.col("ticket").isNotNull()))
         .distinct()
     )
     polls = (
         responses.filter((F.col("operation") == "getStatus") & F.col("ticket").isNotNull())
-        .select("issuer_id", "ticket", "operation", "received_at", "response_id", answer)
+        .select("issuer_id", "ticket", "operation", "received_at", "response_id", answer, *extra)
         .join(holders, ["issuer_id", "ticket"])
         .select(F.lit(None).cast("long").alias("voucher_id"), "operation", "received_at", "response_id", "answer", "gkey",
-                F.col("issuer_id").alias("poll_issuer"), F.col("ticket").alias("poll_ticket"))
+                F.col("issuer_id").alias("poll_issuer"), F.col("ticket").alias("poll_ticket"), *extra)
     )
     sends = sends.select("voucher_id", "operation", "received_at", "response_id", "answer", "gkey",
-                         F.lit(None).cast("long").alias("poll_issuer"), F.lit(None).cast("string").alias("poll_ticket"))
-    events = sends.unionByName(polls)
+                         F.lit(None).cast("long").alias("poll_issuer"), F.lit(None).cast("string").alias("poll_ticket"), *extra)
+    return sends.unionByName(polls)
+
+
+def _events(ledger: DataFrame, responses: DataFrame) -> DataFrame:
+    """Answers of a batch placed in their groups, numbered 1, 2, ... per group in arrival order."""
+    events = grouped_events(ledger.withColumn("gkey", group_key()), responses)
     return number_rows(events, ["gkey"], ["received_at", "response_id"], "wave")
 
 
-def _matched_in_wave(work: DataFrame, events: DataFrame, cutoff) -> DataFrame:
-    """Vouchers each answer of one wave matches, given the ledger as it stands."""
+def matched_in_wave(work: DataFrame, events: DataFrame, cutoff, capped: DataFrame | None = None, cap: int | None = None) -> DataFrame:
+    """Vouchers each answer of one wave matches given the ledger as it stands, latest answer per voucher.
+
+    ``work`` carries ``gkey``; polls only reach vouchers of the group their copy
+    belongs to.  With ``capped`` (issuers whose pending intermediary documents
+    can exceed ``cap``) the send queue of those issuers is cut to the ``cap``
+    lowest ids, as a run does.
+    """
     cols = ["voucher_id", "issuer_id", "ruc", "channel_id", "xml_path", "ticket"]
-    sends = (
-        events.filter(F.col("voucher_id").isNotNull())
-        .join(work.select(*cols, _send_queue(cutoff).alias("queue")), "voucher_id")
-        .filter(F.col("queue").isNotNull())
-    )
+    current = work.select(*cols, "gkey", "issued_at", "status_id", "status_message", "doc_type", _send_queue(cutoff).alias("queue"))
+    if capped is not None and cap is not None:
+        # For issuers whose cap can bind, only the cap lowest pending ids are in the send queue;
+        # row_number() <= cap is planned as a group limit before the shuffle.
+        rank = F.row_number().over(Window.partitionBy("issuer_id").orderBy("voucher_id"))
+        ose = current.filter(F.col("queue") == "ose_send").join(capped, "issuer_id", "left_semi")
+        within = ose.withColumn("_rank", rank).filter(F.col("_rank") <= cap).select("voucher_id", F.lit(True).alias("_within"))
+        flagged = capped.select("issuer_id", F.lit(True).alias("_capped"))
+        current = (
+            current.join(flagged, "issuer_id", "left").join(within, "voucher_id", "left")
+            .withColumn("queue", F.when((F.col("queue") == "ose_send") & F.col("_capped") & F.col("_within").isNull(), F.lit(None))
+                        .otherwise(F.col("queue")))
+            .drop("_capped", "_within")
+        )
     op = F.lit(None).cast("string")
     for name, operation in SEND_OPERATION.items():
         op = F.when(F.col("queue") == name, operation).otherwise(op)
-    sends = sends.filter(F.col("operation") == op)
+    sends = (
+        events.filter(F.col("voucher_id").isNotNull())
+        .select("voucher_id", "operation", "received_at", "response_id", "answer")
+        .join(current.filter(F.col("queue").isNotNull()).select(*cols, "queue"), "voucher_id")
+        .filter(F.col("operation") == op)
+    )
     polls = (
         events.filter(F.col("voucher_id").isNull())
-        .drop("voucher_id")
-        .join(
-            work.select(*cols, "gkey", _poll_queue().alias("queue")).filter(F.col("queue").isNotNull()),
-            "gkey",
-        )
+        .select("gkey", "poll_issuer", "poll_ticket", "received_at", "response_id", "answer")
+        .join(work.select(*cols, "gkey", _poll_queue().alias("queue")).filter(F.col("queue").isNotNull()), "gkey")
         .filter((F.col("issuer_id") == F.col("poll_issuer")) & (F.col("ticket") == F.col("poll_ticket")))
     )
-    out = ["queue"] + cols + [F.lit(1).cast("long").alias("answers"), "answer"]
-    return sends.select(*out).unionByName(polls.select(*out))
+    out = ["queue", *cols, "received_at", "response_id", "answer"]
+    both = sends.select(*out).unionByName(polls.select(*out))
+    latest = both.groupBy("queue", *cols).agg(
+        F.count(F.lit(1)).alias("answers"),
+        F.max_by("answer", F.struct("received_at", "response_id")).alias("answer"),
+    )
+    return latest
 
 
 def _wave_updates(work: DataFrame, matched: DataFrame) -> DataFrame:
@@ -129,11 +161,11 @@ def reconcile_batch(vouchers: DataFrame, issuers: DataFrame, responses: DataFram
     events = _events(ledger, responses).checkpoint(eager=True)
     waves = events.agg(F.max("wave").alias("k")).first()["k"] or 0
     touched = events.select("gkey").distinct()
-    work = ledger.withColumn("gkey", _group_key()).join(touched, "gkey", "left_semi").checkpoint(eager=True)
+    work = ledger.withColumn("gkey", group_key()).join(touched, "gkey", "left_semi").checkpoint(eager=True)
     for k in range(1, waves + 1):
-        matched = _matched_in_wave(work, events.filter(F.col("wave") == k), cutoff)
+        matched = matched_in_wave(work, events.filter(F.col("wave") == k), cutoff)
         updated = rc.apply_updates(work.select(*VOUCHER_COLUMNS), _wave_updates(work, matched))
-        work = scan_ledger(updated, issuers).withColumn("gkey", _group_key()).checkpoint(eager=True)
+        work = scan_ledger(updated, issuers).withColumn("gkey", group_key()).checkpoint(eager=True)
     changed = work.select(*VOUCHER_COLUMNS)
     return vouchers.join(changed.select("voucher_id"), "voucher_id", "left_anti").unionByName(changed)
 
