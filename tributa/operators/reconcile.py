@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tributa.functions.text import base_name, digits_as_long, element_text, file_stem, strip_space
@@ -67,6 +67,35 @@ def _operation_of_queue() -> Column:
     return out
 
 
+def _answer_key() -> Column:
+    """Key an answer is looked up by: the voucher for sends, the issuer's ticket for polls."""
+    return (
+        F.when(
+            F.col("voucher_id").isNotNull() & F.col("operation").isin("sendBill", "sendSummary"),
+            F.concat_ws("|", F.lit("S"), F.col("operation"), F.col("voucher_id").cast("string")),
+        )
+        .when(
+            (F.col("operation") == "getStatus") & F.col("ticket").isNotNull(),
+            F.concat_ws("|", F.lit("P"), F.col("issuer_id").cast("string"), F.col("ticket")),
+        )
+    )
+
+
+def _member_key() -> Column:
+    """The answer key each queued voucher waits for."""
+    op = _operation_of_queue()
+    poll = F.col("queue").isin(*[n for n, q in QUEUES.items() if q.kind == "poll"])
+    return F.when(
+        poll & F.col("ticket").isNotNull(),
+        F.concat_ws("|", F.lit("P"), F.col("issuer_id").cast("string"), F.col("ticket")),
+    ).when(op.isNotNull(), F.concat_ws("|", F.lit("S"), op, F.col("voucher_id").cast("string")))
+
+
+def latest_answers(responses: DataFrame) -> DataFrame:
+    """One row per answer key: how many answers and the latest (received_at, then response_id)."""
+    return _latest(responses.withColumn("_key", _answer_key()).filter(F.col("_key").isNotNull()), ["_key"])
+
+
 def matched_answers(
     ledger: DataFrame,
     responses: DataFrame,
@@ -77,26 +106,13 @@ def matched_answers(
     """Every queued voucher that has an answer, with the latest answer's fields.
 
     Columns: queue, voucher_id, issuer_id, ruc, channel_id, xml_path, ticket
-    (the voucher's), answers, answer (struct of the response's fields).
+    (the voucher's), answers, answer (struct of the response's fields).  Sends
+    and polls are matched in one join on a combined key, so the queue rows
+    and the answers are each computed once.
     """
-    members = queue_membership(ledger, cutoff, cap, queues)
-    wanted = queues or list(QUEUES)
-    send_names = [n for n, q in QUEUES.items() if q.kind == "send" and n in wanted]
-    poll_names = [n for n, q in QUEUES.items() if q.kind == "poll" and n in wanted]
-    sends = (
-        members.filter(F.col("queue").isin(*send_names))
-        .withColumn("operation", _operation_of_queue())
-        .join(send_answers(responses), ["operation", "voucher_id"])
-        .drop("operation")
-    )
-    polls = members.filter(F.col("queue").isin(*poll_names) & F.col("ticket").isNotNull()).join(
-        poll_answers(responses), ["issuer_id", "ticket"]
-    )
-    if not send_names:
-        return polls
-    if not poll_names:
-        return sends
-    return sends.unionByName(polls)
+    wanted = [n for n in (queues or list(QUEUES)) if QUEUES[n].kind in ("send", "poll")]
+    members = queue_membership(ledger, cutoff, cap, wanted).withColumn("_key", _member_key())
+    return members.filter(F.col("_key").isNotNull()).join(latest_answers(responses), "_key").drop("_key")
 
 
 def match_responses(matched: DataFrame) -> DataFrame:
@@ -305,51 +321,55 @@ def classify_summary_polls(matched: DataFrame) -> DataFrame:
     return classify(matched, "summary_poll")
 
 
-def spread_failures(ledger: DataFrame, failures: DataFrame) -> DataFrame:
-    """Each failed void send moves every ledger row on the same (issuer, path) to state 4.
+def _spread(ledger: DataFrame, classified: DataFrame, keep_id_rows: bool) -> DataFrame:
+    """Path-scoped failures moved onto every ledger row of their (issuer, path).
 
-    ``failures`` are path-scoped rows of the void-send classifiers.  They are
-    reduced to the latest failure per path before the join, so the join is
-    many-to-one; a path shared by very many rows is split by adaptive skew
-    handling.  A failure without a path applies to its own voucher only.
+    Per path only the latest failure counts (a window over the classified rows,
+    which are few per path); one join then fans each failure out to the rows
+    on its path.  A failure without a path applies to its own voucher only.
+    With ``keep_id_rows`` the id-scoped rows pass through the same plan, so the
+    classified rows are computed once.
     """
+    is_path = F.col("scope") == "path"
+    part = F.when(is_path & F.col("xml_path").isNotNull(), F.concat_ws("|", F.col("issuer_id").cast("string"), F.col("xml_path")))
+    part = part.otherwise(F.concat_ws("#", F.col("voucher_id").cast("string"), F.col("response_id").cast("string")))
     order = F.struct("answered_at", "response_id")
-    fields = F.struct("voucher_id", "status_message", "answered_at", "response_id")
-    failures = failures.filter(F.col("scope") == "path")
-    by_path = (
-        failures.filter(F.col("xml_path").isNotNull())
-        .groupBy("issuer_id", "xml_path")
-        .agg(F.max_by(fields, order).alias("f"))
-    )
-    on_path = ledger.filter(F.col("xml_path").isNotNull()).select("voucher_id", "issuer_id", "xml_path").join(
-        by_path, ["issuer_id", "xml_path"]
+    rows = classified if keep_id_rows else classified.filter(is_path)
+    rows = rows.withColumn("_part", part).withColumn("_latest", F.max(order).over(Window.partitionBy("_part")))
+    rows = rows.filter(F.col("_latest") == order).drop("_latest")
+    # Ledger rows by the same "issuer|path" key; id-scoped rows carry a key that never
+    # matches (it has no '|'), so they pass through the join without being compared.
+    paths = ledger.filter(F.col("xml_path").isNotNull()).select(
+        F.col("voucher_id").alias("_target"),
+        F.concat_ws("|", F.col("issuer_id").cast("string"), F.col("xml_path")).alias("_part"),
     )
-    own = failures.filter(F.col("xml_path").isNull()).select("voucher_id", "issuer_id", fields.alias("f"))
-    rows = on_path.select("voucher_id", "issuer_id", "f").unionByName(own)
-    return rows.select(
-        "voucher_id",
+    joined = rows.join(paths, "_part", "left")
+    spread = is_path
+    return joined.select(
+        F.coalesce(F.col("_target"), F.col("voucher_id")).alias("voucher_id"),
         "issuer_id",
-        F.lit(4).alias("status_id"),
-        F.col("f.status_message").alias("status_message"),
-        F.lit(None).cast("string").alias("ticket"),
-        F.lit(None).cast("string").alias("cdr_path"),
-        F.col("f.answered_at").alias("answered_at"),
-        F.col("f.response_id").alias("response_id"),
-        F.col("f.voucher_id").alias("source_voucher_id"),
+        F.when(spread, F.lit(4)).otherwise(F.col("status_id")).alias("status_id"),
+        "status_message",
+        F.when(spread, F.lit(None)).otherwise(F.col("ticket")).cast("string").alias("ticket"),
+        F.when(spread, F.lit(None)).otherwise(F.col("cdr_path")).cast("string").alias("cdr_path"),
+        "answered_at",
+        "response_id",
+        F.col("voucher_id").alias("source_voucher_id"),
     )
 
 
+def spread_failures(ledger: DataFrame, failures: DataFrame) -> DataFrame:
+    """Each failed void send moves every ledger row on the same (issuer, path) to state 4."""
+    return _spread(ledger, failures, keep_id_rows=False)
+
+
 def id_scoped(updates: DataFrame) -> DataFrame:
     return updates.filter(F.col("scope") == "id")
 
 
 def all_updates(ledger: DataFrame, matched: DataFrame) -> DataFrame:
     """Updates of every queue: id-scoped rows as classified, path-scoped void failures spread."""
-    classified = classify_all(matched)
-    return (
-        classified.filter(F.col("scope") == "id").select(*UPDATE_COLUMNS)
-        .unionByName(spread_failures(ledger, classified).select(*UPDATE_COLUMNS))
-    )
+    return _spread(ledger, classify_all(matched), keep_id_rows=True).select(*UPDATE_COLUMNS)
 
 
 def apply_updates(
