@@ -12,8 +12,12 @@ from pyspark.sql import DataFrame
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` to ``path`` (replacing that folder) and return the table read back."""
-    writer = df.write.mode("overwrite")
+    """Write ``df`` to the new folder ``path`` and return the table read back.
+
+    An existing folder is an error, never replaced: callers write into fresh
+    run folders.
+    """
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

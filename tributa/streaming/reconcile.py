@@ -32,6 +32,7 @@ from tributa.functions.sequence import number_rows
 from tributa.functions.text import element_text
 from tributa.operators import reconcile as rc
 from tributa.operators.queues import DEFAULT_CUTOFF, QUEUES
+from tributa.session import work_dir
 from tributa.sources.ledger import scan_ledger
 from tributa.sources.schemas import RESPONSES, VOUCHER_COLUMNS, VOUCHERS
 from tributa.sources.store import latest_version, publish_batch, read_version_table
@@ -157,6 +158,7 @@ def _wave_updates(work: DataFrame, matched: DataFrame) -> DataFrame:
 
 def reconcile_batch(vouchers: DataFrame, issuers: DataFrame, responses: DataFrame, cutoff=DEFAULT_CUTOFF) -> DataFrame:
     """The ledger after applying ``responses`` one by one; returns all voucher rows."""
+    work_dir(vouchers.sparkSession)
     ledger = scan_ledger(vouchers, issuers)
     events = _events(ledger, responses).checkpoint(eager=True)
     waves = events.agg(F.max("wave").alias("k")).first()["k"] or 0
