@@ -140,13 +140,19 @@ def top_error_messages(vouchers: DataFrame, k: int = 20) -> DataFrame:
 NO_CUSTOMER = ["", "-", "0", "00000000"]
 
 
-def approx_distinct_customers(vouchers: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct customers per issuer and month (relative error ~rsd)."""
+def approx_distinct_customers(vouchers: DataFrame, lg_k: int = 14) -> DataFrame:
+    """HLL sketch estimate of distinct customers per issuer and month.
+
+    The DataSketches HLL sketch keeps exact hash coupons while a group is
+    small and switches to 2^lg_k registers beyond (about 0.8% relative error
+    at lg_k 14).  Sketches merge map-side, so a large issuer-month costs one
+    fixed-size sketch per task.
+    """
     customer = strip_space(F.col("customer_id"))
     customer = F.when(~customer.isin(*NO_CUSTOMER), customer)
     return vouchers.groupBy("issuer_id", F.trunc("issued_at", "month").alias("month")).agg(
         F.count(F.lit(1)).alias("vouchers"),
-        F.approx_count_distinct(customer, rsd).cast("double").alias("customers_estimate"),
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(customer, lg_k)), F.lit(0)).cast("double").alias("customers_estimate"),
     )
 
 
