@@ -25,7 +25,15 @@ def _ledger(spark: SparkSession, base: str) -> DataFrame:
 
 
 def scan_ledger(spark: SparkSession, base: str) -> DataFrame:
-    return _ledger(spark, base)
+    """The ledger scan; the number of vouchers with an unknown issuer is observed in the same pass
+    (``unknown_issuer_vouchers`` of the returned frame's ``observation`` once an action ran)."""
+    from pyspark.sql import Observation
+
+    t = load(spark, base)
+    observation = Observation("ledger_scan")
+    df = _scan(t.vouchers, t.issuers, observation)
+    df.observation = observation
+    return df
 
 
 def queue_ose_send(spark: SparkSession, base: str) -> DataFrame:
@@ -192,7 +200,17 @@ from tributa.session import run_dir  # noqa: E402
 
 
 def read_submissions(spark: SparkSession, base: str) -> DataFrame:
-    return it.read_submissions(load(spark, base).submissions)
+    """Distinct requests with a well-formedness flag; malformed ones are also written to a quarantine table."""
+    from tributa.plans.publish import write_table
+
+    requests = write_table(it.read_submissions(load(spark, base).submissions), f"{run_dir(spark, 'read_submissions')}/requests")
+    write_table(
+        requests.filter(~F.col("well_formed")).select(
+            "submission_id", "entry", "ruc", "file_name", "received_at", F.lit("malformed").alias("reject_reason")
+        ),
+        f"{run_dir(spark, 'read_submissions')}/quarantine",
+    )
+    return requests
 
 
 def normalize_submissions(spark: SparkSession, base: str) -> DataFrame:
