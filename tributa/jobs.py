@@ -203,12 +203,13 @@ def read_submissions(spark: SparkSession, base: str) -> DataFrame:
     """Distinct requests with a well-formedness flag; malformed ones are also written to a quarantine table."""
     from tributa.plans.publish import write_table
 
-    requests = write_table(it.read_submissions(load(spark, base).submissions), f"{run_dir(spark, 'read_submissions')}/requests")
+    root = run_dir(spark, "read_submissions")
+    requests = write_table(it.read_submissions(load(spark, base).submissions), f"{root}/requests")
     write_table(
         requests.filter(~F.col("well_formed")).select(
             "submission_id", "entry", "ruc", "file_name", "received_at", F.lit("malformed").alias("reject_reason")
         ),
-        f"{run_dir(spark, 'read_submissions')}/quarantine",
+        f"{root}/quarantine",
     )
     return requests
 

@@ -105,3 +105,12 @@ def publish_batch(tables: dict[str, DataFrame], root: str, batch_id: int) -> str
     if label in published_batches(spark, root):
         return None
     return publish_tables(tables, root, f"{label}-{uuid.uuid4().hex[:8]}")
+
+
+def published_versions(spark: SparkSession, root: str) -> list[str]:
+    """All listed version labels under ``root`` (one small metadata read)."""
+    try:
+        manifest = spark.read.schema("published string").parquet(f"{root.rstrip('/')}/_manifest")
+        return [r["published"] for r in manifest.select("published").distinct().collect()]
+    except AnalysisException:
+        return []

@@ -17,9 +17,10 @@ so this equals the one-by-one order, and no group is gathered into a task:
 each wave is a set of joins over the touched vouchers only.  The number of
 waves is the largest number of answers one group receives in the batch.
 
-The ledger is published as one version per micro-batch, labelled by the
-batch id, so a replayed batch is skipped and a restart resumes from the last
-published ledger.  Answers are expected to arrive in received_at order across
+Each micro-batch publishes the rows it touched as one version labelled by
+the batch id, so a replayed batch is skipped and a restart resumes from the
+published changes; the ledger is the starting ledger with each voucher's
+latest change applied.  Answers are expected to arrive in received_at order across
 micro-batches (the file source delivers files in the order they appear).
 """
 
@@ -35,7 +36,7 @@ from tributa.operators.queues import DEFAULT_CUTOFF, QUEUES
 from tributa.session import work_dir
 from tributa.sources.ledger import scan_ledger
 from tributa.sources.schemas import RESPONSES, VOUCHER_COLUMNS, VOUCHERS
-from tributa.sources.store import latest_version, publish_batch, read_version_table
+from tributa.sources.store import publish_batch, published_versions, read_version_table
 
 SEND_OPERATION = {"ose_send": "sendBill", "direct_invoices": "sendBill", "ose_void_send": "sendSummary", "direct_void_send": "sendSummary"}
 POLL_QUEUES = ["summary_poll", "ose_void_poll", "direct_void_poll"]
@@ -156,8 +157,8 @@ def _wave_updates(work: DataFrame, matched: DataFrame) -> DataFrame:
     return rc.all_updates(work, matched)
 
 
-def reconcile_batch(vouchers: DataFrame, issuers: DataFrame, responses: DataFrame, cutoff=DEFAULT_CUTOFF) -> DataFrame:
-    """The ledger after applying ``responses`` one by one; returns all voucher rows."""
+def reconcile_changes(vouchers: DataFrame, issuers: DataFrame, responses: DataFrame, cutoff=DEFAULT_CUTOFF) -> DataFrame:
+    """Rows of the groups ``responses`` touch, after applying the answers one by one."""
     work_dir(vouchers.sparkSession)
     ledger = scan_ledger(vouchers, issuers)
     events = _events(ledger, responses).checkpoint(eager=True)
@@ -168,28 +169,47 @@ def reconcile_batch(vouchers: DataFrame, issuers: DataFrame, responses: DataFram
         matched = matched_in_wave(work, events.filter(F.col("wave") == k), cutoff)
         updated = rc.apply_updates(work.select(*VOUCHER_COLUMNS), _wave_updates(work, matched))
         work = scan_ledger(updated, issuers).withColumn("gkey", group_key()).checkpoint(eager=True)
-    changed = work.select(*VOUCHER_COLUMNS)
+    return work.select(*VOUCHER_COLUMNS)
+
+
+def reconcile_batch(vouchers: DataFrame, issuers: DataFrame, responses: DataFrame, cutoff=DEFAULT_CUTOFF) -> DataFrame:
+    """The whole ledger after applying ``responses`` one by one."""
+    changed = reconcile_changes(vouchers, issuers, responses, cutoff)
     return vouchers.join(changed.select("voucher_id"), "voucher_id", "left_anti").unionByName(changed)
 
 
+def current_ledger(spark: SparkSession, vouchers: DataFrame, root: str) -> DataFrame:
+    """The starting ledger with the latest published change of each voucher applied.
+
+    Each micro-batch publishes only the rows it touched, so a batch writes in
+    proportion to its answers, not to the ledger.
+    """
+    labels = sorted(published_versions(spark, root))
+    if not labels:
+        return vouchers
+    changes = None
+    for label in labels:
+        part = read_version_table(spark, root, label, "changes", VOUCHERS).withColumn("_version", F.lit(label))
+        changes = part if changes is None else changes.unionByName(part)
+    latest = changes.groupBy("voucher_id").agg(F.max_by(F.struct(*VOUCHER_COLUMNS), "_version").alias("_row"))
+    latest = latest.select(*[F.col(f"_row.{c}").alias(c) for c in VOUCHER_COLUMNS])
+    return vouchers.join(latest.select("voucher_id"), "voucher_id", "left_anti").unionByName(latest)
+
+
 def run_stream_reconcile(
     spark: SparkSession, source: str, vouchers: DataFrame, issuers: DataFrame, root: str, checkpoint: str,
     max_files: int | None = None,
 ) -> DataFrame:
-    """Drain the answer stream at ``source`` into ledger versions; returns the last ledger."""
+    """Drain the answer stream at ``source``; returns the ledger after all published batches."""
     reader = spark.readStream.schema(RESPONSES)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     stream = reader.parquet(source)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        version = latest_version(spark, root)
-        current = vouchers if version is None else read_version_table(spark, root, version, "ledger", VOUCHERS)
-        publish_batch({"ledger": reconcile_batch(current, issuers, batch)}, root, batch_id)
+        current = current_ledger(spark, vouchers, root)
+        publish_batch({"changes": reconcile_changes(current, issuers, batch)}, root, batch_id)
 
     query = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process).trigger(availableNow=True).start()
     query.awaitTermination()
-    version = latest_version(spark, root)
-    if version is None:
-        return vouchers
-    return read_version_table(spark, root, version, "ledger", VOUCHERS)
+    return current_ledger(spark, vouchers, root)
