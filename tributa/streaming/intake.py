@@ -11,10 +11,12 @@ accumulated request table and re-judges only what the new rows can change:
 * the new rows themselves.
 
 All other verdicts are kept.  The result after each batch therefore equals
-the batch intake jobs over every request seen so far.  Requests, verdicts and
-the quarantine are published together as one version per micro-batch; a
-replayed batch finds its version published and is skipped, and a repeated
-delivery in a later batch is removed against the accumulated table.
+the batch intake jobs over every request seen so far.  Each micro-batch
+publishes only its new requests and the verdicts it (re)judged, together, as
+one version; the current verdict of a request is the one from the latest
+version.  A replayed batch finds its version published and is skipped, and a
+repeated delivery in a later batch is removed against the accumulated
+requests.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ from pyspark.sql import functions as F
 from tributa.functions.text import strip_space
 from tributa.operators import intake as it
 from tributa.sources.schemas import SUBMISSIONS
-from tributa.sources.store import latest_version, publish_batch
+from tributa.sources.store import publish_batch, published_versions
 
 # Request columns the verdicts depend on; payloads are not kept in the accumulated table.
 REQUEST_COLUMNS = ["submission_id", "received_at", "channel_id", "entry", "ruc", "file_name"]
@@ -44,9 +46,9 @@ def _sender_issuer(rows: DataFrame, issuers: DataFrame) -> DataFrame:
 
 
 def judge_increment(
-    seen: DataFrame | None, verdicts: DataFrame | None, batch: DataFrame, issuers: DataFrame, vouchers: DataFrame
+    seen: DataFrame | None, batch: DataFrame, issuers: DataFrame, vouchers: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
-    """(all requests, all verdicts) after adding ``batch`` to ``seen``."""
+    """(new distinct requests of ``batch``, verdicts of every request they can affect)."""
     new = batch.select(*REQUEST_COLUMNS).dropDuplicates(["submission_id"])
     if seen is not None:
         new = new.join(seen.select("submission_id"), "submission_id", "left_anti")
@@ -68,34 +70,42 @@ def judge_increment(
         it.judge_sales(sales_scope, issuers, vouchers).select(*VERDICT_COLUMNS)
         .unionByName(it.judge_voids(void_scope, issuers, vouchers).select(*VERDICT_COLUMNS))
     )
-    if verdicts is None:
-        return requests, rejudged
-    kept = verdicts.join(rejudged.select("submission_id"), "submission_id", "left_anti")
-    return requests, kept.unionByName(rejudged)
+    return new, rejudged
+
+
+def _accumulated(spark: SparkSession, root: str) -> tuple[DataFrame | None, DataFrame | None]:
+    """(all requests, current verdicts) from the published versions, or (None, None)."""
+    labels = sorted(published_versions(spark, root))
+    if not labels:
+        return None, None
+    base = root.rstrip("/")
+    requests = verdicts = None
+    for label in labels:
+        req = spark.read.parquet(f"{base}/version={label}/requests")
+        ver = spark.read.parquet(f"{base}/version={label}/verdicts").withColumn("_version", F.lit(label))
+        requests = req if requests is None else requests.unionByName(req)
+        verdicts = ver if verdicts is None else verdicts.unionByName(ver)
+    latest = verdicts.groupBy("submission_id").agg(F.max_by(F.struct(*VERDICT_COLUMNS), "_version").alias("_v"))
+    latest = latest.select(*[F.col(f"_v.{c}").alias(c) for c in VERDICT_COLUMNS])
+    return requests.dropDuplicates(["submission_id"]), latest
 
 
 def run_stream_intake(
     spark: SparkSession, source: str, issuers: DataFrame, vouchers: DataFrame, root: str, checkpoint: str,
     max_files: int | None = None,
 ) -> DataFrame:
-    """Drain the request stream at ``source``; returns the latest published verdicts."""
+    """Drain the request stream at ``source``; returns the current verdicts."""
     reader = spark.readStream.schema(SUBMISSIONS)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     stream = reader.parquet(source).filter(F.col("entry").isin(*it.SALES_ENTRIES, *it.VOID_ENTRIES))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        version = latest_version(spark, root)
-        seen = verdicts = None
-        if version is not None:
-            base = f"{root.rstrip('/')}/version={version}"
-            seen = spark.read.parquet(f"{base}/requests")
-            verdicts = spark.read.parquet(f"{base}/verdicts")
-        requests, judged = judge_increment(seen, verdicts, batch, issuers, vouchers)
-        quarantine = judged.filter(F.col("status") == "rejected").select(*it.QUARANTINE_COLUMNS)
-        publish_batch({"requests": requests, "verdicts": judged, "quarantine": quarantine}, root, batch_id)
+        seen, verdicts = _accumulated(spark, root)
+        new, rejudged = judge_increment(seen, batch, issuers, vouchers)
+        quarantine = rejudged.filter(F.col("status") == "rejected").select(*it.QUARANTINE_COLUMNS)
+        publish_batch({"requests": new, "verdicts": rejudged, "quarantine": quarantine}, root, batch_id)
 
     query = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process).trigger(availableNow=True).start()
     query.awaitTermination()
-    version = latest_version(spark, root)
-    return spark.read.parquet(f"{root.rstrip('/')}/version={version}/verdicts")
+    return _accumulated(spark, root)[1]
