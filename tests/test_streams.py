@@ -6,6 +6,7 @@ import datetime as dt
 import re
 import tempfile
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.conftest import bag, data_dir
@@ -16,7 +17,7 @@ from tributa.streaming import activity, intake, reconcile
 
 def _split(df, folder: str, key: str, parts: int, repeat: int = 0):
     """Write ``df`` as ``parts`` files ordered by ``key``; the first ``repeat`` rows are delivered again in the last file."""
-    ordered = df.orderBy(key).withColumn("_part", F.ntile(parts).over(__import__("pyspark.sql").sql.Window.orderBy(key)))
+    ordered = df.orderBy(key).withColumn("_part", F.ntile(parts).over(Window.orderBy(key)))
     for p in range(1, parts + 1):
         chunk = ordered.filter(F.col("_part") == p).drop("_part")
         if p == parts and repeat:

@@ -7,14 +7,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tributa.operators import intake as it
 from tributa.operators import issuers as iss
 from tributa.operators import queues as q
+from tributa.operators import reconcile as rc
 from tributa.operators import reports as rep
+from tributa.operators import requests as rq
 from tributa.operators import summaries as summ
 from tributa.operators import voids as vd
+from tributa.plans import intake as intake_plan
+from tributa.plans import rounds
+from tributa.session import run_dir
+from tributa.sources import artifacts as art
 from tributa.sources.ledger import scan_ledger as _scan
 from tributa.sources.tables import load
-
+from tributa.sources.tables import table_path
+from tributa.streaming import activity as st_activity
+from tributa.streaming import intake as st_intake
 
 def _ledger(spark: SparkSession, base: str) -> DataFrame:
     t = load(spark, base)
@@ -194,9 +203,6 @@ def unmatched_responses(spark: SparkSession, base: str) -> DataFrame:
 
 # Intake --------------------------------------------------------------------------
 
-from tributa.operators import intake as it  # noqa: E402
-from tributa.plans import intake as intake_plan  # noqa: E402
-from tributa.session import run_dir  # noqa: E402
 
 
 def read_submissions(spark: SparkSession, base: str) -> DataFrame:
@@ -292,10 +298,6 @@ def rejected_submissions(spark: SparkSession, base: str) -> DataFrame:
 
 # Answers and ledger updates ------------------------------------------------------------
 
-from tributa.operators import reconcile as rc  # noqa: E402
-from tributa.operators import requests as rq  # noqa: E402
-from tributa.plans import rounds  # noqa: E402
-from tributa.sources import artifacts as art  # noqa: E402
 
 
 def _matched(spark: SparkSession, base: str, queues=None):
@@ -470,9 +472,6 @@ def unanswered_requests(spark: SparkSession, base: str) -> DataFrame:
 
 # Streams ----------------------------------------------------------------------------------
 
-from tributa.sources.tables import table_path  # noqa: E402
-from tributa.streaming import activity as st_activity  # noqa: E402
-from tributa.streaming import intake as st_intake  # noqa: E402
 
 
 def _stream_source(base: str, name: str) -> str:
