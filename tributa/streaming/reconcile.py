@@ -33,7 +33,8 @@ from tributa.functions.sequence import number_rows
 from tributa.functions.text import element_text
 from tributa.operators import reconcile as rc
 from tributa.operators.queues import DEFAULT_CUTOFF, QUEUES
-from tributa.session import work_dir
+from tributa.plans.publish import write_table
+from tributa.session import run_dir
 from tributa.sources.ledger import scan_ledger
 from tributa.sources.schemas import RESPONSES, VOUCHER_COLUMNS, VOUCHERS
 from tributa.sources.store import publish_batch, published_versions, read_version_table
@@ -157,18 +158,26 @@ def _wave_updates(work: DataFrame, matched: DataFrame) -> DataFrame:
     return rc.all_updates(work, matched)
 
 
-def reconcile_changes(vouchers: DataFrame, issuers: DataFrame, responses: DataFrame, cutoff=DEFAULT_CUTOFF) -> DataFrame:
-    """Rows of the groups ``responses`` touch, after applying the answers one by one."""
-    work_dir(vouchers.sparkSession)
+def reconcile_changes(
+    vouchers: DataFrame, issuers: DataFrame, responses: DataFrame, cutoff=DEFAULT_CUTOFF, folder: str | None = None
+) -> DataFrame:
+    """Rows of the groups ``responses`` touch, after applying the answers one by one.
+
+    Each wave's rows are written under ``folder`` (a fresh run folder by
+    default) and read back, which computes every wave once and keeps the
+    lineage one wave long.
+    """
+    spark = vouchers.sparkSession
+    folder = folder or run_dir(spark, "reconcile_waves")
     ledger = scan_ledger(vouchers, issuers)
-    events = _events(ledger, responses).checkpoint(eager=True)
+    events = write_table(_events(ledger, responses), f"{folder}/events")
     waves = events.agg(F.max("wave").alias("k")).first()["k"] or 0
     touched = events.select("gkey").distinct()
-    work = ledger.withColumn("gkey", group_key()).join(touched, "gkey", "left_semi").checkpoint(eager=True)
+    work = write_table(ledger.withColumn("gkey", group_key()).join(touched, "gkey", "left_semi"), f"{folder}/wave-0000")
     for k in range(1, waves + 1):
         matched = matched_in_wave(work, events.filter(F.col("wave") == k), cutoff)
         updated = rc.apply_updates(work.select(*VOUCHER_COLUMNS), _wave_updates(work, matched))
-        work = scan_ledger(updated, issuers).withColumn("gkey", group_key()).checkpoint(eager=True)
+        work = write_table(scan_ledger(updated, issuers).withColumn("gkey", group_key()), f"{folder}/wave-{k:04d}")
     return work.select(*VOUCHER_COLUMNS)
 
 
