@@ -391,3 +391,44 @@ def rejected_submissions(sales_verdicts: DataFrame, void_verdicts: DataFrame) ->
         sales_verdicts.filter(F.col("status") == "rejected").select(*QUARANTINE_COLUMNS)
         .unionByName(void_verdicts.filter(F.col("status") == "rejected").select(*QUARANTINE_COLUMNS))
     )
+
+
+# Reference SQL for tests.
+
+_DISTINCT_SUBMISSIONS_SQL = "(SELECT DISTINCT ON (submission_id) * FROM submissions)"
+
+VALIDATE_ISSUERS_SQL = f"""
+SELECT s.submission_id, regexp_replace(s.ruc, '^\\s+|\\s+$', '', 'g') AS ruc_clean, i.issuer_id,
+       CASE WHEN i.issuer_id IS NULL THEN 'unknown_issuer' END AS reject_reason
+FROM {_DISTINCT_SUBMISSIONS_SQL} s
+LEFT JOIN issuers i ON i.ruc = regexp_replace(s.ruc, '^\\s+|\\s+$', '', 'g')
+"""
+
+_NAMES_SQL = f"""(
+  SELECT *, string_split(stem, '-') AS tokens FROM (
+    SELECT *,
+           CASE WHEN strpos(file_name, '.') > 0 THEN regexp_extract(file_name, '\\.([^.]*)$', 1) END AS extension,
+           CASE WHEN strpos(file_name, '.') > 0 THEN regexp_replace(file_name, '\\.[^.]*$', '') ELSE file_name END AS stem
+    FROM {_DISTINCT_SUBMISSIONS_SQL}))"""
+
+
+def _number_sql(token: str) -> str:
+    return f"CASE WHEN regexp_full_match({token}, '[0-9]+') THEN TRY_CAST(TRY_CAST({token} AS DECIMAL(38,0)) AS BIGINT) END"
+
+
+KEY_SUBMISSIONS_SQL = f"""
+SELECT submission_id, extension, stem, tokens[2] AS type_code, tokens[3] AS series, {_number_sql('tokens[4]')} AS number,
+       CASE WHEN extension IS NULL OR lower(extension) <> 'txt' THEN 'bad_extension'
+            WHEN len(tokens) < 4 OR {_number_sql('tokens[4]')} IS NULL THEN 'bad_name' END AS reject_reason
+FROM {_NAMES_SQL} WHERE entry IN ('standard', 'credit')
+"""
+
+KEY_VOID_REQUESTS_SQL = f"""
+SELECT submission_id, tokens[2] AS target_ruc, tokens[3] AS type_code, tokens[4] AS series,
+       {_number_sql('tokens[5]')} AS number,
+       CASE WHEN extension IS NULL OR lower(extension) <> 'txt' THEN 'bad_extension'
+            WHEN len(tokens) < 5 OR {_number_sql('tokens[5]')} IS NULL THEN 'bad_name'
+            WHEN ruc IS NULL OR tokens[2] IS DISTINCT FROM regexp_replace(ruc, '^\\s+|\\s+$', '', 'g') THEN 'issuer_mismatch'
+       END AS reject_reason
+FROM {_NAMES_SQL} WHERE entry IN ('void', 'void_portal')
+"""
