@@ -432,3 +432,28 @@ SELECT submission_id, tokens[2] AS target_ruc, tokens[3] AS type_code, tokens[4]
        END AS reject_reason
 FROM {_NAMES_SQL} WHERE entry IN ('void', 'void_portal')
 """
+
+ROUTE_DOCUMENTS_SQL = f"""
+WITH routes(channel_id, entry, code, doc_kind, wants_pdf) AS (VALUES
+  (2, 'standard', 1, 'invoice', true), (2, 'standard', 2, 'receipt', true), (2, 'standard', 3, 'credit_note', true),
+  (1, 'standard', 1, 'invoice', true), (1, 'standard', 2, 'receipt', true), (1, 'standard', 3, 'credit_note', true),
+  (1, 'standard', 4, 'debit_note', true), (2, 'credit', 1, 'credit_sale', false), (2, 'credit', 2, 'receipt', true),
+  (1, 'credit', 1, 'credit_sale', true)),
+n AS (SELECT submission_id, channel_id, entry, {_number_sql('tokens[2]')} AS code FROM {_NAMES_SQL}
+      WHERE entry IN ('standard', 'credit'))
+SELECT n.submission_id, r.doc_kind, r.wants_pdf,
+       CASE WHEN r.doc_kind IS NOT NULL THEN CASE n.channel_id WHEN 1 THEN 'Procesando OSE' WHEN 2 THEN 'Proceso-Aceptado' END END AS ack,
+       CASE WHEN r.doc_kind IS NULL THEN 'unsupported_type' END AS reject_reason
+FROM n LEFT JOIN routes r ON r.channel_id = n.channel_id AND r.entry = n.entry AND r.code = n.code
+"""
+
+ROUTE_VOIDS_SQL = f"""
+WITH routes(entry, code, doc_kind) AS (VALUES
+  ('void', 1, 'invoice'), ('void', 2, 'receipt'), ('void_portal', 1, 'invoice'), ('void_portal', 3, 'receipt')),
+n AS (SELECT submission_id, channel_id, entry, {_number_sql('tokens[3]')} AS code FROM {_NAMES_SQL}
+      WHERE entry IN ('void', 'void_portal'))
+SELECT n.submission_id, r.doc_kind,
+       CASE WHEN r.doc_kind IS NOT NULL THEN CASE n.channel_id WHEN 1 THEN 'Anulado OSE' WHEN 2 THEN 'Por Anular' END END AS ack,
+       CASE WHEN r.doc_kind IS NULL THEN 'unsupported_type' END AS reject_reason
+FROM n LEFT JOIN routes r ON r.entry = n.entry AND r.code = n.code AND n.channel_id IN (1, 2)
+"""
