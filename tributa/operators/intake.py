@@ -457,3 +457,49 @@ SELECT n.submission_id, r.doc_kind,
        CASE WHEN r.doc_kind IS NULL THEN 'unsupported_type' END AS reject_reason
 FROM n LEFT JOIN routes r ON r.entry = n.entry AND r.code = n.code AND n.channel_id IN (1, 2)
 """
+
+_LEDGER_KEYS_SQL = """(SELECT DISTINCT issuer_id, doc_type, regexp_replace(series, '^\\s+|\\s+$', '', 'g') AS series, number
+  FROM vouchers)"""
+
+FLAG_DUPLICATES_SQL = f"""
+WITH k AS ({KEY_SUBMISSIONS_SQL}),
+v AS ({VALIDATE_ISSUERS_SQL}),
+s AS (SELECT DISTINCT ON (submission_id) submission_id, received_at FROM submissions),
+rows AS (
+  SELECT k.submission_id, s.received_at, v.issuer_id,
+         CASE {_number_sql('k.type_code')} WHEN 1 THEN 1 WHEN 2 THEN 3 WHEN 3 THEN 7 WHEN 4 THEN 8 END AS doc_type,
+         regexp_replace(k.series, '^\\s+|\\s+$', '', 'g') AS series, k.number
+  FROM k JOIN v USING (submission_id) JOIN s USING (submission_id)
+  WHERE v.issuer_id IS NOT NULL AND k.reject_reason IS NULL AND {_number_sql('k.type_code')} BETWEEN 1 AND 4
+),
+ranked AS (
+  SELECT rows.*, row_number() OVER (PARTITION BY issuer_id, doc_type, series, number ORDER BY received_at, submission_id) AS rn,
+         EXISTS (SELECT 1 FROM {_LEDGER_KEYS_SQL} l WHERE l.issuer_id = rows.issuer_id AND l.doc_type = rows.doc_type
+                 AND l.series = rows.series AND l.number = rows.number) AS in_ledger
+  FROM rows
+)
+SELECT submission_id, issuer_id, doc_type, series, number,
+       (in_ledger OR rn > 1) AS is_duplicate,
+       CASE WHEN in_ledger THEN 'ledger' WHEN rn > 1 THEN 'batch' END AS duplicate_of
+FROM ranked
+"""
+
+RESOLVE_VOID_TARGETS_SQL = f"""
+WITH k AS ({KEY_VOID_REQUESTS_SQL}),
+v AS ({VALIDATE_ISSUERS_SQL}),
+r AS ({ROUTE_VOIDS_SQL}),
+rows AS (
+  SELECT k.submission_id, v.issuer_id, CASE r.doc_kind WHEN 'invoice' THEN 1 WHEN 'receipt' THEN 3 END AS doc_type,
+         regexp_replace(k.series, '^\\s+|\\s+$', '', 'g') AS series, k.number
+  FROM k JOIN v USING (submission_id) JOIN r USING (submission_id)
+  WHERE v.issuer_id IS NOT NULL AND k.reject_reason IS NULL AND r.doc_kind IS NOT NULL
+),
+targets AS (
+  SELECT issuer_id, doc_type, regexp_replace(series, '^\\s+|\\s+$', '', 'g') AS series, number,
+         min(voucher_id) AS voucher_id, arg_min(status_id, voucher_id) AS target_status_id
+  FROM vouchers GROUP BY ALL
+)
+SELECT rows.submission_id, rows.issuer_id, t.voucher_id, t.target_status_id,
+       CASE WHEN t.voucher_id IS NULL THEN 'target_not_found' END AS reject_reason
+FROM rows LEFT JOIN targets t USING (issuer_id, doc_type, series, number)
+"""
