@@ -503,3 +503,55 @@ SELECT rows.submission_id, rows.issuer_id, t.voucher_id, t.target_status_id,
        CASE WHEN t.voucher_id IS NULL THEN 'target_not_found' END AS reject_reason
 FROM rows LEFT JOIN targets t USING (issuer_id, doc_type, series, number)
 """
+
+INTAKE_SALES_DOCUMENTS_SQL = f"""
+WITH k AS ({KEY_SUBMISSIONS_SQL}), v AS ({VALIDATE_ISSUERS_SQL}), r AS ({ROUTE_DOCUMENTS_SQL}),
+d AS ({FLAG_DUPLICATES_SQL}),
+j AS (
+  SELECT k.submission_id, v.issuer_id, r.doc_kind, r.wants_pdf, r.ack,
+         coalesce(v.reject_reason, k.reject_reason, r.reject_reason, CASE WHEN d.is_duplicate THEN 'duplicate' END) AS reason
+  FROM k JOIN v USING (submission_id) JOIN r USING (submission_id) LEFT JOIN d USING (submission_id)
+)
+SELECT submission_id, issuer_id,
+       CASE WHEN reason IS NULL THEN doc_kind END AS doc_kind,
+       CASE WHEN reason IS NULL THEN wants_pdf END AS wants_pdf,
+       CASE WHEN reason IS NULL THEN ack END AS ack,
+       CASE WHEN reason IS NULL THEN 'accepted' ELSE 'rejected' END AS status,
+       reason AS reject_reason
+FROM j
+"""
+
+INTAKE_VOID_REQUESTS_SQL = f"""
+WITH k AS ({KEY_VOID_REQUESTS_SQL}), v AS ({VALIDATE_ISSUERS_SQL}), r AS ({ROUTE_VOIDS_SQL}),
+t AS ({RESOLVE_VOID_TARGETS_SQL}),
+s AS (SELECT DISTINCT ON (submission_id) submission_id, received_at FROM submissions),
+j AS (
+  SELECT k.submission_id, s.received_at, v.issuer_id, t.voucher_id, r.doc_kind, r.ack,
+         coalesce(v.reject_reason, k.reject_reason, r.reject_reason, t.reject_reason) AS reason
+  FROM k JOIN v USING (submission_id) JOIN r USING (submission_id) JOIN s USING (submission_id)
+  LEFT JOIN t USING (submission_id)
+),
+n AS (
+  SELECT j.submission_id,
+         coalesce(i.void_counter, 0) + row_number() OVER (PARTITION BY j.issuer_id ORDER BY j.received_at, j.submission_id) AS void_no
+  FROM j JOIN issuers i USING (issuer_id) WHERE j.reason IS NULL
+)
+SELECT j.submission_id, j.issuer_id,
+       CASE WHEN reason IS NULL THEN voucher_id END AS voucher_id,
+       CASE WHEN reason IS NULL THEN doc_kind END AS doc_kind,
+       CASE WHEN reason IS NULL THEN ack END AS ack,
+       n.void_no,
+       CASE WHEN reason IS NULL THEN 'accepted' ELSE 'rejected' END AS status,
+       reason AS reject_reason
+FROM j LEFT JOIN n USING (submission_id)
+"""
+
+REJECTED_SUBMISSIONS_SQL = f"""
+WITH verdicts AS (
+  SELECT submission_id, reject_reason FROM ({INTAKE_SALES_DOCUMENTS_SQL}) WHERE status = 'rejected'
+  UNION ALL
+  SELECT submission_id, reject_reason FROM ({INTAKE_VOID_REQUESTS_SQL}) WHERE status = 'rejected'
+)
+SELECT s.submission_id, s.entry, s.ruc, s.file_name, s.received_at, verdicts.reject_reason
+FROM verdicts JOIN {_DISTINCT_SUBMISSIONS_SQL} s USING (submission_id)
+"""
