@@ -419,3 +419,40 @@ def unanswered_requests(ledger: DataFrame, matched: DataFrame, cutoff=DEFAULT_CU
         .groupBy("queue", "issuer_id")
         .agg(F.count(F.lit(1)).alias("unanswered"), F.min("issued_at").alias("oldest_issued_at"))
     )
+
+
+# Reference SQL for tests.
+
+MATCH_RESPONSES_SQL = """
+WITH l AS (SELECT v.*, i.channel_id FROM vouchers v JOIN issuers i USING (issuer_id)),
+m AS (
+  SELECT 'ose_send' AS queue, voucher_id, issuer_id, ticket, 'sendBill' AS op FROM (
+    SELECT *, row_number() OVER (PARTITION BY issuer_id ORDER BY voucher_id) AS rk FROM l
+    WHERE channel_id = 1 AND status_id = 1 AND issued_at >= TIMESTAMP '2024-10-02 00:00:00') WHERE rk <= 80
+  UNION ALL SELECT 'direct_invoices', voucher_id, issuer_id, ticket, 'sendBill' FROM l
+    WHERE channel_id = 2 AND doc_type = 1 AND status_id = 1
+  UNION ALL SELECT 'ose_void_send', voucher_id, issuer_id, ticket, 'sendSummary' FROM l WHERE channel_id = 1 AND status_id = 5
+  UNION ALL SELECT 'direct_void_send', voucher_id, issuer_id, ticket, 'sendSummary' FROM l WHERE channel_id = 2 AND status_id = 5
+  UNION ALL SELECT 'summary_poll', voucher_id, issuer_id, ticket, NULL FROM l
+    WHERE channel_id = 2 AND status_id = 3 AND status_message = 'Resumen_Enviado'
+  UNION ALL SELECT 'ose_void_poll', voucher_id, issuer_id, ticket, NULL FROM l
+    WHERE channel_id = 1 AND status_id = 6 AND status_message = 'Anulando'
+  UNION ALL SELECT 'direct_void_poll', voucher_id, issuer_id, ticket, NULL FROM l
+    WHERE channel_id = 2 AND status_id = 6 AND status_message = 'Anulando'
+),
+sends AS (
+  SELECT operation, voucher_id, count(*) AS answers,
+         arg_max(response_id, struct_pack(t := received_at, r := response_id)) AS response_id
+  FROM responses WHERE voucher_id IS NOT NULL AND operation IN ('sendBill', 'sendSummary') GROUP BY operation, voucher_id
+),
+polls AS (
+  SELECT issuer_id, ticket, count(*) AS answers,
+         arg_max(response_id, struct_pack(t := received_at, r := response_id)) AS response_id
+  FROM responses WHERE operation = 'getStatus' AND ticket IS NOT NULL GROUP BY issuer_id, ticket
+)
+SELECT m.queue, m.voucher_id, m.issuer_id, s.response_id, s.answers
+FROM m JOIN sends s ON m.op = s.operation AND m.voucher_id = s.voucher_id
+UNION ALL
+SELECT m.queue, m.voucher_id, m.issuer_id, p.response_id, p.answers
+FROM m JOIN polls p ON m.op IS NULL AND m.issuer_id = p.issuer_id AND m.ticket = p.ticket
+"""
