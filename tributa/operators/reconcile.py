@@ -456,3 +456,52 @@ UNION ALL
 SELECT m.queue, m.voucher_id, m.issuer_id, p.response_id, p.answers
 FROM m JOIN polls p ON m.op IS NULL AND m.issuer_id = p.issuer_id AND m.ticket = p.ticket
 """
+
+_MATCHED_ANSWERS_SQL = f"""(
+  SELECT mr.queue, mr.voucher_id, mr.issuer_id, i.ruc, v.xml_path,
+         regexp_replace(regexp_extract(v.xml_path, '([^/]*)$', 1), '\\.[^.]*$', '') AS stem,
+         r.success, r.error_code, r.cdr_code, r.notes, r.ticket AS answer_ticket
+  FROM ({MATCH_RESPONSES_SQL}) mr JOIN responses r USING (response_id)
+  JOIN vouchers v ON v.voucher_id = mr.voucher_id JOIN issuers i ON i.issuer_id = mr.issuer_id)"""
+
+CLASSIFY_DIRECT_INVOICES_SQL = f"""
+WITH x AS (
+  SELECT *, coalesce(success, false) AS ok, regexp_replace(cdr_code, '^\\s+|\\s+$', '', 'g') AS code_text,
+         CASE WHEN len(notes) > 0 THEN array_to_string(notes, '; ') END AS notes_msg
+  FROM {_MATCHED_ANSWERS_SQL} WHERE queue = 'direct_invoices'
+), y AS (
+  SELECT *, CASE WHEN regexp_full_match(code_text, '[0-9]+') THEN TRY_CAST(TRY_CAST(code_text AS DECIMAL(38,0)) AS BIGINT) END AS code
+  FROM x
+)
+SELECT voucher_id, issuer_id,
+       CASE WHEN NOT ok THEN 4 WHEN code = 0 THEN 3 WHEN code BETWEEN 2000 AND 3999 THEN 2 ELSE 4 END AS status_id,
+       CASE WHEN NOT ok THEN error_code WHEN code = 0 THEN coalesce(notes_msg, 'Aceptado')
+            WHEN code BETWEEN 2000 AND 3999 THEN coalesce(notes_msg, error_code, code_text) ELSE 'Excepcion' END AS status_message,
+       CASE WHEN NOT ok THEN '' WHEN xml_path IS NOT NULL THEN ruc || '/R-' || stem || '.zip' END AS cdr_path
+FROM y
+"""
+
+CLASSIFY_DIRECT_VOID_SENDS_SQL = f"""
+SELECT voucher_id, issuer_id,
+       CASE WHEN coalesce(success, false) AND answer_ticket IS NOT NULL THEN 6 ELSE 4 END AS status_id,
+       CASE WHEN coalesce(success, false) AND answer_ticket IS NOT NULL THEN 'Anulando' ELSE coalesce(error_code, '') END AS status_message,
+       CASE WHEN coalesce(success, false) AND answer_ticket IS NOT NULL THEN answer_ticket END AS ticket,
+       CASE WHEN coalesce(success, false) AND answer_ticket IS NOT NULL THEN 'id' ELSE 'path' END AS scope
+FROM {_MATCHED_ANSWERS_SQL} WHERE queue = 'direct_void_send'
+"""
+
+CLASSIFY_DIRECT_VOID_POLLS_SQL = f"""
+SELECT voucher_id, issuer_id,
+       CASE WHEN success THEN 6 ELSE 4 END AS status_id,
+       CASE WHEN success THEN 'Anulacion Aceptada' ELSE 'No se pudo consultar el ticket' END AS status_message,
+       CASE WHEN success THEN CASE WHEN xml_path IS NOT NULL THEN ruc || '/anulaciones/R-' || stem || '.zip' END ELSE '' END AS cdr_path
+FROM {_MATCHED_ANSWERS_SQL} WHERE queue = 'direct_void_poll'
+"""
+
+CLASSIFY_SUMMARY_POLLS_SQL = f"""
+SELECT voucher_id, issuer_id,
+       CASE WHEN success THEN 3 ELSE 4 END AS status_id,
+       CASE WHEN success THEN 'Resumen Aceptado' ELSE 'No se pudo consultar el ticket' END AS status_message,
+       CASE WHEN success AND xml_path IS NOT NULL THEN ruc || '/R-' || stem || '.zip' END AS cdr_path
+FROM {_MATCHED_ANSWERS_SQL} WHERE queue = 'summary_poll'
+"""
