@@ -307,3 +307,23 @@ WITH l AS {_LEDGER_SQL}, q AS (
 )
 SELECT queue, issuer_id, ruc, count(*) AS pending FROM q GROUP BY queue, issuer_id, ruc
 """
+
+DISPATCH_ORDER_SQL = f"""
+WITH l AS {_LEDGER_SQL},
+items AS (
+  SELECT 'invoices' AS queue, issuer_id, CAST(voucher_id AS VARCHAR) AS item,
+         row_number() OVER (PARTITION BY issuer_id ORDER BY voucher_id) AS position
+  FROM l WHERE channel_id = 2 AND doc_type = 1 AND status_id = 1
+  UNION ALL
+  SELECT 'summaries', issuer_id, strftime(d, '%Y-%m-%d'), row_number() OVER (PARTITION BY issuer_id ORDER BY d)
+  FROM (SELECT DISTINCT issuer_id, CAST(issued_at AS DATE) AS d FROM l WHERE channel_id = 2 AND doc_type = 3 AND status_id = 1)
+  UNION ALL
+  SELECT 'summary_polls', issuer_id, ticket, row_number() OVER (PARTITION BY issuer_id ORDER BY ticket)
+  FROM (SELECT DISTINCT issuer_id, ticket FROM l
+        WHERE channel_id = 2 AND status_id = 3 AND status_message = 'Resumen_Enviado' AND ticket IS NOT NULL)
+)
+SELECT queue, issuer_id, item,
+       CAST(dense_rank() OVER (PARTITION BY queue ORDER BY CASE WHEN queue = 'summaries' THEN -issuer_id ELSE issuer_id END) AS INTEGER) AS issuer_rank,
+       CAST(position AS INTEGER) AS position
+FROM items
+"""
