@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from tributa.llm.exact_dedup import exact_duplicates
 from tributa.llm.language_id import fold, identify_languages, learn_languages
 from tributa.llm.mixing import mix_sources
+from tributa.llm.near_dedup import near_duplicates
 from tributa.llm.packing import pack
 from tributa.llm.token_counts import count_tokens
 from tributa.llm.topk_search import nearest
+from tributa.llm.toxicity import learn_toxicity, score_toxicity
 from tributa.llm.url_filters import judge_urls
 
 
@@ -68,3 +70,17 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The pieces of all documents in sequences of 2048 tokens, each with a checksum of its ids."""
     pieces = pack(table(spark, folder, "documents"), tokenizer_path("word_bpe_49k.json"), end_id=1, length=2048)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity of every document; a fifth of the documents is held out from learning."""
+    docs, labels = table(spark, folder, "documents"), table(spark, folder, "labels")
+    held_out = fold(F.col("doc_id"), 5) == 0
+    model = learn_toxicity(docs.where(~held_out), labels.where(~held_out))
+    scores = score_toxicity(docs, model)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its group of texts that share 85 % of their runs of three words."""
+    return near_duplicates(table(spark, folder, "documents"), shingle=3, percent=85)
