@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 
 from tributa.llm.exact_dedup import exact_duplicates
 from tributa.llm.language_id import fold, identify_languages, learn_languages
+from tributa.llm.language_model import count_tokens as count_words
+from tributa.llm.language_model import learn_language, score_texts
 from tributa.llm.mixing import mix_sources
 from tributa.llm.near_dedup import near_duplicates
 from tributa.llm.packing import pack
+from tributa.llm.storage import written
 from tributa.llm.token_counts import count_tokens
 from tributa.llm.topk_search import nearest
 from tributa.llm.toxicity import learn_toxicity, score_toxicity
@@ -84,3 +87,14 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its group of texts that share 85 % of their runs of three words."""
     return near_duplicates(table(spark, folder, "documents"), shingle=3, percent=85)
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """The probability of every document by a language model; a fifth of the documents is held out from learning."""
+    docs = table(spark, folder, "documents")
+    held_out = fold(F.col("doc_id"), 5) == 1
+    counts = written(count_words(docs.where(~held_out)), "counts")
+    model = learn_language(docs.where(~held_out), counts)
+    return score_texts(docs, model, counts).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.n_tokens).cast("long").alias("train_tokens"), "base_score", "score"
+    )

@@ -188,3 +188,9 @@ def _verified_links(docs: DataFrame, firsts: DataFrame, clusters: DataFrame, kin
 
     texts = pairs.join(docs.select(F.col("doc_id").alias("first"), "text"), "first")
     return texts.groupBy("component", "low", "high").applyInArrow(verify, f"a {kind}, b {kind}")
+
+
+def without_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
+    """The rows of docs, with all their columns, that stay: one document of each group of near duplicates."""
+    dropped = near_duplicates(docs, shingle, percent).where("not kept").select("doc_id").distinct()
+    return docs.join(written(dropped, "dropped"), "doc_id", "left_anti").select(*docs.columns)

@@ -137,3 +137,14 @@ def score_toxicity(docs: DataFrame, model: ToxicWords) -> DataFrame:
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(score, f"doc_id {kind}, score double")
+
+
+def without_toxic(docs: DataFrame, model: ToxicWords, least: float = 0.5) -> DataFrame:
+    """The rows of docs, with all their columns, whose text has a score below `least`."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                yield part.filter(pa.array(model.score(part.column("text")) < least))
+
+    return docs.mapInArrow(keep, docs.schema)
