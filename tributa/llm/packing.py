@@ -71,11 +71,12 @@ def pack(docs: DataFrame, path: str, end_id: int, length: int = 2048) -> DataFra
     )
     totals = tokens.groupBy("partition").agg(F.sum("doc_tokens").alias("tokens"))
     before = Window.orderBy("partition").rowsBetween(Window.unboundedPreceding, -1)  # one row for each partition
+    # broadcast: 16 bytes for each partition that was read, a few MB for a million of them
     starts = totals.select("partition", F.coalesce(F.sum("tokens").over(before), F.lit(0)).alias("begin"))
 
     begin = F.col("begin") + F.col("place")
     sequence = F.explode(F.sequence(F.floor(begin / length), F.floor((begin + F.col("doc_tokens") - 1) / length)))
-    cut = tokens.join(starts, "partition").select("doc_id", begin.alias("begin"), "doc_tokens", "ids", sequence.alias("sequence_id"))
+    cut = tokens.join(F.broadcast(starts), "partition").select("doc_id", begin.alias("begin"), "doc_tokens", "ids", sequence.alias("sequence_id"))
     start = F.greatest(F.lit(0), F.col("sequence_id") * length - F.col("begin"))
     size = F.least(F.col("doc_tokens"), (F.col("sequence_id") + 1) * length - F.col("begin")) - start
     return cut.select("doc_id", start.alias("start"), size.alias("length"), "ids", "doc_tokens", "sequence_id", (F.col("begin") + start - F.col("sequence_id") * length).alias("offset")).withColumn(
