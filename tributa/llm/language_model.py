@@ -19,7 +19,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tributa.llm.storage import written
@@ -167,12 +167,15 @@ def learn_language(docs: DataFrame, counts: DataFrame, rounds: int = 2, examples
     """A model of the texts of docs; counts: their tokens, from count_tokens.
 
     Every text gives examples: about one in `every` of its tokens, so that they grow with the
-    corpus, and more of them where that makes fewer than `examples`. known: how many frequent tokens' counts the model carries. task_examples: about how
+    corpus, and more of them where that makes fewer than `examples`. known: the most counts of frequent tokens that the model carries. task_examples: about how
     many examples a training task has, up to 512 tasks.
     """
     n_distinct, n_tokens = counts.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
     every = int(min(every, max(1, n_tokens // examples)))
-    top = counts.orderBy(F.desc("n"), "token").limit(known).toPandas()
+    # the least count with which at most `known` tokens are left; there are few distinct counts
+    rarer = Window.orderBy(F.desc("n"))
+    least = counts.groupBy("n").count().withColumn("upto", F.sum("count").over(rarer)).where(F.col("upto") <= known).agg(F.min("n")).first()[0]
+    top = counts.where(F.col("n") >= F.lit(least)).toPandas().sort_values(["n", "token"], ascending=[False, True])
     hashes, n = top["token"].to_numpy(np.int64).view(np.uint64), top["n"].to_numpy(np.int64)
     order, frequent = np.argsort(hashes), np.zeros(CLASSES * MEMBERS)
     frequent[: len(n)] = n[: CLASSES * MEMBERS]

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -125,15 +126,16 @@ class Memo:
         distinct, where, inverse = np.unique(hashes, return_index=True, return_inverse=True)
         if len(self.keys) > self.limit:
             self.forget()
-        new = ~np.isin(distinct, self.keys, assume_unique=True)
+        place = np.searchsorted(self.keys, distinct)
+        new = np.append(self.keys, np.uint64(0))[place] != distinct
+        new |= place == len(self.keys)
         if new.any():
             made = self.make([data[a:b].tobytes() for a, b in zip(first[where[new]], last[where[new]], strict=True)])
             sizes = np.fromiter(map(len, made), np.int64, len(made))
-            keys = np.concatenate([self.keys, distinct[new]])
-            starts = np.concatenate([self.starts, len(self.numbers) + np.cumsum(sizes) - sizes])
-            order = np.argsort(keys, kind="stable")
-            self.keys, self.starts, self.sizes = keys[order], starts[order], np.concatenate([self.sizes, sizes])[order]
-            self.numbers = np.concatenate([self.numbers, np.fromiter((x for one in made for x in one), np.int32, int(sizes.sum()))])
+            self.keys = np.insert(self.keys, place[new], distinct[new])
+            self.starts = np.insert(self.starts, place[new], len(self.numbers) + np.cumsum(sizes) - sizes)
+            self.sizes = np.insert(self.sizes, place[new], sizes)
+            self.numbers = np.concatenate([self.numbers, np.fromiter(chain.from_iterable(made), np.int32, int(sizes.sum()))])
         at = np.searchsorted(self.keys, distinct)[inverse]
         sizes = self.sizes[at]
         total = np.cumsum(sizes)
