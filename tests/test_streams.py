@@ -170,11 +170,13 @@ def brute_force_reconcile(vouchers, issuers, responses, cutoff=dt.datetime(2024,
     return ledger
 
 
-def test_stream_reconcile_equals_one_by_one_replay(spark):
+def test_stream_reconcile_equals_one_by_one_replay_with_late_answers(spark):
+    """Answers reach the micro-batches out of order, and the stream stops and resumes."""
     t = load(spark, data_dir("sf0.001"))
     work = tempfile.mkdtemp(prefix="reconcile-stream-")
-    _split(t.responses, f"{work}/src", "received_at", 3)
-    got = reconcile.run_stream_reconcile(spark, f"{work}/src/*", t.vouchers, t.issuers, f"{work}/out", f"{work}/cp", max_files=1)
+    for k in (2, 0, 1):
+        t.responses.filter(f"response_id % 3 = {k}").coalesce(1).write.parquet(f"{work}/src/part={k}")
+        got = reconcile.run_stream_reconcile(spark, f"{work}/src/*", t.vouchers, t.issuers, f"{work}/out", f"{work}/cp", max_files=1)
     responses = [r.asDict() for r in t.responses.collect()]
     for r in responses:
         r["received_at"] = r["received_at"].replace(tzinfo=None)

@@ -3,12 +3,16 @@
 ``row_number() OVER (PARTITION BY g ORDER BY o)`` sends every row of a group
 to one task.  When one issuer holds a large share of the ledger that task
 becomes the whole job.  :func:`number_rows` computes the same numbers in
-three steps that all split a large group:
+steps that all split a large group:
 
-1. range-partition on (g, o), so a large group spans many slices;
-2. number rows within each (slice, group) and count them;
-3. add, per slice, the number of rows the group has in earlier slices,
-   from a table with at most one row per (slice, group).
+1. cut each group into slices by ranges of the order key, such as days of
+   arrival or blocks of ids;
+2. number rows within each (group, slice) and count them;
+3. add, per slice, the number of rows the group has in earlier slices, from a
+   table with one row per (group, slice).
+
+A row's slice is an expression of its own values, so both uses of it agree
+whatever the size of the data.
 """
 
 from __future__ import annotations
@@ -18,41 +22,31 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+ID_BLOCK = 1 << 20
+
 
-def _order_columns(order_by: Sequence[str | Column]) -> list[Column]:
-    return [F.col(c).asc() if isinstance(c, str) else c for c in order_by]
+def id_block(name: str) -> Column:
+    """Blocks of about a million consecutive ids."""
+    return F.floor(F.col(name) / ID_BLOCK)
 
 
 def number_rows(
-    df: DataFrame,
-    partition_by: Sequence[str],
-    order_by: Sequence[str | Column],
-    name: str,
-    slices: int | None = None,
+    df: DataFrame, partition_by: Sequence[str], order_by: Sequence[str], name: str, slice_by: Sequence[Column]
 ) -> DataFrame:
     """Add ``name`` = 1, 2, ... within each ``partition_by`` group in ``order_by`` order.
 
-    ``order_by`` must make the order total (end it with a unique key).  An
-    empty ``partition_by`` numbers the whole frame.  ``slices`` defaults to
-    ``spark.sql.shuffle.partitions``.
+    ``order_by`` must make the order total (end it with a unique key).
+    ``slice_by`` must follow it: a row in a later slice comes later.  An empty
+    ``partition_by`` numbers the whole frame.
     """
-    spark = df.sparkSession
-    if slices is None:
-        slices = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keys = [F.col(c) for c in partition_by]
-    order = _order_columns(order_by)
-    ranged = df.repartitionByRange(slices, *keys, *order).withColumn("_slice", F.spark_partition_id())
-    local = Window.partitionBy("_slice", *keys).orderBy(*order)
-    ranged = ranged.withColumn("_local", F.row_number().over(local))
-    counts = ranged.groupBy("_slice", *keys).agg(F.count(F.lit(1)).alias("_rows"))
-    before = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(
-        "_slice", *keys, F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset")
+    slices = [f"_slice{i}" for i in range(len(slice_by))]
+    keys = [*partition_by, *slices]
+    sliced = df.withColumns(dict(zip(slices, slice_by, strict=True)))
+    before = Window.partitionBy(*partition_by).orderBy(*slices).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sliced.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")).select(
+        *[F.col(k).alias(f"_o{k}") for k in keys], F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset")
     )
-    r, o = ranged.alias("_r"), offsets.alias("_o")
-    cond = [F.col("_r._slice") == F.col("_o._slice")] + [
-        F.col(f"_r.{c}").eqNullSafe(F.col(f"_o.{c}")) for c in partition_by
-    ]
-    joined = r.join(o, cond, "inner")
-    out_cols = [F.col(f"_r.{c}").alias(c) for c in df.columns]
-    return joined.select(*out_cols, (F.col("_o._offset") + F.col("_r._local")).cast("long").alias(name))
+    inside = F.row_number().over(Window.partitionBy(*keys).orderBy(*order_by))
+    same = [F.col(k).eqNullSafe(F.col(f"_o{k}")) for k in keys]
+    numbered = sliced.withColumn("_place", inside).join(offsets, same)
+    return numbered.select(*df.columns, (F.col("_offset") + F.col("_place")).cast("long").alias(name))

@@ -24,7 +24,7 @@ def base_name(path: Column) -> Column:
 
 def drop_extension(name: Column) -> Column:
     """A file name without its last extension ('a.b.xml' -> 'a.b')."""
-    return F.regexp_replace(name, r"\.[^.]*$", "")
+    return F.regexp_replace(name, r"\.[^.]*\z", "")
 
 
 def file_stem(path: Column) -> Column:
@@ -34,14 +34,14 @@ def file_stem(path: Column) -> Column:
 
 def digits_as_long(text: Column) -> Column:
     """Read text made only of ASCII digits as a long (leading zeros ignored), else null."""
-    return F.when(text.rlike(r"^[0-9]+$"), text.try_cast("decimal(38,0)").try_cast("long"))
+    return F.when(text.rlike(r"^[0-9]+\z"), text.try_cast("decimal(38,0)").try_cast("long"))
 
 
 def split_extension(file_name: Column) -> tuple[Column, Column]:
     """(extension, stem) split at the last '.'; extension is null without a '.'."""
     has_dot = F.instr(file_name, ".") > 0
     extension = F.when(has_dot, F.substring_index(file_name, ".", -1))
-    stem = F.when(has_dot, F.regexp_replace(file_name, r"\.[^.]*$", "")).otherwise(file_name)
+    stem = F.when(has_dot, F.regexp_replace(file_name, r"\.[^.]*\z", "")).otherwise(file_name)
     return extension, stem
 
 

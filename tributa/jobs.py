@@ -17,6 +17,7 @@ from tributa.operators import summaries as summ
 from tributa.operators import voids as vd
 from tributa.plans import intake as intake_plan
 from tributa.plans import rounds
+from tributa.plans.publish import write_table
 from tributa.session import run_dir
 from tributa.sources import artifacts as art
 from tributa.sources.ledger import scan_ledger as _scan
@@ -127,9 +128,8 @@ def receipts_without_totals(spark: SparkSession, base: str) -> DataFrame:
 
 def render_summaries(spark: SparkSession, base: str) -> DataFrame:
     t = load(spark, base)
-    return summ.render_summaries(
-        _scan(t.vouchers, t.issuers), t.voucher_totals, iss.enrich_with_issuer(t.issuers)
-    )
+    documents = summ.render_summaries(_scan(t.vouchers, t.issuers), t.voucher_totals, iss.enrich_with_issuer(t.issuers))
+    return write_table(documents, f"{run_dir(spark, 'summaries')}/documents")
 
 
 def enrich_with_issuer(spark: SparkSession, base: str) -> DataFrame:
@@ -145,13 +145,16 @@ def number_voids(spark: SparkSession, base: str) -> DataFrame:
 
 
 def advance_void_counters(spark: SparkSession, base: str) -> DataFrame:
+    """The counters as published, in one version with the notices that they number."""
     t = load(spark, base)
-    return vd.advance_void_counters(t.issuers, vd.number_voids(_scan(t.vouchers, t.issuers), t.issuers))
+    done = rounds.receipt_void_round(t.vouchers, t.issuers, run_dir(spark, "void_counters"))
+    return done.issuers.select("issuer_id", "void_counter")
 
 
 def void_notices(spark: SparkSession, base: str) -> DataFrame:
+    """One record per published void notice."""
     t = load(spark, base)
-    return vd.void_notices(vd.number_voids(_scan(t.vouchers, t.issuers), t.issuers), t.issuers)
+    return rounds.receipt_void_round(t.vouchers, t.issuers, run_dir(spark, "void_notices")).outputs["notices"]
 
 
 # Reports -------------------------------------------------------------------------
@@ -207,8 +210,6 @@ def unmatched_responses(spark: SparkSession, base: str) -> DataFrame:
 
 def read_submissions(spark: SparkSession, base: str) -> DataFrame:
     """Distinct requests with a well-formedness flag; malformed ones are also written to a quarantine table."""
-    from tributa.plans.publish import write_table
-
     root = run_dir(spark, "read_submissions")
     requests = write_table(it.read_submissions(load(spark, base).submissions), f"{root}/requests")
     write_table(
@@ -429,6 +430,14 @@ def summary_poll_round(spark: SparkSession, base: str) -> DataFrame:
     return rounds.summary_poll_round(t.vouchers, t.issuers, t.responses, run_dir(spark, "summary_poll")).ledger
 
 
+def ledger_snapshot_history(spark: SparkSession, base: str) -> DataFrame:
+    """How many documents are in each state after every round of a night, from the published ledgers."""
+    t = load(spark, base)
+    return rounds.ledger_snapshot_history(
+        t.vouchers, t.issuers, t.voucher_totals, t.artifacts, t.responses, run_dir(spark, "snapshot_history")
+    )
+
+
 def receipt_void_round(spark: SparkSession, base: str) -> DataFrame:
     t = load(spark, base)
     return rounds.receipt_void_round(t.vouchers, t.issuers, run_dir(spark, "receipt_void")).outputs["notices"]
@@ -506,7 +515,6 @@ def stream_reconcile(spark: SparkSession, base: str) -> DataFrame:
 def reconcile_by_day_replay(spark: SparkSession, base: str) -> DataFrame:
     """Per arrival day of the answers: answers, ledger rows changed and documents still pending.
     The final ledger is published next to the report."""
-    from tributa.plans.publish import write_table
     from tributa.plans.replay import replay_by_waves
     from tributa.sources.store import publish
 

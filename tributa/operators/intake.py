@@ -359,7 +359,7 @@ def judge_voids(submissions: DataFrame, issuers: DataFrame, vouchers: DataFrame)
         "doc_kind", "ack", reason.alias("reject_reason"),
     )
     accepted = judged.filter(F.col("reject_reason").isNull()).select("submission_id", "issuer_id", "received_at")
-    numbered = number_rows(accepted, ["issuer_id"], ["received_at", "submission_id"], "_k")
+    numbered = number_rows(accepted, ["issuer_id"], ["received_at", "submission_id"], "_k", [F.to_date("received_at")])
     counters = issuers.select("issuer_id", F.coalesce("void_counter", F.lit(0)).alias("_counter"))
     numbers = numbered.join(counters, "issuer_id").select(
         "submission_id", (F.col("_counter") + F.col("_k")).alias("void_no")

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tributa.functions.sequence import number_rows
+from tributa.functions.sequence import id_block, number_rows
 
 OSE = 1
 DIRECT = 2
@@ -91,7 +91,7 @@ def cap_per_issuer(ledger: DataFrame, n: int = DEFAULT_CAP, cutoff=DEFAULT_CUTOF
 
 def queue_direct_invoices(ledger: DataFrame) -> DataFrame:
     rows = queue_rows(ledger, "direct_invoices").select("issuer_id", "ruc", "voucher_id", "xml_path")
-    return number_rows(rows, [], ["issuer_id", "voucher_id"], "position")
+    return number_rows(rows, [], ["issuer_id", "voucher_id"], "position", [F.col("issuer_id"), id_block("voucher_id")])
 
 
 def queue_direct_receipts(ledger: DataFrame) -> DataFrame:
@@ -137,7 +137,7 @@ def queue_ose_void_send(ledger: DataFrame) -> DataFrame:
 
 def queue_direct_void_send(ledger: DataFrame) -> DataFrame:
     rows = queue_rows(ledger, "direct_void_send").select("issuer_id", "ruc", "voucher_id", "xml_path")
-    numbered = number_rows(rows, ["issuer_id"], ["voucher_id"], "position")
+    numbered = number_rows(rows, ["issuer_id"], ["voucher_id"], "position", [id_block("voucher_id")])
     return numbered.withColumn("position", F.col("position").cast("int"))
 
 
@@ -201,7 +201,7 @@ def dispatch_order(ledger: DataFrame, pending_days: DataFrame) -> DataFrame:
         F.lit("invoices").alias("queue"), "issuer_id", F.col("voucher_id").cast("string").alias("item"),
         F.col("voucher_id").alias("_order_long"), F.lit(None).cast("string").alias("_order_text"),
     )
-    invoices = number_rows(invoices, ["issuer_id"], ["_order_long"], "position")
+    invoices = number_rows(invoices, ["issuer_id"], ["_order_long"], "position", [id_block("_order_long")])
     days = pending_days.select(
         F.lit("summaries").alias("queue"), "issuer_id", F.date_format("issue_date", "yyyy-MM-dd").alias("item")
     )

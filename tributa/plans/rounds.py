@@ -21,6 +21,8 @@ from tributa.operators import summaries as summ
 from tributa.operators import voids as vd
 from tributa.operators.issuers import enrich_with_issuer
 from tributa.operators.queues import DEFAULT_CAP, DEFAULT_CUTOFF
+from tributa.plans.publish import write_table
+from tributa.session import run_dir
 from tributa.sources.artifacts import attach_documents, send_queue_rows
 from tributa.sources.ledger import scan_ledger
 from tributa.sources.schemas import ISSUERS, VOUCHER_COLUMNS, VOUCHERS
@@ -123,8 +125,13 @@ def direct_void_poll_round(vouchers, issuers, responses, root) -> RoundResult:
 
 
 def receipt_summary_round(vouchers, issuers, voucher_totals, root, run_date=None, start=summ.DEFAULT_START) -> RoundResult:
-    """Group pending direct receipts into numbered daily summaries, render them, mark members summarised."""
+    """Group pending direct receipts into numbered daily summaries, render them, mark members summarised.
+
+    The run date is read from the clock once, so documents and ledger agree on
+    their paths also around midnight.
+    """
     ledger = scan_ledger(vouchers, issuers)
+    run_date = run_date or vouchers.sparkSession.range(1).select(summ.lima_today()).first()[0]
     headers = summ.daily_summaries(ledger, voucher_totals, run_date, start)
     documents = summ.render_summaries(ledger, voucher_totals, enrich_with_issuer(issuers), run_date, start)
     marks = summ.mark_summarised(ledger, voucher_totals, run_date, start)
@@ -140,7 +147,8 @@ def receipt_void_round(vouchers, issuers, root) -> RoundResult:
     published result finds nothing left to number.
     """
     ledger = scan_ledger(vouchers, issuers)
-    numbered = vd.number_voids(ledger, issuers)
+    # Numbered once; notices, counters and pointers all follow from the written numbers.
+    numbered = write_table(vd.number_voids(ledger, issuers), f"{run_dir(vouchers.sparkSession, 'void_numbers')}/numbers")
     notices = vd.void_notices(numbered, issuers)
     documents = vd.render_void_notices(notices)
     counters = vd.advance_void_counters(issuers, numbered)
@@ -168,14 +176,16 @@ SCHEDULE = [
 ]
 
 
-def nightly_cycle(vouchers, issuers, voucher_totals, artifacts, responses, root, run_date=None) -> list[tuple[str, RoundResult]]:
+def nightly_cycle(
+    vouchers, issuers, voucher_totals, artifacts, responses, root, run_date=None, schedule=SCHEDULE
+) -> list[tuple[str, RoundResult]]:
     """All rounds in schedule order, each on the ledger the previous round published.
 
     Answers are matched against whichever queue the ledger places a voucher in
     at that round; summaries are built last, as at the end of the day.
     """
     results = []
-    for name in SCHEDULE:
+    for name in schedule:
         sub = f"{root.rstrip('/')}/{name}"
         if name == "ose_send":
             r = ose_send_round(vouchers, issuers, artifacts, responses, sub)
@@ -202,17 +212,26 @@ def nightly_cycle(vouchers, issuers, voucher_totals, artifacts, responses, root,
     return results
 
 
-def cycle_report(results: list[tuple[str, RoundResult]], start: DataFrame) -> DataFrame:
-    """Per round: how many ledger rows it changed (status, message, ticket, paths)."""
-    cols = ["status_id", "status_message", "ticket", "xml_path", "cdr_path"]
-    parts = []
-    before = start
-    for i, (name, r) in enumerate(results):
-        b = before.select("voucher_id", *[F.col(c).alias(f"_b_{c}") for c in cols])
-        changed = reduce(lambda x, y: x | y, [~F.col(c).eqNullSafe(F.col(f"_b_{c}")) for c in cols])
-        parts.append(
-            r.ledger.join(b, "voucher_id").agg(F.count_if(changed).alias("rows_changed"))
-            .select(F.lit(i + 1).alias("step"), F.lit(name).alias("round"), "rows_changed")
-        )
-        before = r.ledger
-    return reduce(lambda x, y: x.unionByName(y), parts)
+AUDITED = [
+    "ose_send",
+    "direct_invoice_send",
+    "receipt_summary",
+    "summary_poll",
+    "receipt_void",
+    "ose_void_send",
+    "direct_void_send",
+    "ose_void_poll",
+    "direct_void_poll",
+]
+
+
+def ledger_snapshot_history(vouchers, issuers, voucher_totals, artifacts, responses, root) -> DataFrame:
+    """Documents in each state, for the stored ledger (version 0) and the version each round publishes."""
+    results = nightly_cycle(vouchers, issuers, voucher_totals, artifacts, responses, root, schedule=AUDITED)
+    versions = [(None, vouchers), *((f"{name}_round", r.ledger) for name, r in results)]
+    counts = [
+        ledger.groupBy("status_id", "status_message").agg(F.count(F.lit(1)).alias("documents"))
+        .select(F.lit(i).alias("version"), F.lit(name).cast("string").alias("round"), "status_id", "status_message", "documents")
+        for i, (name, ledger) in enumerate(versions)
+    ]
+    return reduce(DataFrame.unionByName, counts)

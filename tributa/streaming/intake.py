@@ -41,10 +41,6 @@ def _sales_keys(rows: DataFrame, issuers: DataFrame) -> DataFrame:
     )
 
 
-def _sender_issuer(rows: DataFrame, issuers: DataFrame) -> DataFrame:
-    return it.validate_issuers(rows, issuers).select("submission_id", "issuer_id")
-
-
 def judge_increment(
     seen: DataFrame | None, batch: DataFrame, issuers: DataFrame, vouchers: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
@@ -61,14 +57,10 @@ def judge_increment(
         sales_scope_ids.select("submission_id").unionByName(new.select("submission_id")).distinct(), "submission_id", "left_semi"
     )
 
-    voids = requests.filter(F.col("entry").isin(*it.VOID_ENTRIES))
-    new_issuers = _sender_issuer(new.filter(F.col("entry").isin(*it.VOID_ENTRIES)), issuers).select("issuer_id").distinct()
-    void_scope_ids = _sender_issuer(voids, issuers).join(new_issuers, "issuer_id", "left_semi").select("submission_id")
-    void_scope = voids.join(void_scope_ids.unionByName(new.select("submission_id")).distinct(), "submission_id", "left_semi")
-
+    new_voids = new.filter(F.col("entry").isin(*it.VOID_ENTRIES))  # no verdict on a void depends on other requests
     rejudged = (
         it.judge_sales(sales_scope, issuers, vouchers).select(*VERDICT_COLUMNS)
-        .unionByName(it.judge_voids(void_scope, issuers, vouchers).select(*VERDICT_COLUMNS))
+        .unionByName(it.judge_voids(new_voids, issuers, vouchers).select(*VERDICT_COLUMNS))
     )
     return new, rejudged
 
@@ -104,6 +96,9 @@ def run_stream_intake(
         seen, verdicts = _accumulated(spark, root)
         new, rejudged = judge_increment(seen, batch, issuers, vouchers)
         quarantine = rejudged.filter(F.col("status") == "rejected").select(*it.QUARANTINE_COLUMNS)
+        if verdicts is not None:  # what was rejected before is in the quarantine already
+            known = verdicts.filter(F.col("status") == "rejected").select("submission_id")
+            quarantine = quarantine.join(known, "submission_id", "left_anti").select(*it.QUARANTINE_COLUMNS)
         publish_batch({"requests": new, "verdicts": rejudged, "quarantine": quarantine}, root, batch_id)
 
     query = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process).trigger(availableNow=True).start()

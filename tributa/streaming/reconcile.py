@@ -17,11 +17,15 @@ so this equals the one-by-one order, and no group is gathered into a task:
 each wave is a set of joins over the touched vouchers only.  The number of
 waves is the largest number of answers one group receives in the batch.
 
-Each micro-batch publishes the rows it touched as one version labelled by
-the batch id, so a replayed batch is skipped and a restart resumes from the
-published changes; the ledger is the starting ledger with each voucher's
-latest change applied.  Answers are expected to arrive in received_at order across
-micro-batches (the file source delivers files in the order they appear).
+Answers may also come late, in a later micro-batch than newer ones.  So a
+micro-batch replays the groups it touches from the starting ledger, with all
+their answers so far, and the result doesn't depend on how the answers were
+split into batches.
+
+Each micro-batch publishes its answers and the rows it touched as one version
+labelled by the batch id, so a replayed batch is skipped and a restart resumes
+from the published changes; the ledger is the starting ledger with each
+voucher's latest change applied.
 """
 
 from __future__ import annotations
@@ -29,7 +33,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tributa.functions.sequence import number_rows
 from tributa.functions.text import element_text
 from tributa.operators import reconcile as rc
 from tributa.operators.queues import DEFAULT_CUTOFF, QUEUES
@@ -37,7 +40,7 @@ from tributa.plans.publish import write_table
 from tributa.session import run_dir
 from tributa.sources.ledger import scan_ledger
 from tributa.sources.schemas import RESPONSES, VOUCHER_COLUMNS, VOUCHERS
-from tributa.sources.store import publish_batch, published_versions, read_version_table
+from tributa.sources.store import batch_label, publish_batch, published_versions, read_version_table
 
 SEND_OPERATION = {"ose_send": "sendBill", "direct_invoices": "sendBill", "ose_void_send": "sendSummary", "direct_void_send": "sendSummary"}
 POLL_QUEUES = ["summary_poll", "ose_void_poll", "direct_void_poll"]
@@ -104,7 +107,8 @@ def grouped_events(ledger: DataFrame, responses: DataFrame) -> DataFrame:
 def _events(ledger: DataFrame, responses: DataFrame) -> DataFrame:
     """Answers of a batch placed in their groups, numbered 1, 2, ... per group in arrival order."""
     events = grouped_events(ledger.withColumn("gkey", group_key()), responses)
-    return number_rows(events, ["gkey"], ["received_at", "response_id"], "wave")
+    arrival = Window.partitionBy("gkey").orderBy("received_at", "response_id")
+    return events.withColumn("wave", F.row_number().over(arrival))
 
 
 def matched_in_wave(work: DataFrame, events: DataFrame, cutoff, capped: DataFrame | None = None, cap: int | None = None) -> DataFrame:
@@ -159,10 +163,14 @@ def _wave_updates(work: DataFrame, matched: DataFrame) -> DataFrame:
 
 
 def reconcile_changes(
-    vouchers: DataFrame, issuers: DataFrame, responses: DataFrame, cutoff=DEFAULT_CUTOFF, folder: str | None = None
+    vouchers: DataFrame, issuers: DataFrame, responses: DataFrame, cutoff=DEFAULT_CUTOFF, folder: str | None = None,
+    new: DataFrame | None = None,
 ) -> DataFrame:
     """Rows of the groups ``responses`` touch, after applying the answers one by one.
 
+    With ``new``, the ids of some of the responses, only the groups that these
+    touch are replayed, each with all its answers.
+
     Each wave's rows are written under ``folder`` (a fresh run folder by
     default) and read back, which computes every wave once and keeps the
     lineage one wave long.
@@ -170,7 +178,11 @@ def reconcile_changes(
     spark = vouchers.sparkSession
     folder = folder or run_dir(spark, "reconcile_waves")
     ledger = scan_ledger(vouchers, issuers)
-    events = write_table(_events(ledger, responses), f"{folder}/events")
+    events = _events(ledger, responses)
+    if new is not None:
+        again = events.join(new.select("response_id"), "response_id", "left_semi").select("gkey").distinct()
+        events = events.join(again, "gkey", "left_semi")
+    events = write_table(events, f"{folder}/events")
     waves = events.agg(F.max("wave").alias("k")).first()["k"] or 0
     touched = events.select("gkey").distinct()
     work = write_table(ledger.withColumn("gkey", group_key()).join(touched, "gkey", "left_semi"), f"{folder}/wave-0000")
@@ -216,8 +228,12 @@ def run_stream_reconcile(
     stream = reader.parquet(source)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        current = current_ledger(spark, vouchers, root)
-        publish_batch({"changes": reconcile_changes(current, issuers, batch)}, root, batch_id)
+        batch = write_table(batch, f"{run_dir(spark, 'answers')}/batch")
+        answers = batch
+        for label in published_versions(spark, root):
+            if not label.startswith(batch_label(batch_id)):
+                answers = answers.unionByName(read_version_table(spark, root, label, "answers", RESPONSES))
+        publish_batch({"answers": batch, "changes": reconcile_changes(vouchers, issuers, answers, new=batch)}, root, batch_id)
 
     query = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process).trigger(availableNow=True).start()
     query.awaitTermination()
