@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tributa.llm.storage import written
+from tributa.llm.storage import small_side, written
 
 BLANKS = r"[\x20\x09-\x0D]+"
 CHUNK = r"(?s).{512,4094}?[.,;:!?|] |.{1,4096}"
@@ -101,12 +101,12 @@ def exact_duplicates(docs: DataFrame, bits: int = 64) -> DataFrame:
 def without_duplicates(docs: DataFrame) -> DataFrame:
     """The rows of docs that stay, with all their columns: one for each distinct text."""
     found = written(exact_duplicates(docs.select("doc_id", "text")), "duplicates")
-    stay = found.where("kept").groupBy("doc_id", "text_sha256").count()
-    drop = found.where("not kept").select("doc_id", "text_sha256").distinct()
-    again = stay.where("count > 1").select("doc_id", "text_sha256")
+    again = found.where("kept").groupBy("doc_id", "text_sha256").count().where("count > 1").select("doc_id", "text_sha256")
+    again = written(again, "repeated")
+    drop = written(found.where("not kept").select("doc_id", "text_sha256").distinct().union(again), "dropped")
     keyed = docs.withColumn("text_sha256", F.sha2(normalised(F.col("text")), 256))
     same = lambda other: keyed["doc_id"].eqNullSafe(other["doc_id"]) & (keyed["text_sha256"] == other["text_sha256"])
-    out = drop.union(again)
-    once = keyed.join(out, same(out), "left_anti")
-    rest = keyed.join(again, same(again), "left_semi").dropDuplicates(["doc_id", "text_sha256"])
-    return once.unionByName(rest).select(*docs.columns)
+    kept = keyed.join(small_side(drop), same(drop), "left_anti")
+    if not again.isEmpty():  # rows that repeat a doc_id with its text
+        kept = kept.unionByName(keyed.join(small_side(again), same(again), "left_semi").dropDuplicates(["doc_id", "text_sha256"]))
+    return kept.select(*docs.columns)

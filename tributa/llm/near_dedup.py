@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tributa.llm.components import connected_components
-from tributa.llm.storage import written
+from tributa.llm.storage import small_side, written
 from tributa.llm.words import mixed, slices, word_hashes
 
 ROWS = 6
@@ -193,4 +193,4 @@ def _verified_links(docs: DataFrame, firsts: DataFrame, clusters: DataFrame, kin
 def without_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
     """The rows of docs, with all their columns, that stay: one document of each group of near duplicates."""
     dropped = near_duplicates(docs, shingle, percent).where("not kept").select("doc_id").distinct()
-    return docs.join(written(dropped, "dropped"), "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(small_side(written(dropped, "dropped")), "doc_id", "left_anti").select(*docs.columns)

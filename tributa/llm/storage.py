@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tributa.session import run_dir
 
@@ -15,3 +16,8 @@ def written(df: DataFrame, name: str) -> DataFrame:
     path = run_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def small_side(df: DataFrame, rows: int = 100_000) -> DataFrame:
+    """df for the right side of a join: broadcast if it has at most `rows` short rows, else as it is."""
+    return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
