@@ -53,22 +53,22 @@ def present(column: pa.Array, words: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return pairs // len(words), pairs % len(words)
 
 
-def fit_non_negative(x: np.ndarray, toxic: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 3000,
-                     rate: float = 0.02, decay: float = 1e-4) -> tuple[np.ndarray, float]:
+def fit_non_negative(text: np.ndarray, word: np.ndarray, n_words: int, toxic: np.ndarray, unlabelled: np.ndarray, prior: float,
+                     steps: int = 3000, rate: float = 0.02, decay: float = 1e-4) -> tuple[np.ndarray, float]:
     """Weights and bias of a logistic classifier with the least non-negative PU risk, by Adam.
 
-    x: distinct rows of features; toxic, unlabelled: each row's share of the two samples.
+    text, word: the pairs of a text's number and the number of a word that it has; toxic,
+    unlabelled: each text's share of the two samples.
     """
     sigmoid = lambda z: 1 / (1 + np.exp(-np.clip(z, -40, 40)))
-    x = np.column_stack([x, np.ones(len(x))]).astype(float)
-    theta, first, second = np.zeros((3, x.shape[1]))
+    theta, first, second = np.zeros((3, n_words + 1))
     theta[-1] = np.log(prior / (1 - prior))
     for step in range(1, steps + 1):
-        logit = x @ theta
+        logit = theta[-1] + np.bincount(text, theta[word], len(toxic))
         clean_risk = np.logaddexp(0, logit) @ (unlabelled - prior * toxic)
         slope = sigmoid(logit) * (unlabelled - prior * toxic)
         slope = slope - sigmoid(-logit) * prior * toxic if clean_risk >= 0 else -slope
-        slope = slope @ x + decay * np.append(theta[:-1], 0)
+        slope = np.append(np.bincount(word, slope[text], n_words) + decay * theta[:-1], slope.sum())
         first, second = 0.9 * first + 0.1 * slope, 0.999 * second + 0.001 * slope**2
         theta = theta - rate * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.999**step)) + 1e-8)
     return theta[:-1], float(theta[-1])
@@ -119,11 +119,10 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 10_000, wor
     known = np.sort(np.array([r.word for r in best], np.int64).view(np.uint64))
     kept = texts.select("toxic", "unlabelled", F.array_intersect("words", F.array(*(F.lit(r.word) for r in best)).cast("array<long>")).alias("words"))
     kept = kept.groupBy(F.array_sort("words").alias("words")).agg(count("toxic").alias("t"), count("unlabelled").alias("u")).collect()
-    x = np.zeros((len(kept), len(known)), bool)
-    for i, r in enumerate(kept):
-        x[i, np.searchsorted(known, np.array(r.words, np.int64).view(np.uint64))] = True
-    share = lambda n: n / max(n.sum(), 1)
-    weights, bias = fit_non_negative(x, share(np.array([r.t for r in kept])), share(np.array([r.u for r in kept])), prior)
+    text = np.repeat(np.arange(len(kept)), [len(r.words) for r in kept])
+    word = np.searchsorted(known, np.array([w for r in kept for w in r.words], np.int64).view(np.uint64))
+    share = lambda n: np.array(n, float) / max(sum(n), 1)
+    weights, bias = fit_non_negative(text, word, len(known), share([r.t for r in kept]), share([r.u for r in kept]), prior)
     return ToxicWords(known, weights, bias)
 
 
