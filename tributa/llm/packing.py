@@ -8,6 +8,7 @@ token is shuffled, and only the last sequence has padding.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -24,6 +25,7 @@ from tributa.llm.words import Memo, slices, text_bytes, word_spans
 @lru_cache(maxsize=2)
 def word_tokens(path: str) -> Memo:
     """The ids of words, as the tokenizer in the file gives them; one memory for each worker process."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark has a task for each core already
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
@@ -57,7 +59,7 @@ def pack(docs: DataFrame, path: str, end_id: int, length: int = 2048) -> DataFra
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         at, partition = 0, TaskContext.get().partitionId()
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", 2 << 20):
                 ids, offsets = tokenize(part.column("text"), path, end_id)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array(np.full(part.num_rows, partition)), pa.array(at + offsets[:-1]), pa.array(np.diff(offsets)),

@@ -14,7 +14,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 
-BLOCK = 1 << 20
+BLOCK = 1 << 18
 """Bytes that are hashed at once."""
 BLANK = b" \t\n\v\f\r"
 BASE = 0x9E3779B97F4A7C15
@@ -80,7 +80,7 @@ def span_hashes(data: np.ndarray, first: np.ndarray, last: np.ndarray, table: np
     while at < len(first):
         to = max(at + 1, int(np.searchsorted(last, first[at] + BLOCK, "right")))
         begin, part = first[at], table[data[first[at] : last[to - 1]]]
-        up, down = _powers(1 << max(20, (len(part)).bit_length()))
+        up, down = _powers(1 << max(18, len(part).bit_length()))
         total = np.zeros(len(part) + 1, np.uint64)
         np.cumsum(part * up[: len(part)], out=total[1:])
         out[at:to] = (total[last[at:to] - begin] - total[first[at:to] - begin]) * down[first[at:to] - begin]
@@ -95,7 +95,7 @@ def word_hashes(column: pa.Array, table: np.ndarray = FOLDED) -> tuple[np.ndarra
     return span_hashes(data, first, last, table), np.searchsorted(first, ends, "left")
 
 
-def slices(batch: pa.RecordBatch, column: str, size: int = 4 * BLOCK) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, column: str, size: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """Parts of a batch with about size bytes of text each, one value at least."""
     _, ends = text_bytes(batch.column(column))
     at = 0
@@ -103,6 +103,7 @@ def slices(batch: pa.RecordBatch, column: str, size: int = 4 * BLOCK) -> Iterato
         to = max(at + 1, int(np.searchsorted(ends, ends[at] + size, "right")) - 1)
         yield batch.slice(at, to - at)
         at = to
+    pa.default_memory_pool().release_unused()
 
 
 class Memo:
@@ -120,6 +121,15 @@ class Memo:
         self.keys, self.starts, self.sizes = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
         self.numbers = np.zeros(0, np.int32)
 
+    def _made(self, data: np.ndarray, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How many numbers each new span has, and all of them; a few thousand spans at a time."""
+        sizes, numbers = [], []
+        for at in range(0, len(first), 4096):
+            made = self.make([data[a:b].tobytes() for a, b in zip(first[at : at + 4096], last[at : at + 4096], strict=True)])
+            sizes.append(np.fromiter(map(len, made), np.int64, len(made)))
+            numbers.append(np.fromiter(chain.from_iterable(made), np.int32))
+        return np.concatenate(sizes), np.concatenate(numbers)
+
     def look_up(self, data: np.ndarray, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The numbers of all spans, end to end, and how many each span has."""
         hashes = span_hashes(data, first, last, EXACT)
@@ -130,12 +140,11 @@ class Memo:
         new = np.append(self.keys, np.uint64(0))[place] != distinct
         new |= place == len(self.keys)
         if new.any():
-            made = self.make([data[a:b].tobytes() for a, b in zip(first[where[new]], last[where[new]], strict=True)])
-            sizes = np.fromiter(map(len, made), np.int64, len(made))
+            sizes, numbers = self._made(data, first[where[new]], last[where[new]])
             self.keys = np.insert(self.keys, place[new], distinct[new])
             self.starts = np.insert(self.starts, place[new], len(self.numbers) + np.cumsum(sizes) - sizes)
             self.sizes = np.insert(self.sizes, place[new], sizes)
-            self.numbers = np.concatenate([self.numbers, np.fromiter(chain.from_iterable(made), np.int32, int(sizes.sum()))])
+            self.numbers = np.concatenate([self.numbers, numbers])
         at = np.searchsorted(self.keys, distinct)[inverse]
         sizes = self.sizes[at]
         total = np.cumsum(sizes)
