@@ -8,6 +8,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+LIMA = "America/Lima"
+
 # Leading and trailing white space: spaces, tabs, line breaks.
 _EDGE_SPACE = r"^\s+|\s+$"
 
@@ -63,3 +65,20 @@ def element_present(body: Column, tag: str) -> Column:
 def element_text(body: Column, tag: str) -> Column:
     """Raw text of the first whole element named ``tag``; null when absent (one regex pass)."""
     return F.get(F.regexp_extract_all(body, F.lit(_element_pattern(tag)), F.lit(2)), 0)
+
+
+# Characters that an XML 1.0 document can't hold, not even escaped.
+_NOT_XML = r"[^\t\n\r\x20-\x{D7FF}\x{E000}-\x{FFFD}\x{10000}-\x{10FFFF}]"
+
+
+def xml_element(name: str, value: Column) -> Column:
+    """``<name>value</name>``, escaped so that the text reads back as it is; '' for null."""
+    text = F.regexp_replace(value.cast("string"), _NOT_XML, "")
+    for plain, escaped in (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;"), ("\r", "&#13;")):
+        text = F.replace(text, F.lit(plain), F.lit(escaped))
+    return F.coalesce(F.concat(F.lit(f"<{name}>"), text, F.lit(f"</{name}>")), F.lit(""))
+
+
+def lima_time(moment: str | Column) -> Column:
+    """A moment as the clock in Lima shows it, without time zone."""
+    return F.convert_timezone(None, F.lit(LIMA), moment)

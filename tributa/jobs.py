@@ -16,7 +16,7 @@ from tributa.operators import requests as rq
 from tributa.operators import summaries as summ
 from tributa.operators import voids as vd
 from tributa.plans import intake as intake_plan
-from tributa.plans import rounds
+from tributa.plans import operate, rounds
 from tributa.plans.publish import write_table
 from tributa.session import run_dir
 from tributa.sources import artifacts as art
@@ -157,6 +157,14 @@ def void_notices(spark: SparkSession, base: str) -> DataFrame:
     return rounds.receipt_void_round(t.vouchers, t.issuers, run_dir(spark, "void_notices")).outputs["notices"]
 
 
+def void_notice_documents(spark: SparkSession, base: str) -> DataFrame:
+    """The rendered notice of every numbered void, of accepted requests and of summarised receipts."""
+    t = load(spark, base)
+    return intake_plan.void_notice_documents(t.submissions, t.issuers, t.vouchers, run_dir(spark, "void_documents")).select(
+        "issuer_id", "void_no", "ruc", "voucher_id", "submission_id", "path", "content"
+    )
+
+
 # Reports -------------------------------------------------------------------------
 
 
@@ -172,6 +180,11 @@ def ledger_duplicate_documents(spark: SparkSession, base: str) -> DataFrame:
     return rep.ledger_duplicate_documents(load(spark, base).vouchers)
 
 
+def missing_document_numbers(spark: SparkSession, base: str) -> DataFrame:
+    """The runs of numbers that each issuer's document series skip."""
+    return rep.missing_document_numbers(load(spark, base).vouchers)
+
+
 def shared_path_groups(spark: SparkSession, base: str) -> DataFrame:
     return rep.shared_path_groups(load(spark, base).vouchers)
 
@@ -297,6 +310,16 @@ def rejected_submissions(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def register_accepted_requests(spark: SparkSession, base: str, store: str | None = None) -> DataFrame:
+    """The ledger after intake. ``store`` is the folder of the lasting ledger; without one, the run has its own."""
+    return operate.register_accepted_requests(load(spark, base), store or run_dir(spark, "ledger"))
+
+
+def operate_by_month(spark: SparkSession, base: str, store: str | None = None) -> DataFrame:
+    """Per month and issuer, what operating the back office on one lasting ledger gives."""
+    return operate.operate_by_month(load(spark, base), store or run_dir(spark, "ledger"))
+
+
 # Answers and ledger updates ------------------------------------------------------------
 
 
@@ -425,6 +448,12 @@ def receipt_summary_round(spark: SparkSession, base: str) -> DataFrame:
     return rounds.receipt_summary_round(t.vouchers, t.issuers, t.voucher_totals, run_dir(spark, "receipt_summary")).ledger
 
 
+def repeat_summary_round(spark: SparkSession, base: str, run_date: str = "2024-12-31") -> DataFrame:
+    """The summaries of a further run on a day that already has some."""
+    t = load(spark, base)
+    return rounds.repeat_summary_round(t.vouchers, t.issuers, t.voucher_totals, run_dir(spark, "repeat_summary"), run_date)
+
+
 def summary_poll_round(spark: SparkSession, base: str) -> DataFrame:
     t = load(spark, base)
     return rounds.summary_poll_round(t.vouchers, t.issuers, t.responses, run_dir(spark, "summary_poll")).ledger

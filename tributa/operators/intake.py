@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tributa.functions.sequence import number_rows
-from tributa.functions.text import digits_as_long, split_extension, strip_space, token
+from tributa.functions.text import digits_as_long, lima_time, split_extension, strip_space, token
+from tributa.sources.schemas import VOUCHERS
 
 ENTRIES = ["standard", "credit", "void", "void_portal"]
 SALES_ENTRIES = ["standard", "credit"]
@@ -149,6 +150,13 @@ def payload_json(normalized: DataFrame) -> DataFrame:
     )
 
 
+def first_fields(normalized: DataFrame, names: list[str]) -> DataFrame:
+    """submission_id and, for each name, the value of the payload's first field of that name (null without one)."""
+    pairs = _with_pieces(normalized).select("submission_id", payload_pairs(F.col("_pieces")).alias("_pairs"))
+    first = lambda name: F.get(F.filter("_pairs", lambda p: p["key"] == name), F.lit(0))["value"]
+    return pairs.select("submission_id", *[first(name).alias(name) for name in names])
+
+
 # File names --------------------------------------------------------------------
 
 
@@ -311,14 +319,49 @@ def resolve_void_targets(routed: DataFrame, vouchers: DataFrame) -> DataFrame:
     )
 
 
+# Accepted sales as ledger rows ---------------------------------------------------------
+
+
+def new_vouchers(accepted: DataFrame, submissions: DataFrame, issuers: DataFrame, last_id: int) -> DataFrame:
+    """A pending voucher for each accepted sales request, numbered after ``last_id`` in order of arrival.
+
+    Date, customer and total come from the payload; a missing or invalid date is
+    the request's arrival, an invalid total is null.
+    """
+    rows = accepted.select("submission_id", "issuer_id", "received_at", "document.*")
+    rows = number_rows(rows, [], ["received_at", "submission_id"], "_k", [F.date_trunc("hour", "received_at")])
+    requests = submissions.join(rows.select("submission_id"), "submission_id", "left_semi")
+    fields = first_fields(normalize_submissions(requests), ["fecha_emision", "hora_emision", "cliente_doc", "total"])
+    stated = F.when(
+        F.col("fecha_emision").rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z") & F.col("hora_emision").rlike(r"\A[0-9]{2}:[0-9]{2}:[0-9]{2}\z"),
+        F.concat_ws(" ", "fecha_emision", "hora_emision").try_cast("timestamp_ntz"),
+    )
+    total = F.when(F.col("total").rlike(r"\A[0-9]{1,16}(\.[0-9]{1,2})?\z"), F.col("total").try_cast("decimal(18,2)"))
+    voucher_id = F.lit(last_id) + F.col("_k")
+    values = {
+        "voucher_id": voucher_id, "issued_at": F.coalesce(stated, lima_time("received_at")), "customer_id": F.col("cliente_doc"),
+        "total": total, "status_id": F.lit(1),
+        "xml_path": F.concat("ruc", F.lit("/"), "ruc", F.lit("-"), F.format_string("%02d", "doc_type"), F.lit("-id"), voucher_id, F.lit(".xml")),
+    }
+    values |= {name: F.col(name) for name in ("issuer_id", "doc_type", "series", "number")}
+    return rows.join(fields, "submission_id", "left").join(issuers.select("issuer_id", "ruc"), "issuer_id").select(
+        *[values.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in VOUCHERS.fields]
+    )
+
+
 # End-to-end verdicts -----------------------------------------------------------------
 
 
 def judge_sales(submissions: DataFrame, issuers: DataFrame, vouchers: DataFrame) -> DataFrame:
-    """Verdict per distinct sales request; first reason wins, in validation order."""
+    """Verdict per distinct sales request; first reason wins, in validation order.
+
+    ``document`` is the ledger key of an accepted request's document, within its issuer.
+    """
     keyed = validate_issuers(key_submissions(submissions), issuers)
     routed = route_documents(keyed)
-    dups = flag_duplicates(keyed, vouchers).select("submission_id", "is_duplicate")
+    dups = flag_duplicates(keyed, vouchers).select(
+        "submission_id", "is_duplicate", F.struct("doc_type", "series", "number").alias("document")
+    )
     judged = routed.join(dups, "submission_id", "left")
     reason = F.coalesce(
         F.col("issuer_reject"), F.col("reject_reason"), F.col("route_reject"),
@@ -332,6 +375,7 @@ def judge_sales(submissions: DataFrame, issuers: DataFrame, vouchers: DataFrame)
         F.when(accepted, F.col("ack")).alias("ack"),
         F.when(accepted, "accepted").otherwise("rejected").alias("status"),
         reason.alias("reject_reason"),
+        F.when(accepted, F.col("document")).alias("document"),
     )
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tributa.functions.sequence import id_block
 from tributa.functions.text import strip_space
 from tributa.operators.queues import DEFAULT_CUTOFF, OSE, queue_rows
 
@@ -52,6 +53,33 @@ def ledger_duplicate_documents(vouchers: DataFrame) -> DataFrame:
     )
 
 
+def missing_document_numbers(vouchers: DataFrame) -> DataFrame:
+    """One row per unbroken run of numbers that a document series skips.
+
+    A series can hold a large share of the ledger, so neighbours are compared
+    within blocks of numbers, and then the ends of neighbouring blocks, of
+    which a series has few.
+    """
+    series = ["issuer_id", "doc_type", "series"]
+    numbers = (
+        vouchers.select("issuer_id", "doc_type", strip_space(F.col("series")).alias("series"), "number", "issued_at")
+        .groupBy(*series, "number")
+        .agg(F.max("issued_at").alias("latest"), F.min("issued_at").alias("earliest"))
+        .withColumn("block", id_block("number"))
+    )
+    here, after = F.struct("number", "latest"), F.struct("number", "earliest")
+    inside = numbers.select(
+        *series, here.alias("low"), F.lead(after).over(Window.partitionBy(*series, "block").orderBy("number")).alias("high")
+    )
+    ends = numbers.groupBy(*series, "block").agg(F.max(here).alias("low"), F.min(after).alias("first"))
+    between = ends.select(*series, "low", F.lead("first").over(Window.partitionBy(*series).orderBy("block")).alias("high"))
+    first, last = F.col("low.number") + 1, F.col("high.number") - 1
+    return inside.unionByName(between).filter(first <= last).select(
+        *series, first.alias("first_missing"), last.alias("last_missing"), (last - first + 1).alias("missing"),
+        F.col("low.latest").alias("issued_before"), F.col("high.earliest").alias("issued_after"),
+    )
+
+
 def shared_path_groups(vouchers: DataFrame) -> DataFrame:
     kind = (
         F.when(F.col("xml_path").contains("-RC-"), "summary")
@@ -272,3 +300,17 @@ UNION ALL
 SELECT response_id, issuer_id, operation, received_at, 'no_key' FROM responses
 WHERE voucher_id IS NULL AND operation <> 'getStatus'
 """
+
+MISSING_DOCUMENT_NUMBERS_SQL = """
+WITH n AS (
+  SELECT issuer_id, doc_type, regexp_replace(series, '^\\s+|\\s+$', '', 'g') AS series, number,
+         max(issued_at) AS latest, min(issued_at) AS earliest
+  FROM vouchers GROUP BY ALL
+), p AS (
+  SELECT *, lead(number) OVER w AS next, lead(earliest) OVER w AS next_issued
+  FROM n WINDOW w AS (PARTITION BY issuer_id, doc_type, series ORDER BY number)
+)
+SELECT issuer_id, doc_type, series, number + 1 AS first_missing, next - 1 AS last_missing, next - number - 1 AS missing,
+       latest AS issued_before, next_issued AS issued_after
+FROM p WHERE next > number + 1
+"""

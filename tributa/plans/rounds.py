@@ -9,6 +9,7 @@ chain of rounds (:func:`nightly_cycle`) never grows one huge lineage.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -128,15 +129,28 @@ def receipt_summary_round(vouchers, issuers, voucher_totals, root, run_date=None
     """Group pending direct receipts into numbered daily summaries, render them, mark members summarised.
 
     The run date is read from the clock once, so documents and ledger agree on
-    their paths also around midnight.
+    their paths also around midnight. An issuer that has summaries of that date
+    continues after its highest number, others begin with ``start``.
     """
     ledger = scan_ledger(vouchers, issuers)
     run_date = run_date or vouchers.sparkSession.range(1).select(summ.lima_today()).first()[0]
-    headers = summ.daily_summaries(ledger, voucher_totals, run_date, start)
-    documents = summ.render_summaries(ledger, voucher_totals, enrich_with_issuer(issuers), run_date, start)
-    marks = summ.mark_summarised(ledger, voucher_totals, run_date, start)
+    work = run_dir(vouchers.sparkSession, "summary_numbers")
+    first = write_table(summ.first_numbers(vouchers, issuers, run_date, start), f"{work}/first")
+    headers = summ.daily_summaries(ledger, voucher_totals, run_date, first)
+    documents = summ.render_summaries(ledger, voucher_totals, enrich_with_issuer(issuers), run_date, first)
+    marks = write_table(summ.mark_summarised(ledger, voucher_totals, run_date, first), f"{work}/marks")
     new_ledger = rc.apply_updates(vouchers, marks, fields=["status_id", "xml_path"])
-    return _publish(root, new_ledger, issuers, {"summaries": headers, "documents": documents})
+    members = marks.groupBy("xml_path").agg(F.count(F.lit(1)).alias("members"))
+    return _publish(root, new_ledger, issuers, {"summaries": headers, "documents": documents, "members": members})
+
+
+def repeat_summary_round(vouchers, issuers, voucher_totals, root, run_date) -> DataFrame:
+    """A further summary round on ``run_date``: one row per issuer and pending day with its new number and path."""
+    done = receipt_summary_round(vouchers, issuers, voucher_totals, root, run_date).outputs
+    return done["summaries"].drop("receipts").join(done["members"], "xml_path", "left").select(
+        "issuer_id", "issue_date", "summary_no", F.coalesce("members", F.lit(0)).cast("long").alias("receipts"),
+        F.when(F.col("members") > 0, F.col("xml_path")).alias("xml_path"),
+    )
 
 
 def receipt_void_round(vouchers, issuers, root) -> RoundResult:
@@ -151,14 +165,13 @@ def receipt_void_round(vouchers, issuers, root) -> RoundResult:
     numbered = write_table(vd.number_voids(ledger, issuers), f"{run_dir(vouchers.sparkSession, 'void_numbers')}/numbers")
     notices = vd.void_notices(numbered, issuers)
     documents = vd.render_void_notices(notices)
-    counters = vd.advance_void_counters(issuers, numbered)
-    new_issuers = issuers.drop("void_counter").join(counters, "issuer_id").select(*[f.name for f in ISSUERS.fields])
+    new_issuers = vd.raised_counters(issuers, numbered)
     pointers = documents.select(
         "voucher_id", F.col("path").alias("xml_path"), F.lit("").alias("status_message")
     )
     new_ledger = rc.apply_updates(vouchers, pointers, fields=["xml_path", "status_message"])
     return _publish(
-        root, new_ledger, new_issuers, {"notices": notices, "documents": documents.drop("issuer_id", "voucher_id")},
+        root, new_ledger, new_issuers, {"notices": notices, "documents": documents.select("ruc", "kind", "path", "content")},
         issuers_changed=True,
     )
 
@@ -177,7 +190,7 @@ SCHEDULE = [
 
 
 def nightly_cycle(
-    vouchers, issuers, voucher_totals, artifacts, responses, root, run_date=None, schedule=SCHEDULE
+    vouchers, issuers, voucher_totals, artifacts, responses, root, run_date=None, schedule: Sequence[str] = SCHEDULE
 ) -> list[tuple[str, RoundResult]]:
     """All rounds in schedule order, each on the ledger the previous round published.
 

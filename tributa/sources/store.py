@@ -13,11 +13,12 @@ from __future__ import annotations
 
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 
 def new_version() -> str:
@@ -44,10 +45,10 @@ def publish_tables(tables: dict[str, DataFrame], root: str, version: str | None
     """Write several tables as one version (``version=<v>/<name>``), listed once all are written."""
     root = root.rstrip("/")
     version = version or new_version()
-    spark = None
-    for name, df in tables.items():
-        df.write.mode("errorifexists").parquet(f"{root}/version={version}/{name}")
-        spark = df.sparkSession
+    spark = next(iter(tables.values())).sparkSession
+    write = lambda name: tables[name].write.mode("errorifexists").parquet(f"{root}/version={version}/{name}")
+    with ThreadPoolExecutor(4) as pool:  # small tables don't wait for the large one
+        list(pool.map(write, tables))
     spark.createDataFrame([(version,)], "published string").coalesce(1).write.mode("errorifexists").parquet(
         f"{root}/_manifest/version={version}"
     )
@@ -58,6 +59,17 @@ def read_version_table(spark: SparkSession, root: str, version: str, name: str,
     return spark.read.schema(schema).parquet(f"{root.rstrip('/')}/version={version}/{name}")
 
 
+def read_all_versions(spark: SparkSession, root: str, name: str, schema: StructType) -> DataFrame:
+    """One table's rows from every listed version under ``root``; no rows for an empty store."""
+    root = root.rstrip("/")
+    if latest_version(spark, root) is None:
+        return spark.createDataFrame([], schema)
+    listed = spark.read.schema("published string").parquet(f"{root}/_manifest").select(F.col("published").alias("version"))
+    with_version = StructType([*schema.fields, StructField("version", StringType())])
+    rows = spark.read.schema(with_version).option("basePath", root).parquet(f"{root}/version=*/{name}")
+    return rows.join(listed, "version", "left_semi").select(*schema.names)
+
+
 def read_version(spark: SparkSession, root: str, version: str, schema: StructType) -> DataFrame:
     path = f"{root.rstrip('/')}/version={version}"
     return spark.read.schema(schema).option("basePath", path).parquet(path)
