@@ -331,7 +331,8 @@ def _matched(spark: SparkSession, base: str, queues=None):
 
 
 def match_responses(spark: SparkSession, base: str) -> DataFrame:
-    return rc.match_responses(_matched(spark, base)[2])
+    t = load(spark, base)
+    return rc.match_responses(rc.answered_vouchers(_scan(t.vouchers, t.issuers), t.responses))
 
 
 _CLASSIFY_COLUMNS = ["voucher_id", "issuer_id", "status_id", "status_message", "cdr_path"]
@@ -406,16 +407,7 @@ def outbound_requests(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _all_classified(spark: SparkSession, base: str) -> DataFrame:
-    _, _, matched = _matched(spark, base)
-    cols = ["cdr_path", "ack_content", "answered_at", "response_id"]
-    parts = [
-        rc.classify_direct_invoices(matched), rc.classify_ose_documents(matched), rc.classify_ose_void_polls(matched),
-        rc.classify_direct_void_polls(matched), rc.classify_summary_polls(matched),
-    ]
-    out = parts[0].select(*cols)
-    for p in parts[1:]:
-        out = out.unionByName(p.select(*cols))
-    return out
+    return rc.classify_all(_matched(spark, base)[2])
 
 
 def acknowledgement_artifacts(spark: SparkSession, base: str) -> DataFrame:
@@ -504,8 +496,9 @@ def nightly_cycle(spark: SparkSession, base: str) -> DataFrame:
 
 
 def unanswered_requests(spark: SparkSession, base: str) -> DataFrame:
-    _, ledger, matched = _matched(spark, base)
-    return rc.unanswered_requests(ledger, matched)
+    t = load(spark, base)
+    ledger = _scan(t.vouchers, t.issuers)
+    return rc.unanswered_requests(ledger, rc.answered_vouchers(ledger, t.responses))
 
 
 # Streams ----------------------------------------------------------------------------------

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -39,7 +40,11 @@ class Queue:
     operation: str = "sendBill"
 
     def predicate(self) -> Column:
-        p = (F.col("channel_id") == self.channel_id) & (F.col("status_id") == self.status_id)
+        return (F.col("channel_id") == self.channel_id) & self.stored_predicate()
+
+    def stored_predicate(self) -> Column:
+        """The part of the predicate on the voucher's own columns, which the scan of the ledger can apply."""
+        p = F.col("status_id") == self.status_id
         if self.doc_type is not None:
             p = p & (F.col("doc_type") == self.doc_type)
         if self.message is not None:
@@ -182,7 +187,8 @@ def queue_membership(
     others = [n for n in names if n != "ose_send"]
     parts = []
     if others:
-        parts.append(ledger.select(*cols, F.explode(_queue_names(others)).alias("queue")))
+        stored = reduce(Column.__or__, [QUEUES[n].stored_predicate() for n in others])
+        parts.append(ledger.filter(stored).select(*cols, F.explode(_queue_names(others)).alias("queue")))
     if "ose_send" in names:
         if cap is None:
             rows = queue_rows(ledger, "ose_send").filter(F.col("issued_at") >= F.lit(cutoff).cast("timestamp_ntz"))

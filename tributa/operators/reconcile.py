@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tributa.functions.text import base_name, digits_as_long, element_text, file_stem, strip_space
@@ -37,28 +37,6 @@ UPDATE_COLUMNS = ["voucher_id", "issuer_id", "status_id", "status_message", "tic
 MUTABLE = ["status_id", "status_message", "ticket", "cdr_path"]
 
 
-def _latest(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Per key: the number of answers and the latest one (received_at, then response_id)."""
-    order = F.struct("received_at", "response_id")
-    return df.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("answers"),
-        F.max_by(F.struct(*ANSWER_FIELDS), order).alias("answer"),
-    )
-
-
-def send_answers(responses: DataFrame) -> DataFrame:
-    return _latest(
-        responses.filter(F.col("voucher_id").isNotNull() & F.col("operation").isin("sendBill", "sendSummary")),
-        ["operation", "voucher_id"],
-    )
-
-
-def poll_answers(responses: DataFrame) -> DataFrame:
-    return _latest(
-        responses.filter((F.col("operation") == "getStatus") & F.col("ticket").isNotNull()), ["issuer_id", "ticket"]
-    )
-
-
 def _operation_of_queue() -> Column:
     out = None
     for name, q in QUEUES.items():
@@ -92,31 +70,52 @@ def _member_key() -> Column:
 
 
 def latest_answers(responses: DataFrame) -> DataFrame:
-    """One row per answer key: how many answers and the latest (received_at, then response_id)."""
-    return _latest(responses.withColumn("_key", _answer_key()).filter(F.col("_key").isNotNull()), ["_key"])
+    """One row per answer key: how many answers, and the latest one's id (by received_at, then response_id).
 
+    Archives and bodies aren't part of the aggregation; they are fetched for the latest answers only.
+    """
+    keyed = responses.select(_answer_key().alias("_key"), F.struct("received_at", "response_id").alias("_order"))
+    latest = keyed.filter(F.col("_key").isNotNull()).groupBy("_key").agg(
+        F.count(F.lit(1)).alias("answers"), F.max("_order").alias("_order")
+    )
+    return latest.select("_key", "answers", F.col("_order.response_id").alias("response_id"))
 
-def matched_answers(
+
+def answered_vouchers(
     ledger: DataFrame,
     responses: DataFrame,
     cutoff=DEFAULT_CUTOFF,
     cap: int | None = DEFAULT_CAP,
     queues: list[str] | None = None,
 ) -> DataFrame:
-    """Every queued voucher that has an answer, with the latest answer's fields.
+    """Every queued voucher that has an answer, with the number of answers and the latest one's response_id.
 
-    Columns: queue, voucher_id, issuer_id, ruc, channel_id, xml_path, ticket
-    (the voucher's), answers, answer (struct of the response's fields).  Sends
-    and polls are matched in one join on a combined key, so the queue rows
-    and the answers are each computed once.
+    Sends and polls are matched in one join on a combined key, so the queue
+    rows and the answers are each computed once.
     """
     wanted = [n for n in (queues or list(QUEUES)) if QUEUES[n].kind in ("send", "poll")]
     members = queue_membership(ledger, cutoff, cap, wanted).withColumn("_key", _member_key())
     return members.filter(F.col("_key").isNotNull()).join(latest_answers(responses), "_key").drop("_key")
 
 
-def match_responses(matched: DataFrame) -> DataFrame:
-    return matched.select("queue", "voucher_id", "issuer_id", F.col("answer.response_id").alias("response_id"), "answers")
+def matched_answers(
+    ledger: DataFrame,
+    responses: DataFrame,
+    cutoff=DEFAULT_CUTOFF,
+    cap: int | None = DEFAULT_CAP,
+    queues: list[str] | None = None,
+) -> DataFrame:
+    """The rows of :func:`answered_vouchers` with the latest answer's fields.
+
+    Columns: queue, voucher_id, issuer_id, ruc, channel_id, xml_path, ticket
+    (the voucher's), answers, response_id, answer (struct of the response's fields).
+    """
+    fields = responses.select("response_id", F.struct(*ANSWER_FIELDS).alias("answer"))
+    return answered_vouchers(ledger, responses, cutoff, cap, queues).join(fields, "response_id")
+
+
+def match_responses(answered: DataFrame) -> DataFrame:
+    return answered.select("queue", "voucher_id", "issuer_id", "response_id", "answers")
 
 
 def _null() -> Column:
@@ -321,55 +320,39 @@ def classify_summary_polls(matched: DataFrame) -> DataFrame:
     return classify(matched, "summary_poll")
 
 
-def _spread(ledger: DataFrame, classified: DataFrame, keep_id_rows: bool) -> DataFrame:
-    """Path-scoped failures moved onto every ledger row of their (issuer, path).
+def spread_failures(ledger: DataFrame, failures: DataFrame) -> DataFrame:
+    """Each failed void send moves every ledger row on the same (issuer, path) to state 4.
 
-    Per path only the latest failure counts (a window over the classified rows,
-    which are few per path); one join then fans each failure out to the rows
-    on its path.  A failure without a path applies to its own voucher only.
-    With ``keep_id_rows`` the id-scoped rows pass through the same plan, so the
-    classified rows are computed once.
+    Per path only the latest failure counts. A failure without a path applies to
+    its own voucher only.
     """
-    is_path = F.col("scope") == "path"
-    part = F.when(is_path & F.col("xml_path").isNotNull(), F.concat_ws("|", F.col("issuer_id").cast("string"), F.col("xml_path")))
-    part = part.otherwise(F.concat_ws("#", F.col("voucher_id").cast("string"), F.col("response_id").cast("string")))
-    order = F.struct("answered_at", "response_id")
-    rows = classified if keep_id_rows else classified.filter(is_path)
-    rows = rows.withColumn("_part", part).withColumn("_latest", F.max(order).over(Window.partitionBy("_part")))
-    rows = rows.filter(F.col("_latest") == order).drop("_latest")
-    # Ledger rows by the same "issuer|path" key; id-scoped rows carry a key that never
-    # matches (it has no '|'), so they pass through the join without being compared.
-    paths = ledger.filter(F.col("xml_path").isNotNull()).select(
-        F.col("voucher_id").alias("_target"),
-        F.concat_ws("|", F.col("issuer_id").cast("string"), F.col("xml_path")).alias("_part"),
+    path = ["issuer_id", "xml_path"]
+    cause = ["status_message", "answered_at", "response_id", "source_voucher_id"]
+    failed = failures.filter(F.col("scope") == "path").withColumn("source_voucher_id", F.col("voucher_id"))
+    latest = failed.filter(F.col("xml_path").isNotNull()).groupBy(*path).agg(
+        F.max_by(F.struct(*cause), F.struct("answered_at", "response_id")).alias("_cause")
     )
-    joined = rows.join(paths, "_part", "left")
-    spread = is_path
-    return joined.select(
-        F.coalesce(F.col("_target"), F.col("voucher_id")).alias("voucher_id"),
-        "issuer_id",
-        F.when(spread, F.lit(4)).otherwise(F.col("status_id")).alias("status_id"),
-        "status_message",
-        F.when(spread, F.lit(None)).otherwise(F.col("ticket")).cast("string").alias("ticket"),
-        F.when(spread, F.lit(None)).otherwise(F.col("cdr_path")).cast("string").alias("cdr_path"),
-        "answered_at",
-        "response_id",
-        F.col("voucher_id").alias("source_voucher_id"),
+    on_path = ledger.select("voucher_id", *path).join(latest, path).select("voucher_id", "issuer_id", "_cause.*")
+    alone = failed.filter(F.col("xml_path").isNull()).select("voucher_id", "issuer_id", *cause)
+    unchanged = F.lit(None).cast("string")
+    return on_path.unionByName(alone).select(
+        "voucher_id", "issuer_id", F.lit(4).alias("status_id"), "status_message", unchanged.alias("ticket"),
+        unchanged.alias("cdr_path"), "answered_at", "response_id", "source_voucher_id",
     )
 
 
-def spread_failures(ledger: DataFrame, failures: DataFrame) -> DataFrame:
-    """Each failed void send moves every ledger row on the same (issuer, path) to state 4."""
-    return _spread(ledger, failures, keep_id_rows=False)
-
-
 def id_scoped(updates: DataFrame) -> DataFrame:
     return updates.filter(F.col("scope") == "id")
 
 
+def updates_of(ledger: DataFrame, classified: DataFrame) -> DataFrame:
+    """The ledger updates of classified answers: id-scoped ones as they are, path-scoped void failures spread."""
+    return id_scoped(classified).select(*UPDATE_COLUMNS).unionByName(spread_failures(ledger, classified).select(*UPDATE_COLUMNS))
+
+
 def all_updates(ledger: DataFrame, matched: DataFrame) -> DataFrame:
-    """Updates of every queue: id-scoped rows as classified, path-scoped void failures spread."""
-    return _spread(ledger, classify_all(matched), keep_id_rows=True).select(*UPDATE_COLUMNS)
+    """Updates of every queue."""
+    return updates_of(ledger, classify_all(matched))
 
 
 def apply_updates(

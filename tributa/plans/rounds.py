@@ -58,6 +58,11 @@ def _acks(classified: DataFrame) -> DataFrame:
     return rq.acknowledgement_artifacts(classified)
 
 
+def _written(classified: DataFrame) -> DataFrame:
+    """A round's classified answers, written once for all tables that the round derives from them."""
+    return write_table(classified, f"{run_dir(classified.sparkSession, 'classified')}/answers")
+
+
 def _send_round(
     vouchers: DataFrame, issuers: DataFrame, artifacts: DataFrame, responses: DataFrame, root: str,
     queue: str, classify, cutoff=DEFAULT_CUTOFF, cap: int = DEFAULT_CAP,
@@ -66,7 +71,7 @@ def _send_round(
     queued = send_queue_rows(ledger, cutoff, cap).filter(F.col("queue") == queue)
     requests = rq.send_requests(queued, artifacts)
     missing = attach_documents(queued, artifacts).filter(F.col("file_state") != "ok").drop("content")
-    classified = classify(rc.matched_answers(ledger, responses, cutoff, cap, [queue]))
+    classified = _written(classify(rc.matched_answers(ledger, responses, cutoff, cap, [queue])))
     new_ledger = rc.apply_updates(vouchers, classified.select(*rc.UPDATE_COLUMNS))
     return _publish(root, new_ledger, issuers, {"requests": requests, "missing_files": missing, "acks": _acks(classified)})
 
@@ -85,11 +90,9 @@ def _void_send_round(vouchers, issuers, artifacts, responses, root, queue, class
     ledger = scan_ledger(vouchers, issuers)
     queued = send_queue_rows(ledger).filter(F.col("queue") == queue)
     requests = rq.send_requests(queued, artifacts)
-    classified = classify(rc.matched_answers(ledger, responses, queues=[queue]))
-    updates = rc.id_scoped(classified).select(*rc.UPDATE_COLUMNS).unionByName(
-        rc.spread_failures(ledger, classified).select(*rc.UPDATE_COLUMNS)
-    )
-    return _publish(root, rc.apply_updates(vouchers, updates), issuers, {"requests": requests})
+    classified = _written(classify(rc.matched_answers(ledger, responses, queues=[queue])))
+    new_ledger = rc.apply_updates(vouchers, rc.updates_of(ledger, classified))
+    return _publish(root, new_ledger, issuers, {"requests": requests})
 
 
 def ose_void_send_round(vouchers, issuers, artifacts, responses, root) -> RoundResult:
@@ -107,7 +110,7 @@ def direct_void_send_round(vouchers, issuers, artifacts, responses, root) -> Rou
 def _poll_round(vouchers, issuers, responses, root, queue, classify) -> RoundResult:
     ledger = scan_ledger(vouchers, issuers)
     requests = rq.poll_requests(ledger).filter(F.col("queue") == queue)
-    classified = classify(rc.matched_answers(ledger, responses, queues=[queue]))
+    classified = _written(classify(rc.matched_answers(ledger, responses, queues=[queue])))
     new_ledger = rc.apply_updates(vouchers, classified.select(*rc.UPDATE_COLUMNS))
     return _publish(root, new_ledger, issuers, {"requests": requests, "acks": _acks(classified)})
 

@@ -26,6 +26,11 @@ def new_version() -> str:
     return f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
 
 
+def _list_version(spark: SparkSession, root: str, version: str) -> None:
+    entry = spark.range(0, 1, 1, 1).select(F.lit(version).alias("published"))
+    entry.write.mode("errorifexists").parquet(f"{root}/_manifest/version={version}")
+
+
 def publish(df: DataFrame, root: str, version: str | None = None, partition_by: list[str] | None = None) -> str:
     """Write ``df`` as a new version under ``root`` and list it in the manifest; returns the version."""
     root = root.rstrip("/")
@@ -34,10 +39,7 @@ def publish(df: DataFrame, root: str, version: str | None = None, partition_by:
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(f"{root}/version={version}")
-    spark = df.sparkSession
-    spark.createDataFrame([(version,)], "published string").coalesce(1).write.mode("errorifexists").parquet(
-        f"{root}/_manifest/version={version}"
-    )
+    _list_version(df.sparkSession, root, version)
     return version
 
 
@@ -49,9 +51,7 @@ def publish_tables(tables: dict[str, DataFrame], root: str, version: str | None
     write = lambda name: tables[name].write.mode("errorifexists").parquet(f"{root}/version={version}/{name}")
     with ThreadPoolExecutor(4) as pool:  # small tables don't wait for the large one
         list(pool.map(write, tables))
-    spark.createDataFrame([(version,)], "published string").coalesce(1).write.mode("errorifexists").parquet(
-        f"{root}/_manifest/version={version}"
-    )
+    _list_version(spark, root, version)
     return version
 
 
