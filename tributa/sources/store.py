@@ -59,15 +59,21 @@ def read_version_table(spark: SparkSession, root: str, version: str, name: str,
     return spark.read.schema(schema).parquet(f"{root.rstrip('/')}/version={version}/{name}")
 
 
-def read_all_versions(spark: SparkSession, root: str, name: str, schema: StructType) -> DataFrame:
-    """One table's rows from every listed version under ``root``; no rows for an empty store."""
+def read_all_versions(spark: SparkSession, root: str, name: str, schema: StructType, label: str | None = None) -> DataFrame:
+    """One table's rows from every listed version under ``root``; no rows for an empty store.
+
+    The plan has one scan, however many versions there are. ``label`` names a
+    column for each row's version.
+    """
     root = root.rstrip("/")
     if latest_version(spark, root) is None:
-        return spark.createDataFrame([], schema)
+        none = spark.createDataFrame([], schema)
+        return none.withColumn(label, F.lit(None).cast("string")) if label else none
     listed = spark.read.schema("published string").parquet(f"{root}/_manifest").select(F.col("published").alias("version"))
     with_version = StructType([*schema.fields, StructField("version", StringType())])
     rows = spark.read.schema(with_version).option("basePath", root).parquet(f"{root}/version=*/{name}")
-    return rows.join(listed, "version", "left_semi").select(*schema.names)
+    kept = rows.join(listed, "version", "left_semi")
+    return kept.select(*schema.names, *([F.col("version").alias(label)] if label else []))
 
 
 def read_version(spark: SparkSession, root: str, version: str, schema: StructType) -> DataFrame:
@@ -117,12 +123,3 @@ def publish_batch(tables: dict[str, DataFrame], root: str, batch_id: int) -> str
     if label in published_batches(spark, root):
         return None
     return publish_tables(tables, root, f"{label}-{uuid.uuid4().hex[:8]}")
-
-
-def published_versions(spark: SparkSession, root: str) -> list[str]:
-    """All listed version labels under ``root`` (one small metadata read)."""
-    try:
-        manifest = spark.read.schema("published string").parquet(f"{root.rstrip('/')}/_manifest")
-        return [r["published"] for r in manifest.select("published").distinct().collect()]
-    except AnalysisException:
-        return []

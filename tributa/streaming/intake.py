@@ -23,15 +23,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tributa.functions.text import strip_space
 from tributa.operators import intake as it
-from tributa.sources.schemas import SUBMISSIONS
-from tributa.sources.store import publish_batch, published_versions
+from tributa.sources.schemas import ISSUERS, SUBMISSIONS
+from tributa.sources.store import latest_version, publish_batch, read_all_versions
 
 # Request columns the verdicts depend on; payloads are not kept in the accumulated table.
 REQUEST_COLUMNS = ["submission_id", "received_at", "channel_id", "entry", "ruc", "file_name"]
 VERDICT_COLUMNS = ["submission_id", "received_at", "entry", "ruc", "file_name", "issuer_id", "status", "reject_reason", "ack"]
+REQUESTS = StructType([SUBMISSIONS[c] for c in REQUEST_COLUMNS])
+VERDICTS = StructType(
+    [*(SUBMISSIONS[c] for c in VERDICT_COLUMNS[:5]), ISSUERS["issuer_id"], *(StructField(c, StringType()) for c in VERDICT_COLUMNS[6:])]
+)
 
 
 def _sales_keys(rows: DataFrame, issuers: DataFrame) -> DataFrame:
@@ -67,16 +72,10 @@ def judge_increment(
 
 def _accumulated(spark: SparkSession, root: str) -> tuple[DataFrame | None, DataFrame | None]:
     """(all requests, current verdicts) from the published versions, or (None, None)."""
-    labels = sorted(published_versions(spark, root))
-    if not labels:
+    if latest_version(spark, root) is None:
         return None, None
-    base = root.rstrip("/")
-    requests = verdicts = None
-    for label in labels:
-        req = spark.read.parquet(f"{base}/version={label}/requests")
-        ver = spark.read.parquet(f"{base}/version={label}/verdicts").withColumn("_version", F.lit(label))
-        requests = req if requests is None else requests.unionByName(req)
-        verdicts = ver if verdicts is None else verdicts.unionByName(ver)
+    requests = read_all_versions(spark, root, "requests", REQUESTS)
+    verdicts = read_all_versions(spark, root, "verdicts", VERDICTS, "_version")
     latest = verdicts.groupBy("submission_id").agg(F.max_by(F.struct(*VERDICT_COLUMNS), "_version").alias("_v"))
     latest = latest.select(*[F.col(f"_v.{c}").alias(c) for c in VERDICT_COLUMNS])
     return requests.dropDuplicates(["submission_id"]), latest

@@ -40,7 +40,7 @@ from tributa.plans.publish import write_table
 from tributa.session import run_dir
 from tributa.sources.ledger import scan_ledger
 from tributa.sources.schemas import RESPONSES, VOUCHER_COLUMNS, VOUCHERS
-from tributa.sources.store import batch_label, publish_batch, published_versions, read_version_table
+from tributa.sources.store import batch_label, publish_batch, read_all_versions
 
 SEND_OPERATION = {"ose_send": "sendBill", "direct_invoices": "sendBill", "ose_void_send": "sendSummary", "direct_void_send": "sendSummary"}
 POLL_QUEUES = ["summary_poll", "ose_void_poll", "direct_void_poll"]
@@ -205,13 +205,7 @@ def current_ledger(spark: SparkSession, vouchers: DataFrame, root: str) -> DataF
     Each micro-batch publishes only the rows it touched, so a batch writes in
     proportion to its answers, not to the ledger.
     """
-    labels = sorted(published_versions(spark, root))
-    if not labels:
-        return vouchers
-    changes = None
-    for label in labels:
-        part = read_version_table(spark, root, label, "changes", VOUCHERS).withColumn("_version", F.lit(label))
-        changes = part if changes is None else changes.unionByName(part)
+    changes = read_all_versions(spark, root, "changes", VOUCHERS, "_version")
     latest = changes.groupBy("voucher_id").agg(F.max_by(F.struct(*VOUCHER_COLUMNS), "_version").alias("_row"))
     latest = latest.select(*[F.col(f"_row.{c}").alias(c) for c in VOUCHER_COLUMNS])
     return vouchers.join(latest.select("voucher_id"), "voucher_id", "left_anti").unionByName(latest)
@@ -229,10 +223,9 @@ def run_stream_reconcile(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         batch = write_table(batch, f"{run_dir(spark, 'answers')}/batch")
-        answers = batch
-        for label in published_versions(spark, root):
-            if not label.startswith(batch_label(batch_id)):
-                answers = answers.unionByName(read_version_table(spark, root, label, "answers", RESPONSES))
+        earlier = read_all_versions(spark, root, "answers", RESPONSES, "_version")
+        earlier = earlier.filter(~F.col("_version").startswith(batch_label(batch_id))).drop("_version")
+        answers = batch.unionByName(earlier)
         publish_batch({"answers": batch, "changes": reconcile_changes(vouchers, issuers, answers, new=batch)}, root, batch_id)
 
     query = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process).trigger(availableNow=True).start()
