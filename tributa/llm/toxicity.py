@@ -22,6 +22,8 @@ from tributa.llm.words import LETTERS, slices, word_hashes
 
 LEAST_DIFFERENCE = 4.0
 """Standard errors between the shares of toxic and of unlabelled texts that have a word, for the model to know it."""
+ALIKE = 8
+"""Texts that agree in so many least hashes of their words are copies or nearly so, and count once in learning."""
 
 
 @dataclass
@@ -80,7 +82,8 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 10_000, wor
     About `sample` toxic and `sample` unlabelled texts are learned from, chosen by a hash of doc_id.
     The class prior is the toxic share of the labelled documents. The model knows the `words` words
     whose presence differs most between the two samples. A document with several labels is toxic if
-    one says so; null labels don't count.
+    one says so; null labels don't count. Near copies count once, as else the words of one text that
+    was often copied would seem to tell toxic texts apart.
     """
     judged = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     n_judged, n_toxic = judged.agg(F.count("*"), F.coalesce(F.sum(F.expr("cast(toxic = 1 as long)")), F.lit(0))).first()
@@ -104,7 +107,11 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 10_000, wor
                     [part.column("toxic"), part.column("unlabelled"), pa.array(own, pa.list_(pa.int64()))], ["toxic", "unlabelled", "words"]
                 )
 
-    texts = written(chosen.mapInArrow(distinct_words, "toxic boolean, unlabelled boolean, words array<long>"), "toxicity")
+    worded = chosen.mapInArrow(distinct_words, "toxic boolean, unlabelled boolean, words array<long>")
+    texts = worded.groupBy(F.slice("words", 1, ALIKE)).agg(
+        F.max("toxic").alias("toxic"), F.max("unlabelled").alias("unlabelled"), F.min("words").alias("words")
+    )
+    texts = written(texts.select("toxic", "unlabelled", "words"), "toxicity")
     count = lambda flag: F.sum(F.col(flag).cast("double"))
     sizes = texts.agg(count("toxic"), count("unlabelled")).first()
     t, u = (max(x or 0, 1) for x in sizes)
