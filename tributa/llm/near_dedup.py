@@ -5,8 +5,9 @@ agree in all hashes of a band are linked to the first of them, and the clusters
 form hold every pair worth a comparison. Within a cluster, signatures are compared batch by batch: a
 pair is dropped as soon as the posterior chance that it is similar enough falls below the chosen
 miss probability (BayesLSH; Satuluri and Parthasarathy, 2012). What survives is decided on the full
-sets. Large clusters are compared as pairs of blocks in many tasks, which return no more links than
-it takes to connect their texts.
+sets. Large clusters are dealt into blocks. Their texts are compared with a few hubs first, and those
+that this connects aren't compared with each other again; the others are compared with all texts, as
+pairs of blocks in many tasks, which return no more links than it takes to connect their texts.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from math import ceil, comb, log
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tributa.llm.components import connected_components
@@ -29,6 +30,8 @@ BATCH, BATCHES = 32, 4
 """Hashes that are compared at once, and how often before the full sets are."""
 BLOCK_TEXTS, BLOCK_SHINGLES = 128, 1 << 20
 """About how many texts, and shingles, of a large cluster make a block."""
+HUBS = 16
+"""Texts of a large cluster that all its texts are compared with first."""
 
 
 def shingle_sets(column: pa.Array, size: int) -> list[np.ndarray]:
@@ -165,16 +168,11 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, miss:
 
 
 def _verified_links(docs: DataFrame, firsts: DataFrame, clusters: DataFrame, kind: str, shingle: int, percent: int, miss: float) -> DataFrame:
-    """Links (a, b) that connect the similar texts of each cluster; firsts: first, n_shingles."""
-    sized = firsts.groupBy("first").agg(F.max("n_shingles").alias("n_shingles")).join(clusters, F.col("first") == F.col("node"))
-    blocks = F.ceil(F.greatest(F.count("*") / BLOCK_TEXTS, F.sum("n_shingles") / BLOCK_SHINGLES))
-    placed = sized.join(sized.groupBy("component").agg(blocks.alias("blocks")), "component").select(
-        "first", "component", "blocks", F.pmod(F.xxhash64("first"), "blocks").alias("block")
-    )
-    # every pair of blocks, and every block with itself
-    pairs = placed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).select(
-        "first", "component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block"
-    )
+    """Links (a, b) that connect the similar texts of each cluster; firsts: first, n_shingles.
+
+    In a cluster of several blocks, all texts are compared with a few hubs first. The largest group
+    that this connects, the core, needs no comparisons within itself any more.
+    """
 
     def verify(key: tuple, table: pa.Table) -> pa.Table:
         low, high = key[1].as_py(), key[2].as_py()
@@ -186,8 +184,52 @@ def _verified_links(docs: DataFrame, firsts: DataFrame, clusters: DataFrame, kin
         take = lambda n: ids.take(pa.array([x[n] for x in links], pa.int64()))
         return pa.table({"a": take(0), "b": take(1)})
 
-    texts = pairs.join(docs.select(F.col("doc_id").alias("first"), "text"), "first")
-    return texts.groupBy("component", "low", "high").applyInArrow(verify, f"a {kind}, b {kind}")
+    def compared(pairs: DataFrame) -> DataFrame:
+        """The links between blocks low and high; pairs has each text of both, with its own block."""
+        texts = pairs.join(docs.select(F.col("doc_id").alias("first"), "text"), "first")
+        return texts.groupBy("component", "low", "high").applyInArrow(verify, f"a {kind}, b {kind}")
+
+    sized = firsts.groupBy("first").agg(F.max("n_shingles").alias("n_shingles")).join(clusters, F.col("first") == F.col("node"))
+    sized = written(sized.select("first", "component", "n_shingles", F.lit(False).alias("core")), "clusters")
+    large = _placed(sized).where("rest_blocks > 1")
+    if large.isEmpty():
+        return compared(_block_pairs(_placed(sized)))
+
+    nth = F.row_number().over(Window.partitionBy("component").orderBy(F.xxhash64("first"), "first"))
+    hubs = large.withColumn("nth", nth).where(F.col("nth") <= HUBS)
+    hubs = hubs.select("first", "component", F.lit(-1).cast("long").alias("low"), F.explode(_numbers(F.col("rest_blocks"))).alias("high"), F.lit(-1).cast("long").alias("block"))
+    to_hubs = written(compared(large.select("first", "component", F.lit(-1).cast("long").alias("low"), F.col("block").alias("high"), "block").union(hubs)), "hub_links")
+    groups = connected_components(to_hubs).select(F.col("node").alias("first"), F.col("component").alias("group"))
+    grouped = sized.drop("core").join(groups, "first", "left")
+    largest = grouped.where("group is not null").groupBy("component", "group").count().groupBy("component").agg(F.max_by("group", F.struct("count", "group")).alias("largest"))
+    cored = grouped.join(largest, "component", "left").select("first", "component", "n_shingles", F.coalesce(F.col("group") == F.col("largest"), F.lit(False)).alias("core"))
+    return to_hubs.union(compared(_block_pairs(_placed(written(cored, "cores")))))
+
+
+def _numbers(n: Column) -> Column:
+    """0 to n - 1, for n above 0."""
+    return F.sequence(F.lit(0).cast("long"), n - 1)
+
+
+def _placed(sized: DataFrame) -> DataFrame:
+    """Deals each cluster's texts into blocks: those outside the core into the first rest_blocks, the core into the others.
+
+    sized: first, component, n_shingles, core.
+    """
+    blocks = lambda core: F.ceil(F.greatest(F.count_if(core) / BLOCK_TEXTS, F.sum(F.when(core, F.col("n_shingles")).otherwise(0)) / BLOCK_SHINGLES))
+    counts = sized.groupBy("component").agg(blocks(~F.col("core")).alias("rest_blocks"), blocks(F.col("core")).alias("core_blocks"))
+    dealt = lambda n: F.pmod(F.xxhash64("first"), F.greatest(F.col(n), F.lit(1)))
+    return sized.join(counts, "component").withColumn(
+        "block", F.when(F.col("core"), F.col("rest_blocks") + dealt("core_blocks")).otherwise(dealt("rest_blocks"))
+    )
+
+
+def _block_pairs(placed: DataFrame) -> DataFrame:
+    """Every pair of blocks, and every block with itself, but for pairs within the core."""
+    others = F.col("rest_blocks") + F.when(F.col("core"), 0).otherwise(F.col("core_blocks"))
+    return placed.where("rest_blocks > 0").withColumn("other", F.explode(_numbers(others))).select(
+        "first", "component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block"
+    )
 
 
 def without_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
