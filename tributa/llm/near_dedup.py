@@ -186,7 +186,7 @@ def _verified_links(docs: DataFrame, firsts: DataFrame, clusters: DataFrame, kin
 
     def compared(pairs: DataFrame) -> DataFrame:
         """The links between blocks low and high; pairs has each text of both, with its own block."""
-        texts = pairs.join(docs.select(F.col("doc_id").alias("first"), "text"), "first")
+        texts = docs.select(F.col("doc_id").alias("first"), "text").join(small_side(written(pairs, "pairs")), "first")
         return texts.groupBy("component", "low", "high").applyInArrow(verify, f"a {kind}, b {kind}")
 
     sized = firsts.groupBy("first").agg(F.max("n_shingles").alias("n_shingles")).join(clusters, F.col("first") == F.col("node"))
