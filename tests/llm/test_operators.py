@@ -225,6 +225,18 @@ def test_language_model_is_better_than_counts_on_held_out_texts(spark, base, doc
     assert score_texts(none, learn_language(none, nothing), nothing).count() == 0
 
 
+def test_language_model_learns_from_every_token_of_a_large_corpus(spark):
+    """Each rare pair of words occurs once among millions of tokens, and each must be learned."""
+    pairs = [(f"first{i} second{i}",) for i in range(40)]
+    filler = spark.range(0, 45, 1, 4).select(F.repeat(F.lit("a b "), 50_000).alias("text"))
+    corpus = filler.union(spark.createDataFrame(pairs, "text string").coalesce(1))
+    counts = count_words(corpus)
+    asked = [(i, f"first{i} second{i}") for i in range(40)] + [(i + 40, f"first{i} second{(i + 1) % 40}") for i in range(40)]
+    scored = score_texts(spark.createDataFrame(asked, "doc_id long, text string"), learn_language(corpus, counts), counts)
+    score = {r.doc_id: r.score for r in scored.collect()}
+    assert [i for i in range(40) if score[i] <= score[i + 40]] == []
+
+
 def test_language_model_chances_sum_to_one(spark):
     """Over all words of a small vocabulary and one unknown word, after the same context."""
     docs = spark.createDataFrame([(1, "a b c a b a"), (2, "b c d"), (3, None)], "doc_id long, text string")

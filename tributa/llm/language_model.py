@@ -162,16 +162,15 @@ def count_tokens(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
 
 
-def learn_language(docs: DataFrame, counts: DataFrame, rounds: int = 2, examples: int = 1 << 21, every: int = 16,
-                   known: int = 1 << 18, task_examples: int = 1 << 19) -> LanguageModel:
+def learn_language(docs: DataFrame, counts: DataFrame, rounds: int = 2, known: int = 1 << 18,
+                   task_examples: int = 1 << 19) -> LanguageModel:
     """A model of the texts of docs; counts: their tokens, from count_tokens.
 
-    Every text gives examples: about one in `every` of its tokens, so that they grow with the
-    corpus, and more of them where that makes fewer than `examples`. known: the most counts of frequent tokens that the model carries. task_examples: about how
-    many examples a training task has, up to 512 tasks.
+    Every token of every text is an example in each round. known: the most counts of frequent tokens
+    that the model carries. task_examples: about how many examples a training task has at least, up
+    to 512 tasks.
     """
     n_distinct, n_tokens = counts.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
-    every = int(min(every, max(1, n_tokens // examples)))
     # the least count with which at most `known` tokens are left; there are few distinct counts
     rarer = Window.orderBy(F.desc("n"))
     least = counts.groupBy("n").count().withColumn("upto", F.sum("count").over(rarer)).where(F.col("upto") <= known).agg(F.min("n")).first()[0]
@@ -188,36 +187,26 @@ def learn_language(docs: DataFrame, counts: DataFrame, rounds: int = 2, examples
     )
     model = LanguageModel(hashes[order], n[order], np.arange(len(n))[order], n_tokens, n_distinct, *others, weights)
 
-    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, "text"):
-                token, ends = tokens(part.column("text"))
-                context = contexts(token, ends)
-                chosen = np.flatnonzero(mixed(context[:, 2].astype(np.uint64) + np.arange(len(token), dtype=np.uint64)) % np.uint64(every) == 0)
-                rank = model.look_up(token[chosen])[1]
-                yield pa.RecordBatch.from_pydict({"context": [context[chosen].astype(np.uint32).tobytes()], "rank": [rank.astype(np.int32).tobytes()]})
-
-    picked = written(docs.select("text").mapInArrow(pick, "context binary, rank binary"), "examples")
-    tasks = int(min(512, max(1, n_tokens // every // task_examples)))
+    share = docs.select("text").coalesce(int(min(512, max(1, n_tokens // task_examples))))
     for _ in range(rounds):
-        _train_round(picked.repartition(tasks), model.weights)
+        _train_round(share, model)
     return model
 
 
-def _train_round(examples: DataFrame, weights: Weights) -> None:
+def _train_round(docs: DataFrame, model: LanguageModel) -> None:
     """Replaces the weights by the average of what each partition makes of them.
 
     Where a task has seen more of a row's features, its weights count for more.
     """
-    chunk = 1024
+    chunk, weights = 1024, model.weights
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = Weights(weights.classes.copy(), weights.members.copy(), weights.class_bias, weights.member_bias)
         seen = np.full(CLASS_ROWS, 1e-2, np.float32), np.full(MEMBER_ROWS, 1e-2, np.float32)
         for batch in batches:
-            for context, rank in zip(batch.column("context"), batch.column("rank"), strict=True):
-                features = np.frombuffer(context.as_buffer(), np.uint32).reshape(-1, FEATURES).astype(np.int64)
-                own.update(features, np.frombuffer(rank.as_buffer(), np.int32).astype(np.int64), seen)
+            for part in slices(batch, "text"):
+                token, ends = tokens(part.column("text"))
+                own.update(contexts(token, ends), model.look_up(token)[1], seen)
         for table, rows in enumerate((own.classes, own.members)):
             for at in range(0, len(rows), chunk):
                 part = slice(at, at + chunk)
@@ -231,7 +220,7 @@ def _train_round(examples: DataFrame, weights: Weights) -> None:
             weight = weight + own
         return pa.table({"part": table["part"][:1], "rows": pa.array([(total / weight).astype(np.float32).tobytes()], pa.binary())})
 
-    trained = examples.mapInArrow(train, "part long, rows binary, seen binary").groupBy("part").applyInArrow(average, "part long, rows binary")
+    trained = docs.mapInArrow(train, "part long, rows binary, seen binary").groupBy("part").applyInArrow(average, "part long, rows binary")
     for r in trained.collect():  # as many weights as the model has, for any corpus
         rows, at = (weights.classes, weights.members)[r.part >> 32], r.part & 0xFFFFFFFF
         rows[at : at + chunk] = np.frombuffer(r.rows, np.float32).reshape(-1, rows.shape[1])
