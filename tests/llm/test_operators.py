@@ -199,6 +199,16 @@ def test_languages_of_held_out_texts(spark, base, docs, none):
     assert identify_languages(none, learn_languages(none)).count() == 0 and identify_languages(docs, learn_languages(none)).count() == docs.count()
 
 
+def test_more_than_64_languages(spark):
+    """Each of 70 made-up languages has words of its own."""
+    r = random.Random(3)
+    words = {f"l{i}": ["".join(r.choices("abcdefghijklmnopqrstuvwxyz", k=7)) for _ in range(8)] for i in range(70)}
+    texts = [(i, " ".join(r.choices(words[lang], k=30)), lang) for i, lang in enumerate(sorted(words) * 4)]
+    corpus = spark.createDataFrame(texts, "doc_id long, text string, lang string")
+    found = identify_languages(corpus.where("doc_id < 70"), learn_languages(corpus.where("doc_id >= 70"))).collect()
+    assert {r.doc_id: r.lang_pred for r in found} == {i: lang for i, _, lang in texts[:70]}
+
+
 def test_toxicity_of_held_out_texts(spark, docs, none):
     corpus, labels = (spark.read.parquet(f"{data_dir('sf0.1')}/{name}.parquet") for name in ("documents", "labels"))
     model = learn_toxicity(corpus.where("doc_id % 3 != 0"), labels.where("doc_id % 3 != 0"))

@@ -62,20 +62,21 @@ def cells(code: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 class LanguageFilters:
     languages: list[str]
     masks: np.ndarray
-    """Bit i of a cell is that cell of the Bloom filter of language i."""
+    """A row of cells for each 64 languages; bit i of a cell in row w is that cell of the Bloom filter of language 64 w + i."""
 
     def false_positives(self) -> np.ndarray:
         """The chance that an unknown n-gram is found, for each language."""
-        return np.array([np.mean((self.masks >> np.uint64(i)) & np.uint64(1)) ** 2 for i in range(len(self.languages))])
+        return np.array([np.mean((self.masks[i // 64] >> np.uint64(i % 64)) & np.uint64(1)) ** 2 for i in range(len(self.languages))])
 
     def predict(self, column: pa.Array) -> tuple[list[str], np.ndarray]:
         """The language of each value, and its share of all languages' corrected counts."""
         code, ends = grams(column)
         one, two = cells(code)
-        found = self.masks[one] & self.masks[two]
         counts = np.zeros((len(column), len(self.languages)))
         for i in range(len(self.languages)):
-            total = np.concatenate([[0], np.cumsum((found >> np.uint64(i)) & np.uint64(1))])
+            if i % 64 == 0:
+                found = self.masks[i // 64][one] & self.masks[i // 64][two]
+            total = np.concatenate([[0], np.cumsum((found >> np.uint64(i % 64)) & np.uint64(1))])
             counts[:, i] = total[ends[1:]] - total[ends[:-1]]
         chance = self.false_positives()
         counts = np.maximum(0, (counts - chance * np.diff(ends)[:, None]) / (1 - chance))
@@ -92,14 +93,13 @@ class LanguageFilters:
 def learn_languages(docs: DataFrame, sample: int = 3000) -> LanguageFilters:
     """Filters for the languages of docs (doc_id, text, lang), from about `sample` texts of each.
 
-    The texts are chosen by a hash of doc_id. Rows without text or lang are ignored. At most 64
-    languages: those with the most texts.
+    The texts are chosen by a hash of doc_id. Rows without text or lang are ignored.
     """
     known = docs.where("lang is not null and text is not null")
-    sizes = {r.lang: r["count"] for r in known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(64).collect()}
+    sizes = {r.lang: r["count"] for r in known.groupBy("lang").count().collect()}
     languages = sorted(sizes)
     if not languages:
-        return LanguageFilters([UNDETERMINED], np.zeros(CELLS, np.uint64))
+        return LanguageFilters([UNDETERMINED], np.zeros((1, CELLS), np.uint64))
     share = F.create_map(*(F.lit(x) for lang in languages for x in (lang, min(1.0, sample / sizes[lang]))))
     draw = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1 << 30)) / float(1 << 30)
     chosen = known.where(draw < F.coalesce(F.try_element_at(share, F.col("lang")), F.lit(0.0))).select("lang", "text")
@@ -122,9 +122,9 @@ def learn_languages(docs: DataFrame, sample: int = 3000) -> LanguageFilters:
     most = np.zeros(len(distinct))
     np.maximum.at(most, at, rate)
     used = rate >= LEAST_RATIO * most[at]
-    masks = np.zeros(CELLS, np.uint64)
+    masks = np.zeros((-(-len(languages) // 64), CELLS), np.uint64)
     for cell in cells(code[used]):
-        np.bitwise_or.at(masks, cell, np.uint64(1) << which[used].astype(np.uint64))
+        np.bitwise_or.at(masks, (which[used] // 64, cell), np.uint64(1) << (which[used] % 64).astype(np.uint64))
     return LanguageFilters(languages, masks)
 
 
