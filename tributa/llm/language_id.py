@@ -1,8 +1,8 @@
 """Language identification with language-bitmask Bloom filters.
 
 One table of bitmasks holds a Bloom filter per language, sliced by bit: a lookup of an n-gram's
-cells, joined by AND, gives the set of all languages that use it. A text's n-grams are counted for
-each language in these sets, the counts are corrected for the filters' false positives, and the
+cells, joined by AND, gives the set of languages that it is typical of: those that use it at least
+half as often as the language where it is most frequent. A text's n-grams are counted for each language in these sets, the counts are corrected for the filters' false positives, and the
 language with the highest count wins. The cost doesn't grow with the number of languages' n-grams.
 """
 
