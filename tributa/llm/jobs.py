@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributa.llm.exact_dedup import exact_duplicates
+from tributa.llm.importance import resample
 from tributa.llm.language_id import fold, identify_languages, learn_languages
 from tributa.llm.language_model import count_tokens as count_words
 from tributa.llm.language_model import learn_language, score_texts
 from tributa.llm.mixing import mix_sources
 from tributa.llm.near_dedup import near_duplicates
 from tributa.llm.packing import pack
+from tributa.llm.set_join import similar_groups
 from tributa.llm.storage import written
 from tributa.llm.token_counts import count_tokens
 from tributa.llm.topk_search import nearest
@@ -89,6 +91,16 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicates(table(spark, folder, "documents"), shingle=3, percent=85)
 
 
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its group of texts that share 80 % of their runs of five words."""
+    return similar_groups(table(spark, folder, "documents"), shingle=5, percent=80)
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The tenth of the documents that resembles the benchmark's texts, drawn by importance."""
+    return resample(table(spark, folder, "documents"), table(spark, folder, "benchmark"), percent=10, least=20)
+
+
 def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     """The probability of every document by a language model; a fifth of the documents is held out from learning."""
     docs = table(spark, folder, "documents")

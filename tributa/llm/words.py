@@ -1,8 +1,9 @@
 """Hashes of the words in Arrow text columns, computed with numpy on the raw UTF-8 bytes.
 
-A hash is a polynomial in a word's bytes modulo 2**64 whose coefficients come from a table of
-random values, so no Python string is made, and case folding and separators cost one table
-lookup. Two different words share a hash with a probability of about 2**-64.
+A hash is the sum, modulo 2**64, of a random value for each byte times a random factor for its place
+in the word, so no Python string is made, and case folding and separators cost one table lookup.
+Both are drawn without regard to the text, so that two different words, however alike or regular,
+share a hash with a probability of about 2**-60.
 """
 
 from __future__ import annotations
@@ -17,15 +18,12 @@ import pyarrow as pa
 BLOCK = 1 << 18
 """Bytes that are hashed at once."""
 BLANK = b" \t\n\v\f\r"
-BASE = 0x9E3779B97F4A7C15
 
 
 @lru_cache(maxsize=4)
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    """BASE**i and BASE**-i modulo 2**64 for i below size."""
-    up, down = np.full(size, BASE, np.uint64), np.full(size, pow(BASE, -1, 1 << 64), np.uint64)
-    up[0] = down[0] = 1
-    return np.cumprod(up), np.cumprod(down)
+def _factors(size: int) -> np.ndarray:
+    """A random odd factor for each place in a word below size; longer tables begin with the shorter ones."""
+    return mixed(np.arange(1, size + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
 
 
 def _values() -> np.ndarray:
@@ -76,14 +74,16 @@ def word_spans(data: np.ndarray, ends: np.ndarray, table: np.ndarray = FOLDED) -
 
 
 def span_hashes(data: np.ndarray, first: np.ndarray, last: np.ndarray, table: np.ndarray = FOLDED) -> np.ndarray:
+    """The hashes of the spans from first to last, which are in order and don't overlap."""
     out, at = np.zeros(len(first), np.uint64), 0
     while at < len(first):
         to = max(at + 1, int(np.searchsorted(last, first[at] + BLOCK, "right")))
-        begin, part = first[at], table[data[first[at] : last[to - 1]]]
-        up, down = _powers(1 << max(18, len(part).bit_length()))
-        total = np.zeros(len(part) + 1, np.uint64)
-        np.cumsum(part * up[: len(part)], out=total[1:])
-        out[at:to] = (total[last[at:to] - begin] - total[first[at:to] - begin]) * down[first[at:to] - begin]
+        begin, end = first[at:to] - first[at], last[at:to] - first[at]
+        place = np.arange(end[-1]) - np.repeat(begin, np.diff(np.append(begin, end[-1])))
+        factors = _factors(1 << max(10, int(place.max(initial=0)).bit_length()))
+        total = np.zeros(len(place) + 1, np.uint64)
+        np.cumsum(table[data[first[at] : last[to - 1]]] * factors[place], out=total[1:])
+        out[at:to] = total[end] - total[begin]
         at = to
     return mixed(out)
 
