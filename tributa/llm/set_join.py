@@ -6,9 +6,10 @@ is dealt into groups of limited size. The token-group matrix tells which shingle
 group. Every text then is a query: it opens only groups outside its own component whose token union
 has enough of its shingles, as no member can share more with it than the union does.
 
-Of a set, only the first shingles in a common order enter the matrix, frequent ones last: of two
-similar sets with n and m shingles, those prefixes share SHARED shingles at least, so no link is lost.
-The frequent shingles are counted over all texts; which ones are found only changes the cost.
+Of a set, only the first shingles in a common order enter the matrix, frequent ones last. The sizes
+of two sets tell how many shingles those prefixes share at least if the sets are similar (see needed),
+so no link is lost. The frequent shingles are counted over all texts; which ones are found only
+changes the cost.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,7 +28,7 @@ from tributa.llm.storage import small_side, written
 from tributa.llm.words import mixed, slices
 
 SHARED = 3
-"""Shingles that the prefixes of two similar sets have in common, or all that a smaller set needs."""
+"""Shingles by which a prefix is longer than it must be for one shared shingle, and one more."""
 FREQUENT = 1 << 18
 """The most frequent shingles that are known to every task."""
 TEXTS, SHINGLES = 128, 1 << 20
@@ -66,6 +68,17 @@ def prefix(shingles: np.ndarray, percent: int, frequent: tuple[np.ndarray, np.nd
     return shingles[np.argsort(heat, kind="stable")[:size]]
 
 
+def needed(n: Column, m: Column, percent: int) -> Column:
+    """Shingles that the prefixes of similar sets with n and m shingles share at least.
+
+    Similar sets share percent * (n + m) / (100 + percent). Of the set whose prefix ends first in the
+    common order, every shared shingle in the prefix is in the other prefix too, so only the shingles
+    after it can be missing.
+    """
+    after = lambda size: F.greatest(F.lit(0), F.ceil(size * percent / 100) - SHARED)
+    return F.ceil((n + m) * percent / (100 + percent)) - F.greatest(after(n), after(m))
+
+
 def opened(members: list[np.ndarray], query: np.ndarray, percent: int) -> int | None:
     """A member that is similar to the query, if any. members: a group of sets; see Group for the bound."""
     tokens = np.concatenate(members)
@@ -125,32 +138,40 @@ def similar_groups(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Data
     kind, frequent = docs.schema["doc_id"].dataType.simpleString(), frequent_shingles(docs, shingle)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        row = TaskContext.get().partitionId() << 33
         for batch in batches:
             for part in slices(batch, "text"):
                 sets = shingle_sets(part.column("text"), shingle)
                 whole = [[int(mixed(s ^ np.uint64(salt)).sum(dtype=np.uint64).view(np.int64)) for s in sets] for salt in (1, 2)]
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), *(pa.array(w, pa.int64()) for w in whole),
-                     pa.array([prefix(s, percent, frequent).view(np.int64) for s in sets], pa.list_(pa.int64()))],
-                    ["doc_id", "n", "one", "two", "tokens"],
+                    [pa.array(np.arange(row, row + part.num_rows)), part.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
+                     *(pa.array(w, pa.int64()) for w in whole), pa.array([prefix(s, percent, frequent).view(np.int64) for s in sets], pa.list_(pa.int64()))],
+                    ["row", "doc_id", "n", "one", "two", "tokens"],
                 )
+                row += part.num_rows
 
-    signed = written(docs.select("doc_id", "text").mapInArrow(sign, f"doc_id {kind}, n long, one long, two long, tokens array<long>"), "sets")
+    signed = written(docs.select("doc_id", "text").mapInArrow(sign, f"row long, doc_id {kind}, n long, one long, two long, tokens array<long>"), "sets")
     worded = signed.where("n > 0 and doc_id is not null")
-    classes = written(worded.groupBy("one", "two").agg(F.min("doc_id").alias("first")), "classes")
-    members = worded.join(classes, ["one", "two"]).select("doc_id", "first", "n", "tokens")
-
-    tokens = members.where("doc_id = first").select("first", "n", F.explode("tokens").alias("token")).distinct()
-    hubs = tokens.groupBy("token").agg(F.min(F.struct("first", "n")).alias("hub"), F.max("first").alias("other")).where("hub.first != other")
-    posted = written(tokens.join(hubs.select("token", "hub"), "token"), "postings")
-
-    enough = F.count("*") >= F.least(F.lit(SHARED), F.ceil(F.col("n") * percent / 100))
-    alike = 100 * F.least("n", "hub.n") >= percent * F.greatest("n", "hub.n")
-    stars = posted.where("first != hub.first").where(alike).groupBy("first", "n", "hub").agg(enough.alias("enough")).where("enough")
-    stars = written(stars.select(F.col("hub.first").alias("group"), "first", "n", "hub"), "stars")
-    near = group_links(docs, stars.select("group", F.col("group").alias("first"), "hub.n").distinct(), stars.drop("hub"), kind, shingle, percent)
-
-    grouped = _groups(posted.select("first", "n").distinct(), connected_components(near))
+    classes = worded.groupBy("one", "two").agg(F.min(F.struct("doc_id", "row")).alias("first"))
+    members = written(
+        worded.drop("tokens").join(classes, ["one", "two"]).select("doc_id", "n", F.col("first.doc_id").alias("first"), (F.col("row") == F.col("first.row")).alias("stands"), "row"), "classes"
+    )
+    sizes = members.where("stands").select("row", "first", "n")
+
+    # one shuffle: a shingle that a single text has is dropped where it arrives
+    copies = small_side(members.where("not stands").select("row"))
+    tokens = signed.where("doc_id is not null").join(copies, "row", "left_anti").select("row", F.explode("tokens").alias("token"))
+    same = Window.partitionBy("token")
+    posted = tokens.withColumns({"hub": F.min("row").over(same), "last": F.max("row").over(same)}).where("hub != last")
+    posted = written(posted.select("token", "row", "hub"), "postings")
+
+    pairs = posted.where("row != hub").groupBy("row", "hub").agg(F.count("*").alias("shared"))
+    hubs = sizes.select(F.col("row").alias("hub"), F.col("first").alias("group"), F.col("n").alias("m"))
+    stars = pairs.join(sizes, "row").join(hubs, "hub").where(F.col("shared") >= needed(F.col("n"), F.col("m"), percent))
+    stars = written(stars.where(100 * F.least("n", "m") >= percent * F.greatest("n", "m")).select("group", "m", "first", "n"), "stars")
+    near = group_links(docs, stars.select("group", F.col("group").alias("first"), F.col("m").alias("n")).distinct(), stars.drop("m"), kind, shingle, percent)
+
+    grouped = _groups(posted.select("row").distinct().join(sizes, "row"), connected_components(near))
     far = group_links(docs, grouped.select("group", "first", "n"), _qualifying(posted.drop("hub"), grouped, percent), kind, shingle, percent)
 
     found = connected_components(near.union(far))
@@ -160,11 +181,10 @@ def similar_groups(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Data
 
 
 def _groups(firsts: DataFrame, found: DataFrame) -> DataFrame:
-    """Deals the texts of each component into groups: first, n, own (size and id of the component), group."""
-    placed = firsts.join(found, F.col("first") == F.col("node"), "left").select("first", "n", F.coalesce("component", "first").alias("component"))
+    """Deals the texts of each component into groups: row, first, n, size and component, group."""
+    placed = firsts.join(found, F.col("first") == F.col("node"), "left").select("row", "first", "n", F.coalesce("component", "first").alias("component"))
     sizes = placed.groupBy("component").agg(F.count("*").alias("size"), _blocks().alias("groups"))
-    own = F.struct("size", "component")
-    return written(placed.join(sizes, "component").select("first", "n", own.alias("own"), F.struct("component", _dealt("groups").alias("nth")).alias("group")), "groups")
+    return written(placed.join(sizes, "component").select("row", "first", "n", "size", "component", F.struct("component", _dealt("groups").alias("nth")).alias("group")), "groups")
 
 
 def _qualifying(posted: DataFrame, grouped: DataFrame, percent: int) -> DataFrame:
@@ -172,11 +192,17 @@ def _qualifying(posted: DataFrame, grouped: DataFrame, percent: int) -> DataFram
 
     A shingle's largest component asks nothing, so a large component costs no comparisons within itself.
     """
-    placed = written(posted.join(grouped.drop("n"), "first"), "placed")
-    ends = placed.groupBy("token").agg(F.min("own").alias("low"), F.max("own").alias("top")).where("low != top").select("token", "top")
-    mixed_tokens = placed.join(ends, "token")
-    matrix = mixed_tokens.select("token", F.col("own").alias("other"), F.col("group").alias("open")).distinct()
-    asking = mixed_tokens.where("own < top").select("token", "first", "n", "own")
-    enough = F.count("*") >= F.least(F.lit(SHARED), F.ceil(F.col("n") * percent / 100))
-    pairs = asking.join(matrix, "token").where("own < other").groupBy("first", "n", "open").agg(enough.alias("enough")).where("enough")
-    return written(pairs.select(F.col("open").alias("group"), "first", "n"), "queries")
+    same, own = Window.partitionBy("token"), F.struct("size", "component")
+    placed = posted.join(small_side(grouped.select("row", "size", "component", "group.nth")), "row")
+    placed = placed.withColumns({"low": F.min(own).over(same), "top": F.max(own).over(same)}).where("low != top")
+    placed = written(placed.select("token", "row", "size", "component", "nth", (own < F.col("top")).alias("asks")), "placed")
+
+    matrix = placed.select("token", F.struct("size", "component").alias("other"), "nth").distinct()
+    asking = placed.where("asks").select("token", "row", own.alias("own"))
+    pairs = asking.join(matrix, "token").where("own < other").groupBy("row", F.struct("other.component", "nth").alias("group")).agg(F.count("*").alias("shared"))
+    within = grouped.groupBy("group").agg(F.min("n").alias("least"), F.max("n").alias("most"))
+    pairs = pairs.join(grouped.select("row", "first", "n"), "row").join(within, "group")
+    # the sizes in the group that are similar enough; the fewest shared shingles are needed at either end
+    least, most = F.greatest("least", F.ceil(F.col("n") * percent / 100)), F.least("most", F.floor(F.col("n") * 100 / percent))
+    enough = F.least(needed(F.col("n"), least, percent), needed(F.col("n"), most, percent) - 1)
+    return written(pairs.where((least <= most) & (F.col("shared") >= enough)).select("group", "first", "n"), "queries")
