@@ -29,8 +29,12 @@ from tributa.llm.words import mixed, slices
 
 SHARED = 3
 """Shingles by which a prefix is longer than it must be for one shared shingle, and one more."""
-FREQUENT = 1 << 18
-"""The most frequent shingles that are known to every task."""
+FREQUENT = 1 << 19
+"""The most frequent shingles that are known to every task: 8 MB."""
+SLICE = 8 << 20
+"""Bytes of text in which repeated shingles are counted at once."""
+SHORT_ROWS = 1_000_000
+"""Rows of a few numbers each, 100 MB at most, that are broadcast rather than moving texts or postings to them."""
 TEXTS, SHINGLES = 128, 1 << 20
 """About how many texts, and shingles, a group has, and how many queries open it at once."""
 
@@ -38,13 +42,13 @@ TEXTS, SHINGLES = 128, 1 << 20
 def frequent_shingles(docs: DataFrame, shingle: int) -> tuple[np.ndarray, np.ndarray]:
     """The shingles that most texts have, in order, and how many.
 
-    Counted are those that several texts of the same megabyte have, so a shingle of a single text
-    costs nothing. At most FREQUENT reach Spark's driver.
+    Counted are those that several texts of the same SLICE have, so a shingle of a single text costs
+    nothing. At most FREQUENT reach Spark's driver.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", SLICE):
                 found, n = np.unique(np.concatenate(shingle_sets(part.column("text"), shingle)), return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(found[n > 1].view(np.int64)), pa.array(n[n > 1])], ["shingle", "n"])
 
@@ -114,7 +118,7 @@ def group_links(docs: DataFrame, members: DataFrame, queries: DataFrame, kind: s
     parts = queries.groupBy("group").agg(_blocks().alias("parts"))
     asked = queries.join(parts, "group").select("group", _dealt("parts").alias("part"), "first", F.lit(True).alias("asks"))
     asked = asked.union(members.join(parts, "group").select("group", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)), "first", F.lit(False)))
-    texts = docs.select(F.col("doc_id").alias("first"), "text").join(small_side(written(asked, "opened")), "first")
+    texts = docs.select(F.col("doc_id").alias("first"), "text").join(small_side(written(asked, "opened"), SHORT_ROWS), "first")
     return written(texts.groupBy("group", "part").applyInArrow(search, f"a {kind}, b {kind}"), "links")
 
 
@@ -159,7 +163,7 @@ def similar_groups(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Data
     sizes = members.where("stands").select("row", "first", "n")
 
     # one shuffle: a shingle that a single text has is dropped where it arrives
-    copies = small_side(members.where("not stands").select("row"))
+    copies = small_side(members.where("not stands").select("row"), SHORT_ROWS)
     tokens = signed.where("doc_id is not null").join(copies, "row", "left_anti").select("row", F.explode("tokens").alias("token"))
     same = Window.partitionBy("token")
     posted = tokens.withColumns({"hub": F.min("row").over(same), "last": F.max("row").over(same)}).where("hub != last")
@@ -193,7 +197,7 @@ def _qualifying(posted: DataFrame, grouped: DataFrame, percent: int) -> DataFram
     A shingle's largest component asks nothing, so a large component costs no comparisons within itself.
     """
     same, own = Window.partitionBy("token"), F.struct("size", "component")
-    placed = posted.join(small_side(grouped.select("row", "size", "component", "group.nth")), "row")
+    placed = posted.join(small_side(grouped.select("row", "size", "component", "group.nth"), SHORT_ROWS), "row")
     placed = placed.withColumns({"low": F.min(own).over(same), "top": F.max(own).over(same)}).where("low != top")
     placed = written(placed.select("token", "row", "size", "component", "nth", (own < F.col("top")).alias("asks")), "placed")
 
