@@ -366,18 +366,32 @@ def apply_updates(
     ``change_flag`` a boolean column of that name tells whether the row's
     status, message, ticket or acknowledgement path changed.
     """
+    joined, new = _updated(vouchers, updates, fields, "left")
+    out = [new[c].alias(c) for c in VOUCHER_COLUMNS]
+    if change_flag:
+        out.append(_differs(vouchers, new, MUTABLE).alias(change_flag))
+    return joined.select(*out)
+
+
+def changed_rows(vouchers: DataFrame, updates: DataFrame, fields: list[str] = MUTABLE) -> DataFrame:
+    """The rows of :func:`apply_updates` that differ from the stored ones, without the rest of the ledger."""
+    joined, new = _updated(vouchers, updates, fields, "inner")
+    return joined.filter(_differs(vouchers, new, fields)).select(*[new[c].alias(c) for c in VOUCHER_COLUMNS])
+
+
+def _updated(vouchers: DataFrame, updates: DataFrame, fields: list[str], how: str) -> tuple[DataFrame, dict[str, Column]]:
+    """Vouchers joined to their latest update, and the new value of each column."""
     order = F.struct(
         F.col("answered_at") if "answered_at" in updates.columns else F.lit(None).cast("timestamp"),
         F.col("response_id") if "response_id" in updates.columns else F.lit(None).cast("long"),
     )
     latest = updates.groupBy(F.col("voucher_id").alias("_vid")).agg(F.max_by(F.struct(*fields), order).alias("_u"))
-    joined = vouchers.join(latest, vouchers["voucher_id"] == latest["_vid"], "left")
-    new = {c: F.coalesce(F.col(f"_u.{c}"), vouchers[c]) if c in fields else vouchers[c] for c in VOUCHER_COLUMNS}
-    out = [new[c].alias(c) for c in VOUCHER_COLUMNS]
-    if change_flag:
-        changed = reduce(lambda x, y: x | y, [~new[c].eqNullSafe(vouchers[c]) for c in MUTABLE])
-        out.append(changed.alias(change_flag))
-    return joined.select(*out)
+    joined = vouchers.join(latest, vouchers["voucher_id"] == latest["_vid"], how)
+    return joined, {c: F.coalesce(F.col(f"_u.{c}"), vouchers[c]) if c in fields else vouchers[c] for c in VOUCHER_COLUMNS}
+
+
+def _differs(vouchers: DataFrame, new: dict[str, Column], fields: list[str]) -> Column:
+    return reduce(Column.__or__, [~new[c].eqNullSafe(vouchers[c]) for c in fields])
 
 
 def ledger_changes(before: DataFrame, after: DataFrame) -> DataFrame:

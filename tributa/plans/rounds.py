@@ -2,9 +2,11 @@
 
 A round reads a ledger snapshot, stages its remote calls as rows, applies the
 answers it has, and publishes everything it produces as one new version of
-its output store: the new ledger, the staged requests, stored archives and
-reports.  The returned ledger is read back from the published version, so a
-chain of rounds (:func:`nightly_cycle`) never grows one huge lineage.
+its output store: the ledger rows that it changed, the staged requests, stored
+archives and reports.  The returned ledger is the one before with the published
+changes in place, so a round writes in proportion to its answers.  A chain of
+rounds (:func:`nightly_cycle`) shares one store, whose changes are read in one
+scan however many rounds there were.
 """
 
 from __future__ import annotations
@@ -26,6 +28,7 @@ from tributa.plans.publish import write_table
 from tributa.session import run_dir
 from tributa.sources.artifacts import attach_documents, send_queue_rows
 from tributa.sources.ledger import scan_ledger
+from tributa.sources.ledger_log import latest_changes, overlaid
 from tributa.sources.schemas import ISSUERS, VOUCHER_COLUMNS, VOUCHERS
 from tributa.sources.store import publish_tables, read_version_table
 
@@ -39,14 +42,15 @@ class RoundResult:
 
 
 def _publish(
-    root: str, ledger: DataFrame, issuers: DataFrame, extra: dict[str, DataFrame], issuers_changed: bool = False
+    root: str, ledger: DataFrame, changes: DataFrame, issuers: DataFrame, extra: dict[str, DataFrame], issuers_changed: bool = False
 ) -> RoundResult:
-    tables = {"ledger": ledger.select(*VOUCHER_COLUMNS), **extra}
+    """Publish the rows that a round changed in ``ledger``, with its other tables."""
+    tables = {"changes": changes.select(*VOUCHER_COLUMNS), **extra}
     if issuers_changed:
         tables["issuers"] = issuers
     version = publish_tables(tables, root)
     spark = ledger.sparkSession
-    new_ledger = read_version_table(spark, root, version, "ledger", VOUCHERS)
+    new_ledger = overlaid(ledger, read_version_table(spark, root, version, "changes", VOUCHERS))
     new_issuers = read_version_table(spark, root, version, "issuers", ISSUERS) if issuers_changed else issuers
     outputs = {
         name: spark.read.parquet(f"{root.rstrip('/')}/version={version}/{name}") for name in extra
@@ -72,8 +76,8 @@ def _send_round(
     requests = rq.send_requests(queued, artifacts)
     missing = attach_documents(queued, artifacts).filter(F.col("file_state") != "ok").drop("content")
     classified = _written(classify(rc.matched_answers(ledger, responses, cutoff, cap, [queue])))
-    new_ledger = rc.apply_updates(vouchers, classified.select(*rc.UPDATE_COLUMNS))
-    return _publish(root, new_ledger, issuers, {"requests": requests, "missing_files": missing, "acks": _acks(classified)})
+    changes = rc.changed_rows(vouchers, classified.select(*rc.UPDATE_COLUMNS))
+    return _publish(root, vouchers, changes, issuers, {"requests": requests, "missing_files": missing, "acks": _acks(classified)})
 
 
 def ose_send_round(vouchers, issuers, artifacts, responses, root, cutoff=DEFAULT_CUTOFF, cap=DEFAULT_CAP) -> RoundResult:
@@ -91,8 +95,8 @@ def _void_send_round(vouchers, issuers, artifacts, responses, root, queue, class
     queued = send_queue_rows(ledger).filter(F.col("queue") == queue)
     requests = rq.send_requests(queued, artifacts)
     classified = _written(classify(rc.matched_answers(ledger, responses, queues=[queue])))
-    new_ledger = rc.apply_updates(vouchers, rc.updates_of(ledger, classified))
-    return _publish(root, new_ledger, issuers, {"requests": requests})
+    changes = rc.changed_rows(vouchers, rc.updates_of(ledger, classified))
+    return _publish(root, vouchers, changes, issuers, {"requests": requests})
 
 
 def ose_void_send_round(vouchers, issuers, artifacts, responses, root) -> RoundResult:
@@ -111,8 +115,8 @@ def _poll_round(vouchers, issuers, responses, root, queue, classify) -> RoundRes
     ledger = scan_ledger(vouchers, issuers)
     requests = rq.poll_requests(ledger).filter(F.col("queue") == queue)
     classified = _written(classify(rc.matched_answers(ledger, responses, queues=[queue])))
-    new_ledger = rc.apply_updates(vouchers, classified.select(*rc.UPDATE_COLUMNS))
-    return _publish(root, new_ledger, issuers, {"requests": requests, "acks": _acks(classified)})
+    changes = rc.changed_rows(vouchers, classified.select(*rc.UPDATE_COLUMNS))
+    return _publish(root, vouchers, changes, issuers, {"requests": requests, "acks": _acks(classified)})
 
 
 def summary_poll_round(vouchers, issuers, responses, root) -> RoundResult:
@@ -142,9 +146,9 @@ def receipt_summary_round(vouchers, issuers, voucher_totals, root, run_date=None
     headers = summ.daily_summaries(ledger, voucher_totals, run_date, first)
     documents = summ.render_summaries(ledger, voucher_totals, enrich_with_issuer(issuers), run_date, first)
     marks = write_table(summ.mark_summarised(ledger, voucher_totals, run_date, first), f"{work}/marks")
-    new_ledger = rc.apply_updates(vouchers, marks, fields=["status_id", "xml_path"])
+    changes = rc.changed_rows(vouchers, marks, fields=["status_id", "xml_path"])
     members = marks.groupBy("xml_path").agg(F.count(F.lit(1)).alias("members"))
-    return _publish(root, new_ledger, issuers, {"summaries": headers, "documents": documents, "members": members})
+    return _publish(root, vouchers, changes, issuers, {"summaries": headers, "documents": documents, "members": members})
 
 
 def repeat_summary_round(vouchers, issuers, voucher_totals, root, run_date) -> DataFrame:
@@ -172,9 +176,9 @@ def receipt_void_round(vouchers, issuers, root) -> RoundResult:
     pointers = documents.select(
         "voucher_id", F.col("path").alias("xml_path"), F.lit("").alias("status_message")
     )
-    new_ledger = rc.apply_updates(vouchers, pointers, fields=["xml_path", "status_message"])
+    changes = rc.changed_rows(vouchers, pointers, fields=["xml_path", "status_message"])
     return _publish(
-        root, new_ledger, new_issuers, {"notices": notices, "documents": documents.select("ruc", "kind", "path", "content")},
+        root, vouchers, changes, new_issuers, {"notices": notices, "documents": documents.select("ruc", "kind", "path", "content")},
         issuers_changed=True,
     )
 
@@ -195,32 +199,34 @@ SCHEDULE = [
 def nightly_cycle(
     vouchers, issuers, voucher_totals, artifacts, responses, root, run_date=None, schedule: Sequence[str] = SCHEDULE
 ) -> list[tuple[str, RoundResult]]:
-    """All rounds in schedule order, each on the ledger the previous round published.
+    """All rounds in schedule order, each on the ledger the previous round published, in one store.
 
     Answers are matched against whichever queue the ledger places a voucher in
     at that round; summaries are built last, as at the end of the day.
     """
-    results = []
+    results, start = [], vouchers
     for name in schedule:
-        sub = f"{root.rstrip('/')}/{name}"
         if name == "ose_send":
-            r = ose_send_round(vouchers, issuers, artifacts, responses, sub)
+            r = ose_send_round(vouchers, issuers, artifacts, responses, root)
         elif name == "direct_invoice_send":
-            r = direct_invoice_send_round(vouchers, issuers, artifacts, responses, sub)
+            r = direct_invoice_send_round(vouchers, issuers, artifacts, responses, root)
         elif name == "summary_poll":
-            r = summary_poll_round(vouchers, issuers, responses, sub)
+            r = summary_poll_round(vouchers, issuers, responses, root)
         elif name == "receipt_void":
-            r = receipt_void_round(vouchers, issuers, sub)
+            r = receipt_void_round(vouchers, issuers, root)
         elif name == "ose_void_send":
-            r = ose_void_send_round(vouchers, issuers, artifacts, responses, sub)
+            r = ose_void_send_round(vouchers, issuers, artifacts, responses, root)
         elif name == "direct_void_send":
-            r = direct_void_send_round(vouchers, issuers, artifacts, responses, sub)
+            r = direct_void_send_round(vouchers, issuers, artifacts, responses, root)
         elif name == "ose_void_poll":
-            r = ose_void_poll_round(vouchers, issuers, responses, sub)
+            r = ose_void_poll_round(vouchers, issuers, responses, root)
         elif name == "direct_void_poll":
-            r = direct_void_poll_round(vouchers, issuers, responses, sub)
+            r = direct_void_poll_round(vouchers, issuers, responses, root)
         else:
-            r = receipt_summary_round(vouchers, issuers, voucher_totals, sub, run_date)
+            r = receipt_summary_round(vouchers, issuers, voucher_totals, root, run_date)
+        # one row for each voucher that the night has changed so far, merged once for all reads of the next round
+        merged = write_table(latest_changes(start.sparkSession, root), f"{run_dir(start.sparkSession, 'night')}/changes")
+        r.ledger = overlaid(start, merged)
         results.append((name, r))
         vouchers, issuers = r.ledger, r.issuers
         if name == "receipt_void":

@@ -15,7 +15,6 @@ import time
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -81,14 +80,18 @@ def read_version(spark: SparkSession, root: str, version: str, schema: StructTyp
     return spark.read.schema(schema).option("basePath", path).parquet(path)
 
 
+def _manifest(spark: SparkSession, root: str) -> DataFrame | None:
+    """The labels of all listed versions, or None for an empty store."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/_manifest")
+    if not folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):
+        return None
+    return spark.read.schema("published string").parquet(folder.toString())
+
+
 def latest_version(spark: SparkSession, root: str) -> str | None:
     """The newest listed version under ``root``, or None for an empty store."""
-    try:
-        manifest = spark.read.schema("published string").parquet(f"{root.rstrip('/')}/_manifest")
-        row = manifest.agg(F.max("published").alias("v")).first()
-    except AnalysisException:
-        return None
-    return row["v"] if row else None
+    manifest = _manifest(spark, root)
+    return None if manifest is None else manifest.agg(F.max("published")).first()[0]
 
 
 def read_latest(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
@@ -104,12 +107,10 @@ def batch_label(batch_id: int) -> str:
 
 def published_batches(spark: SparkSession, root: str) -> set[str]:
     """Labels of micro-batches already published under ``root`` (one small metadata read)."""
-    try:
-        manifest = spark.read.schema("published string").parquet(f"{root.rstrip('/')}/_manifest")
-        rows = manifest.select(F.substring_index("published", "-", 1).alias("b")).distinct().collect()
-    except AnalysisException:
+    manifest = _manifest(spark, root)
+    if manifest is None:
         return set()
-    return {r["b"] for r in rows}
+    return {r["b"] for r in manifest.select(F.substring_index("published", "-", 1).alias("b")).distinct().collect()}
 
 
 def publish_batch(tables: dict[str, DataFrame], root: str, batch_id: int) -> str | None:

@@ -39,6 +39,7 @@ from tributa.operators.queues import DEFAULT_CUTOFF, QUEUES
 from tributa.plans.publish import write_table
 from tributa.session import run_dir
 from tributa.sources.ledger import scan_ledger
+from tributa.sources.ledger_log import current_ledger
 from tributa.sources.schemas import RESPONSES, VOUCHER_COLUMNS, VOUCHERS
 from tributa.sources.store import batch_label, publish_batch, read_all_versions
 
@@ -199,18 +200,6 @@ def reconcile_batch(vouchers: DataFrame, issuers: DataFrame, responses: DataFram
     return vouchers.join(changed.select("voucher_id"), "voucher_id", "left_anti").unionByName(changed)
 
 
-def current_ledger(spark: SparkSession, vouchers: DataFrame, root: str) -> DataFrame:
-    """The starting ledger with the latest published change of each voucher applied.
-
-    Each micro-batch publishes only the rows it touched, so a batch writes in
-    proportion to its answers, not to the ledger.
-    """
-    changes = read_all_versions(spark, root, "changes", VOUCHERS, "_version")
-    latest = changes.groupBy("voucher_id").agg(F.max_by(F.struct(*VOUCHER_COLUMNS), "_version").alias("_row"))
-    latest = latest.select(*[F.col(f"_row.{c}").alias(c) for c in VOUCHER_COLUMNS])
-    return vouchers.join(latest.select("voucher_id"), "voucher_id", "left_anti").unionByName(latest)
-
-
 def run_stream_reconcile(
     spark: SparkSession, source: str, vouchers: DataFrame, issuers: DataFrame, root: str, checkpoint: str,
     max_files: int | None = None,
