@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tributa.functions.keyset import only_asked_for
 from tributa.functions.sequence import number_rows
 from tributa.functions.text import digits_as_long, lima_time, split_extension, strip_space, token
 from tributa.sources.schemas import VOUCHERS
@@ -261,11 +262,18 @@ def validate_issuers(submissions: DataFrame, issuers: DataFrame) -> DataFrame:
     )
 
 
-def ledger_document_keys(vouchers: DataFrame) -> DataFrame:
-    """Distinct (issuer_id, doc_type, stripped series, number) of the ledger."""
-    return vouchers.select(
-        "issuer_id", "doc_type", strip_space(F.col("series")).alias("series"), "number"
-    ).distinct()
+DOCUMENT_KEY = ["issuer_id", "doc_type", "series", "number"]
+
+
+def named_documents(vouchers: DataFrame, requested: DataFrame, *values: str) -> DataFrame:
+    """The ledger rows whose document a request may name: document key, series stripped, and ``values``.
+
+    The scan drops all others by a coarse filter on the key, so what is aggregated and joined
+    afterwards follows the requests, not the ledger.
+    """
+    key = F.struct(*DOCUMENT_KEY).alias("_key")
+    rows = vouchers.select("issuer_id", "doc_type", strip_space(F.col("series")).alias("series"), "number", *values)
+    return only_asked_for(rows.select("*", key), "_key", requested.select(key)).drop("_key")
 
 
 def flag_duplicates(checked: DataFrame, vouchers: DataFrame) -> DataFrame:
@@ -285,7 +293,7 @@ def flag_duplicates(checked: DataFrame, vouchers: DataFrame) -> DataFrame:
     key = ["issuer_id", "doc_type", "series", "number"]
     first = F.min(F.struct("received_at", "submission_id")).over(Window.partitionBy(*key))
     rows = rows.withColumn("_first", first)
-    in_ledger = ledger_document_keys(vouchers).withColumn("_in_ledger", F.lit(True))
+    in_ledger = named_documents(vouchers, rows).distinct().withColumn("_in_ledger", F.lit(True))
     rows = rows.join(in_ledger, key, "left")
     duplicate_of = F.when(F.col("_in_ledger"), "ledger").when(
         F.col("_first") != F.struct("received_at", "submission_id"), "batch"
@@ -306,8 +314,8 @@ def resolve_void_targets(routed: DataFrame, vouchers: DataFrame) -> DataFrame:
         F.col("issuer_id").isNotNull() & F.col("reject_reason").isNull() & F.col("doc_kind").isNotNull()
     ).select("submission_id", "issuer_id", doc_type.alias("doc_type"), strip_space(F.col("series")).alias("series"), "number")
     targets = (
-        vouchers.select("issuer_id", "doc_type", strip_space(F.col("series")).alias("series"), "number", "voucher_id", "status_id")
-        .groupBy("issuer_id", "doc_type", "series", "number")
+        named_documents(vouchers, rows, "voucher_id", "status_id")
+        .groupBy(*DOCUMENT_KEY)
         .agg(F.min(F.struct("voucher_id", "status_id")).alias("_t"))
     )
     joined = rows.join(targets, ["issuer_id", "doc_type", "series", "number"], "left")

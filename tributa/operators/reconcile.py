@@ -19,6 +19,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tributa.functions.keyset import only_asked_for
 from tributa.functions.text import base_name, digits_as_long, element_text, file_stem, strip_space
 from tributa.operators.queues import DEFAULT_CAP, DEFAULT_CUTOFF, QUEUES, queue_membership
 from tributa.sources.schemas import VOUCHER_COLUMNS
@@ -110,8 +111,9 @@ def matched_answers(
     Columns: queue, voucher_id, issuer_id, ruc, channel_id, xml_path, ticket
     (the voucher's), answers, response_id, answer (struct of the response's fields).
     """
-    fields = responses.select("response_id", F.struct(*ANSWER_FIELDS).alias("answer"))
-    return answered_vouchers(ledger, responses, cutoff, cap, queues).join(fields, "response_id")
+    answered = answered_vouchers(ledger, responses, cutoff, cap, queues)
+    fields = only_asked_for(responses.select("response_id", F.struct(*ANSWER_FIELDS).alias("answer")), "response_id", answered)
+    return answered.join(fields, "response_id")
 
 
 def match_responses(answered: DataFrame) -> DataFrame:
