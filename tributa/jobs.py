@@ -15,6 +15,7 @@ from tributa.operators import reports as rep
 from tributa.operators import requests as rq
 from tributa.operators import summaries as summ
 from tributa.operators import voids as vd
+from tributa.operators.messages import hidden_by_spelling
 from tributa.plans import intake as intake_plan
 from tributa.plans import operate, rounds
 from tributa.plans.publish import write_table
@@ -392,6 +393,26 @@ def ledger_changes(spark: SparkSession, base: str) -> DataFrame:
     return rc.ledger_changes(t.vouchers, after)
 
 
+def conflicting_answers(spark: SparkSession, base: str) -> DataFrame:
+    """Documents whose answers contradict each other, since the ledger keeps only what the latest one says."""
+    t = load(spark, base)
+    return rc.conflicting_answers(_scan(t.vouchers, t.issuers), t.responses)
+
+
+def repair_status_messages(spark: SparkSession, base: str, store: str | None = None) -> DataFrame:
+    """Corrected spellings of status messages; the repaired ledger is the next version of ``store``, or of the run's own."""
+    from tributa.sources.ledger_log import current_ledger
+    from tributa.sources.store import publish_tables
+
+    t = load(spark, base)
+    store = store or run_dir(spark, "repaired_messages")
+    vouchers = current_ledger(spark, t.vouchers, store)
+    found = write_table(hidden_by_spelling(_scan(vouchers, t.issuers)), f"{run_dir(spark, 'spellings')}/found")
+    changes = rc.changed_rows(vouchers, found.select("voucher_id", F.col("new_message").alias("status_message")), ["status_message"])
+    publish_tables({"changes": changes}, store)
+    return found
+
+
 # Files and outgoing calls ---------------------------------------------------------------
 
 

@@ -405,6 +405,25 @@ def ledger_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     return joined.filter(changed).select(*cols)
 
 
+def conflicting_answers(ledger: DataFrame, responses: DataFrame, cutoff=DEFAULT_CUTOFF) -> DataFrame:
+    """Queued vouchers whose answers, each taken alone, would put them in different states.
+
+    Every matching answer counts, and the send queue has no cap. ``outcomes`` and ``response_ids`` hold one entry
+    per answer, in order of arrival. Only vouchers answered more than once are classified, without archives.
+    """
+    slim = responses.withColumn("cdr_zip", F.lit(None).cast("binary"))
+    keyed = slim.select(_answer_key().alias("_key"), F.struct(*ANSWER_FIELDS).alias("answer")).filter(F.col("_key").isNotNull())
+    repeated = latest_answers(responses).filter(F.col("answers") > 1).select("_key")
+    members = queue_membership(ledger, cutoff, None).withColumn("_key", _member_key()).join(repeated, "_key", "left_semi")
+    outcomes = classify_all(members.join(only_asked_for(keyed, "_key", members), "_key"))
+    each = F.sort_array(F.collect_list(F.struct("answered_at", "response_id", "status_id")))
+    found = outcomes.groupBy("voucher_id", "issuer_id").agg(each.alias("_each"), F.min("status_id").alias("_low"), F.max("status_id").alias("_high"))
+    return found.filter("_low != _high").join(members.select("voucher_id", "queue"), "voucher_id").select(
+        "queue", "voucher_id", "issuer_id", F.size("_each").cast("long").alias("answers"),
+        F.col("_each.status_id").alias("outcomes"), F.col("_each.response_id").alias("response_ids"),
+    )
+
+
 def unanswered_requests(ledger: DataFrame, matched: DataFrame, cutoff=DEFAULT_CUTOFF, cap: int | None = DEFAULT_CAP) -> DataFrame:
     """Per queue and issuer: queued vouchers without an answer and the oldest one's issue time.
 
