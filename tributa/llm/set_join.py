@@ -27,8 +27,10 @@ from tributa.llm.near_dedup import shingle_sets
 from tributa.llm.storage import small_side, written
 from tributa.llm.words import mixed, slices
 
-SHARED = 3
-"""Shingles by which a prefix is longer than it must be for one shared shingle, and one more."""
+SHARED = 12
+"""Shingles that the prefixes of two similar sets share at least, or all that a smaller set needs."""
+COMMON = 16
+"""Texts from which on a shingle is common: of those a query leaves out as many as it can spare."""
 FREQUENT = 1 << 19
 """The most frequent shingles that are known to every task: 8 MB."""
 SLICE = 8 << 20
@@ -195,15 +197,21 @@ def _qualifying(posted: DataFrame, grouped: DataFrame, percent: int) -> DataFram
     """The groups that share enough shingles with a text of a smaller component: group, first, n.
 
     A shingle's largest component asks nothing, so a large component costs no comparisons within itself.
+    A similar text shares SHARED shingles of the prefix, so a query still finds it without SHARED - 1 of
+    them. It leaves out the most common ones, those of passages that many texts have.
     """
     same, own = Window.partitionBy("token"), F.struct("size", "component")
-    placed = posted.join(small_side(grouped.select("row", "size", "component", "group.nth"), SHORT_ROWS), "row")
-    placed = placed.withColumns({"low": F.min(own).over(same), "top": F.max(own).over(same)}).where("low != top")
-    placed = written(placed.select("token", "row", "size", "component", "nth", (own < F.col("top")).alias("asks")), "placed")
+    placed = posted.join(small_side(grouped.select("row", "n", "size", "component", "group.nth"), SHORT_ROWS), "row")
+    placed = placed.withColumns({"low": F.min(own).over(same), "top": F.max(own).over(same), "texts": F.count("*").over(same)}).where("low != top")
+    placed = written(placed.select("token", "row", "n", "size", "component", "nth", "texts", (own < F.col("top")).alias("asks")), "placed")
 
     matrix = placed.select("token", F.struct("size", "component").alias("other"), "nth").distinct()
-    asking = placed.where("asks").select("token", "row", own.alias("own"))
-    pairs = asking.join(matrix, "token").where("own < other").groupBy("row", F.struct("other.component", "nth").alias("group")).agg(F.count("*").alias("shared"))
+    spare, each = F.least(F.lit(SHARED), F.ceil(F.col("n") * percent / 100)) - 1, Window.partitionBy("row")
+    asking = placed.where("asks").withColumns({
+        "place": F.row_number().over(each.orderBy(F.desc("texts"), "token")), "left_out": F.least(spare, F.count_if(F.col("texts") >= COMMON).over(each)),
+    }).where("place > left_out").select("token", "row", "left_out", own.alias("own"))
+    pairs = asking.join(matrix, "token").where("own < other").groupBy("row", "left_out", F.struct("other.component", "nth").alias("group"))
+    pairs = pairs.agg((F.count("*") + F.col("left_out")).alias("shared"))
     within = grouped.groupBy("group").agg(F.min("n").alias("least"), F.max("n").alias("most"))
     pairs = pairs.join(grouped.select("row", "first", "n"), "row").join(within, "group")
     # the sizes in the group that are similar enough; the fewest shared shingles are needed at either end
