@@ -258,11 +258,11 @@ def test_language_model_chances_sum_to_one(spark):
     assert one.count() == 5 and one.where("score >= 0").count() == 0
     import numpy as np
 
-    from tributa.llm.language_model import CLASSES, END, MEMBERS, contexts
+    from tributa.llm.language_model import END, contexts
 
     context = np.repeat(contexts(np.array([END]), np.array([0, 1])), len(model.known), axis=0)
     rank = model.look_up(model.known)[1]
-    assert rank.max() < CLASSES * MEMBERS
+    assert sorted(rank) == list(range(len(model.known)))
     frequent = 10 ** model.weights.log10(context, rank)
-    other = 10 ** model.weights.log10(context[:1], np.array([CLASSES * MEMBERS]))
+    other = 10 ** model.weights.log10(context[:1], np.array([len(model.known)]))
     assert frequent.sum() + other[0] == pytest.approx(1, abs=1e-3)

@@ -2,17 +2,19 @@
 
 A word is predicted from features of the words before it: the last word, the word before that (a
 skip), the last two as a pair, and the third last. Features are hashed to rows of weights. The
-softmax is factored: first the word's class, then the word within its class, so that a prediction
-costs two short rows of outputs, not one as long as the vocabulary. The most frequent words have
-classes of their own; all others share one class, in which their smoothed counts decide. Every word,
-also an unknown one, so has a probability, and they sum to one.
-
-Training is distributed: in each round tasks start from common weights, make gradient updates on
-their own share of the examples, and the average of their weights starts the next round.
+softmax is factored into classes within classes: a tree in which each node chooses among 16 branches
+and each known word is a leaf, frequent words near the root. A prediction so costs a few short rows
+of outputs, about as many as the word carries information. Words beyond the known ones share one leaf,
+in which their smoothed counts decide. Every word, also an unknown one, so has a probability, and they
+sum to one.
+
+Training is distributed: tasks start from common weights, make gradient updates on their own share of
+the examples, and their weights are averaged, each by how much its task has learnt about it.
 """
 
 from __future__ import annotations
 
+import heapq
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -27,14 +29,11 @@ from tributa.llm.words import mixed, slices, word_hashes
 
 END = np.uint64(0x5DEECE66D1CE5EED)
 """Stands for the end of a text, which is a token of its own."""
-MEMBERS = 64
-"""Words in a class."""
-CLASSES = 64
-"""Classes of frequent words; one more holds all other words."""
-CLASS_ROWS, MEMBER_ROWS = 1 << 13, 1 << 15
-"""Rows of weights that features are hashed to, for classes and for words within classes."""
+BRANCHES = 16
 FEATURES = 4
 BATCH = 4096
+UNSEEN = 1e-2
+"""The squared gradients that each row of weights starts with."""
 
 
 def tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -51,72 +50,89 @@ def contexts(token: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return np.column_stack([(f >> np.uint64(33)).astype(np.int64) for f in features])
 
 
-@dataclass
-class Weights:
-    """classes: (CLASS_ROWS, CLASSES + 1), members: (MEMBER_ROWS, MEMBERS); the biases are log frequencies."""
+def choice_tree(mass: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A tree with the least expected number of choices for leaves of these frequencies (Huffman's code).
 
-    classes: np.ndarray
-    members: np.ndarray
-    class_bias: np.ndarray
-    member_bias: np.ndarray
+    Returns each leaf's path, its choices as node * BRANCHES + branch, filled up with -1, and the log
+    shares of each node's branches.
+    """
+    spare = max(BRANCHES - len(mass), -(len(mass) - 1) % (BRANCHES - 1))
+    heap = [(m, i) for i, m in enumerate([*mass.tolist(), *[0.0] * spare])]
+    leaves, nodes = len(heap), []
+    heapq.heapify(heap)
+    above = np.zeros(leaves + leaves // (BRANCHES - 1) + 1, np.int64)
+    while len(heap) > 1:
+        lightest = [heapq.heappop(heap) for _ in range(BRANCHES)]
+        above[[i for _, i in lightest]] = len(nodes) * BRANCHES + np.arange(BRANCHES)
+        heapq.heappush(heap, (sum(m for m, _ in lightest), leaves + len(nodes)))
+        nodes.append([m for m, _ in lightest])
+    root, at, paths = leaves + len(nodes) - 1, np.arange(len(mass)), []
+    while (at != root).any():
+        paths.append(np.where(at != root, above[at], -1))
+        at = np.where(at != root, leaves + above[at] // BRANCHES, root)
+    share = np.array(nodes) / np.sum(nodes, axis=1, keepdims=True)
+    return np.column_stack(paths).astype(np.int32), np.log(share + 1e-12).astype(np.float32)
 
-    def rows(self, context: np.ndarray, group: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The rows of class weights of each token's features, and those of its weights within the class."""
-        return context % CLASS_ROWS, (context * 31 + group[:, None] * 0x9E3779B1) % MEMBER_ROWS
 
-    def predict(self, context: np.ndarray, group: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """The chances of all classes and of all words within the class, and the rows that they come from."""
-        class_rows, member_rows = self.rows(context, group)
-        by_class = self.class_bias + sum(self.classes[class_rows[:, i]] for i in range(FEATURES))
-        by_member = self.member_bias[group] + sum(self.members[member_rows[:, i]] for i in range(FEATURES))
-        return _softmax(by_class), _softmax(by_member), class_rows, member_rows
+@dataclass
+class Weights:
+    """rows: one row of BRANCHES weights for each hashed pair of a feature and a node; their number is a power of two."""
+
+    rows: np.ndarray
+    paths: np.ndarray
+    bias: np.ndarray
+
+    def predict(self, context: np.ndarray, rank: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """All choices on the way to each token: the token's place, the branch taken, the rows used, and all branches' chances."""
+        path = self.paths[rank]
+        there = path >= 0
+        token, choice = np.nonzero(there)[0], path[there].astype(np.int64)
+        node = choice // BRANCHES
+        used = (context[token] + (node * 0x9E3779B1)[:, None]) & (len(self.rows) - 1)
+        chance = self.bias.take(node, 0)
+        for i in range(FEATURES):
+            chance += self.rows.take(used[:, i], 0)
+        np.exp(np.clip(chance, -60, 60, out=chance), out=chance)
+        chance /= (chance @ np.ones(BRANCHES, np.float32))[:, None]
+        return token, choice % BRANCHES, used, chance
 
     def log10(self, context: np.ndarray, rank: np.ndarray) -> np.ndarray:
-        """log10 of the chance of each token's class and, for frequent words, of the word in it."""
+        """log10 of the chance of each token's leaf."""
         out = np.zeros(len(rank))
         for at in range(0, len(rank), BATCH):
-            r, c = rank[at : at + BATCH], context[at : at + BATCH]
-            group, member, every = r // MEMBERS, r % MEMBERS, np.arange(len(r))
-            frequent = np.flatnonzero(group < CLASSES)
-            class_rows = c % CLASS_ROWS
-            by_class = _softmax(self.class_bias + sum(self.classes[class_rows[:, i]] for i in range(FEATURES)))
-            chance = by_class[every, group].astype(float)
-            if len(frequent):
-                _, rows = self.rows(c[frequent], group[frequent])
-                within = _softmax(self.member_bias[group[frequent]] + sum(self.members[rows[:, i]] for i in range(FEATURES)))
-                chance[frequent] *= within[np.arange(len(frequent)), member[frequent]]
-            out[at : at + BATCH] = np.log10(np.maximum(chance, 1e-30))
+            r = rank[at : at + BATCH]
+            token, branch, _, chance = self.predict(context[at : at + BATCH], r)
+            taken = np.log10(np.maximum(chance[np.arange(len(branch)), branch], 1e-30))
+            out[at : at + BATCH] = np.bincount(token, taken, len(r))
         return out
 
-    def update(self, context: np.ndarray, rank: np.ndarray, seen: tuple[np.ndarray, np.ndarray], rate: float = 0.5) -> None:
+    def update(self, context: np.ndarray, rank: np.ndarray, seen: np.ndarray, rate: float = 0.5) -> None:
         """One pass of gradient updates over the examples, in batches.
 
         seen: the squared gradients of each row of weights so far, which set its step size (AdaGrad).
         """
         for at in range(0, len(rank), BATCH):
-            r, c = rank[at : at + BATCH], context[at : at + BATCH]
-            group, member, every = r // MEMBERS, r % MEMBERS, np.arange(len(r))
-            by_class, by_member, class_rows, member_rows = self.predict(c, np.minimum(group, CLASSES - 1))
-            by_class[every, group] -= 1
-            by_member[every, member] -= 1
-            by_member[group == CLASSES] = 0
-            _descend(self.classes, seen[0], class_rows, by_class, rate)
-            _descend(self.members, seen[1], member_rows, by_member, rate)
-
-
-def _softmax(x: np.ndarray) -> np.ndarray:
-    x = np.exp(x - x.max(1, keepdims=True))
-    return x / x.sum(1, keepdims=True)
-
-
-def _descend(weights: np.ndarray, seen: np.ndarray, rows: np.ndarray, slope: np.ndarray, rate: float) -> None:
-    """Subtracts each token's slope from the rows of its features."""
-    flat = rows.ravel()
-    order = np.argsort(flat, kind="stable")
-    distinct, starts = np.unique(flat[order], return_index=True)
-    total = np.add.reduceat(slope[order // FEATURES], starts, axis=0)
-    seen[distinct] += (total**2).sum(1)
-    weights[distinct] -= rate * total / np.sqrt(seen[distinct])[:, None]
+            _, branch, used, slope = self.predict(context[at : at + BATCH], rank[at : at + BATCH])
+            slope[np.arange(len(branch)), branch] -= 1
+            row, total = _sums(used, slope)
+            seen[row] += np.einsum("ij,ij->i", total, total)
+            total *= (rate / np.sqrt(seen[row]))[:, None]
+            whole = f"V{self.rows.itemsize * BRANCHES}"  # rows as single values are written twice as fast
+            np.put(self.rows.view(whole), row, (self.rows.take(row, 0) - total).view(whole))
+
+
+def _sums(used: np.ndarray, slope: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct rows in use, and for each the sum of the slopes of the choices that use it."""
+    flat = used.ravel()
+    order = np.sort(flat << 32 | np.arange(len(flat)))  # faster than an argsort
+    row, choice = order >> 32, (order & 0xFFFFFFFF) // FEATURES
+    start = np.flatnonzero(np.diff(row, prepend=-1))
+    size = np.diff(start, append=len(row))
+    total, often = slope.take(choice[start], 0), size > 1
+    if often.any():  # most rows are used once, and need no sum
+        n = size[often]
+        total[often] = np.add.reduceat(slope.take(choice[np.repeat(often, size)], 0), np.cumsum(n) - n, axis=0)
+    return row[start], total
 
 
 @dataclass
@@ -127,18 +143,15 @@ class LanguageModel:
     ranks: np.ndarray
     n_tokens: int
     n_distinct: int
-    n_others: int
-    """How often the tokens that have no class of their own occur, and how many they are."""
-    n_other_words: int
     weights: Weights
 
     def look_up(self, token: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The count and the rank of each token; 0 and the rank after all classes if it isn't known here."""
+        """The count and the rank of each token; 0 and the rank after all others if it isn't known here."""
         if not len(self.known):
-            return np.zeros(len(token), np.int64), np.full(len(token), CLASSES * MEMBERS)
+            return np.zeros(len(token), np.int64), np.zeros(len(token), np.int64)
         at = np.minimum(np.searchsorted(self.known, token), len(self.known) - 1)
         found = self.known[at] == token
-        return np.where(found, self.counts[at], 0), np.minimum(np.where(found, self.ranks[at], CLASSES * MEMBERS), CLASSES * MEMBERS)
+        return np.where(found, self.counts[at], 0), np.where(found, self.ranks[at], len(self.known))
 
     @property
     def base_mass(self) -> float:
@@ -147,7 +160,8 @@ class LanguageModel:
 
     @property
     def other_mass(self) -> float:
-        return self.n_others + 0.5 * (self.n_other_words + 1)
+        """The same for the tokens that aren't known here."""
+        return self.n_tokens - int(self.counts.sum()) + 0.5 * (self.n_distinct - len(self.known) + 1)
 
 
 def count_tokens(docs: DataFrame) -> DataFrame:
@@ -162,13 +176,13 @@ def count_tokens(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
 
 
-def learn_language(docs: DataFrame, counts: DataFrame, rounds: int = 2, known: int = 1 << 18,
-                   task_examples: int = 1 << 19) -> LanguageModel:
+def learn_language(docs: DataFrame, counts: DataFrame, rounds: int = 1, known: int = 1 << 18, rows: int = 1 << 19,
+                   task_examples: int = 1 << 21) -> LanguageModel:
     """A model of the texts of docs; counts: their tokens, from count_tokens.
 
-    Every token of every text is an example in each round. known: the most counts of frequent tokens
-    that the model carries. task_examples: about how many examples a training task has at least, up
-    to 512 tasks.
+    Every token of every text is an example in each round. known: the most tokens that are predicted
+    from their context, the most frequent ones. rows: the most rows of weights; smaller corpora have one
+    for every 8 tokens. task_examples: about how many examples a training task has at least.
     """
     n_distinct, n_tokens = counts.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
     # the least count with which at most `known` tokens are left; there are few distinct counts
@@ -176,18 +190,12 @@ def learn_language(docs: DataFrame, counts: DataFrame, rounds: int = 2, known: i
     least = counts.groupBy("n").count().withColumn("upto", F.sum("count").over(rarer)).where(F.col("upto") <= known).agg(F.min("n")).first()[0]
     top = counts.where(F.col("n") >= F.lit(least)).toPandas().sort_values(["n", "token"], ascending=[False, True])
     hashes, n = top["token"].to_numpy(np.int64).view(np.uint64), top["n"].to_numpy(np.int64)
-    order, frequent = np.argsort(hashes), np.zeros(CLASSES * MEMBERS)
-    frequent[: len(n)] = n[: CLASSES * MEMBERS]
-    others = int(n_tokens - frequent.sum()), int(n_distinct - np.count_nonzero(frequent))
-    in_class = frequent.reshape(CLASSES, MEMBERS)
-    bias = lambda x: np.log(x + 1e-9).astype(np.float32)
-    weights = Weights(
-        np.zeros((CLASS_ROWS, CLASSES + 1), np.float32), np.zeros((MEMBER_ROWS, MEMBERS), np.float32),
-        bias(np.append(in_class.sum(1), others[0] + 0.5 * (others[1] + 1))), bias(in_class),
-    )
-    model = LanguageModel(hashes[order], n[order], np.arange(len(n))[order], n_tokens, n_distinct, *others, weights)
+    order = np.argsort(hashes)
+    model = LanguageModel(hashes[order], n[order], np.arange(len(n))[order], n_tokens, n_distinct, None)
+    size = min(rows, max(1 << 12, 1 << (n_tokens // 8).bit_length()))
+    model.weights = Weights(np.zeros((size, BRANCHES), np.float32), *choice_tree(np.append(n, model.other_mass)))
 
-    share = docs.select("text").coalesce(int(min(512, max(1, n_tokens // task_examples))))
+    share = docs.select("text").coalesce(max(1, n_tokens // task_examples))
     for _ in range(rounds):
         _train_round(share, model)
     return model
@@ -198,32 +206,32 @@ def _train_round(docs: DataFrame, model: LanguageModel) -> None:
 
     Where a task has seen more of a row's features, its weights count for more.
     """
-    chunk, weights = 1024, model.weights
+    chunk, start = 4096, model.weights
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = Weights(weights.classes.copy(), weights.members.copy(), weights.class_bias, weights.member_bias)
-        seen = np.full(CLASS_ROWS, 1e-2, np.float32), np.full(MEMBER_ROWS, 1e-2, np.float32)
+        own = Weights(start.rows.copy(), start.paths, start.bias)
+        seen = np.full(len(own.rows), UNSEEN, np.float32)
         for batch in batches:
             for part in slices(batch, "text"):
                 token, ends = tokens(part.column("text"))
                 own.update(contexts(token, ends), model.look_up(token)[1], seen)
-        for table, rows in enumerate((own.classes, own.members)):
-            for at in range(0, len(rows), chunk):
-                part = slice(at, at + chunk)
-                yield pa.RecordBatch.from_pydict({"part": [table << 32 | at], "rows": [rows[part].tobytes()], "seen": [seen[table][part].tobytes()]})
-
-    def average(table: pa.Table) -> pa.Table:
-        total, weight = 0.0, 0.0
-        for rows, seen in zip(table["rows"], table["seen"], strict=True):
-            own = np.frombuffer(seen.as_buffer(), np.float32)[:, None]
-            total = total + np.frombuffer(rows.as_buffer(), np.float32).reshape(len(own), -1) * own
-            weight = weight + own
-        return pa.table({"part": table["part"][:1], "rows": pa.array([(total / weight).astype(np.float32).tobytes()], pa.binary())})
-
-    trained = docs.mapInArrow(train, "part long, rows binary, seen binary").groupBy("part").applyInArrow(average, "part long, rows binary")
+        for at in range(0, len(seen), chunk):
+            rows, learnt = own.rows[at : at + chunk].astype(np.float16), seen[at : at + chunk] - np.float32(UNSEEN)
+            if learnt.any():
+                yield pa.RecordBatch.from_pydict({"part": [at], "rows": [rows.tobytes()], "learnt": [learnt.tobytes()]})
+
+    def average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, weight = 0.0, 1e-9
+        for batch in batches:
+            for at, rows, learnt in zip(*batch.to_pydict().values(), strict=True):
+                own = np.frombuffer(learnt, np.float32)[:, None]
+                total = total + np.frombuffer(rows, np.float16).reshape(len(own), -1) * own
+                weight = weight + own
+        yield pa.RecordBatch.from_pydict({"part": [at], "rows": [(total / weight).astype(np.float32).tobytes()]})
+
+    trained = docs.mapInArrow(train, "part long, rows binary, learnt binary").groupBy("part").applyInArrow(average, "part long, rows binary")
     for r in trained.collect():  # as many weights as the model has, for any corpus
-        rows, at = (weights.classes, weights.members)[r.part >> 32], r.part & 0xFFFFFFFF
-        rows[at : at + chunk] = np.frombuffer(r.rows, np.float32).reshape(-1, rows.shape[1])
+        start.rows[r.part : r.part + chunk] = np.frombuffer(r.rows, np.float32).reshape(-1, BRANCHES)
 
 
 def score_texts(docs: DataFrame, model: LanguageModel, counts: DataFrame) -> DataFrame:
@@ -246,7 +254,6 @@ def score_texts(docs: DataFrame, model: LanguageModel, counts: DataFrame) -> Dat
                 there = n > 0
                 base = np.where(there, np.log10((n + 0.5) / model.base_mass), 0.0)
                 own = model.weights.log10(contexts(token, ends), rank)
-                own += np.where(there & (rank == CLASSES * MEMBERS), np.log10((n + 0.5) / model.other_mass), 0.0)
                 rest = np.flatnonzero(~there)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.arange(row, row + part.num_rows)), part.column("doc_id"), pa.array(np.diff(ends)), pa.array(sums(there)),
