@@ -1,7 +1,7 @@
 """A hashed maximum-entropy language model.
 
 A word is predicted from features of the words before it: the last word, the word before that (a
-skip), the last two as a pair, and the third last. Features are hashed to rows of weights. The
+skip), and the two as a pair. Features are hashed to rows of weights. The
 softmax is factored into classes within classes: a tree in which each node chooses among 16 branches
 and each known word is a leaf, frequent words near the root. A prediction so costs a few short rows
 of outputs, about as many as the word carries information. Words beyond the known ones share one leaf,
@@ -30,7 +30,7 @@ from tributa.llm.words import mixed, slices, word_hashes
 END = np.uint64(0x5DEECE66D1CE5EED)
 """Stands for the end of a text, which is a token of its own."""
 BRANCHES = 16
-FEATURES = 4
+FEATURES = 3
 BATCH = 4096
 UNSEEN = 1e-2
 """The squared gradients that each row of weights starts with."""
@@ -45,8 +45,8 @@ def tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def contexts(token: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """The hashed features of each token: one row for each; what lies before a text counts as END."""
     place = np.arange(len(token)) - np.repeat(ends[:-1], np.diff(ends))
-    back = [np.where(place >= n, np.roll(token, n), END) for n in (1, 2, 3)]
-    features = [back[0], mixed(back[1] + np.uint64(1)), mixed(back[0] + mixed(back[1])), mixed(back[2] + np.uint64(2))]
+    back = [np.where(place >= n, np.roll(token, n), END) for n in (1, 2)]
+    features = [back[0], mixed(back[1] + np.uint64(1)), mixed(back[0] + mixed(back[1]))]
     return np.column_stack([(f >> np.uint64(33)).astype(np.int64) for f in features])
 
 
@@ -176,7 +176,7 @@ def count_tokens(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
 
 
-def learn_language(docs: DataFrame, counts: DataFrame, rounds: int = 1, known: int = 1 << 18, rows: int = 1 << 19,
+def learn_language(docs: DataFrame, counts: DataFrame, rounds: int = 1, known: int = 1 << 18, rows: int = 1 << 18,
                    task_examples: int = 1 << 21) -> LanguageModel:
     """A model of the texts of docs; counts: their tokens, from count_tokens.
 
