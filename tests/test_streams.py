@@ -129,14 +129,21 @@ def _classify(queue, v, ruc, r):
     return 4, "No se pudo consultar el ticket", None, None, "id"
 
 
-def brute_force_reconcile(vouchers, issuers, responses, cutoff=dt.datetime(2024, 10, 2)):
+def brute_force_reconcile(vouchers, issuers, responses, cutoff=dt.datetime(2024, 10, 2), log=None, failed=None):
+    """The ledger after all answers; each change is noted in log. With a list failed, failures go there and change nothing."""
     ledger = {v["voucher_id"]: dict(v) for v in vouchers}
     known = {i["issuer_id"]: i for i in issuers}
 
     def put(v, status, message, ticket, cdr):
+        if failed is not None and status == 4:
+            return
+        if log is not None:
+            log.append((r, dict(v), v))
         for k, val in (("status_id", status), ("status_message", message), ("ticket", ticket), ("cdr_path", cdr)):
             if val is not None:
                 v[k] = val
+        if log is not None:
+            log[-1] = (r, log[-1][1], dict(v))
 
     for r in sorted(responses, key=lambda x: (x["received_at"], x["response_id"])):
         if r["voucher_id"] is not None and r["operation"] in ("sendBill", "sendSummary"):
@@ -149,6 +156,8 @@ def brute_force_reconcile(vouchers, issuers, responses, cutoff=dt.datetime(2024,
             if queue is None or wanted != r["operation"]:
                 continue
             status, message, ticket, cdr, scope = _classify(queue, v, iss["ruc"], r)
+            if failed is not None and status == 4:
+                failed.append((v, r, message))
             if scope == "path" and v["xml_path"] is not None:
                 for w in ledger.values():
                     if w["issuer_id"] == v["issuer_id"] and w["xml_path"] == v["xml_path"]:
@@ -166,6 +175,8 @@ def brute_force_reconcile(vouchers, issuers, responses, cutoff=dt.datetime(2024,
                         hits.append((v, queue, iss["ruc"]))
             for v, queue, ruc in hits:
                 status, message, ticket, cdr, _ = _classify(queue, v, ruc, r)
+                if failed is not None and status == 4:
+                    failed.append((v, r, message))
                 put(v, status, message, ticket, cdr)
     return ledger
 

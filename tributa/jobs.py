@@ -17,7 +17,7 @@ from tributa.operators import summaries as summ
 from tributa.operators import voids as vd
 from tributa.operators.messages import hidden_by_spelling
 from tributa.plans import intake as intake_plan
-from tributa.plans import operate, rounds
+from tributa.plans import history, operate, rounds
 from tributa.plans.publish import write_table
 from tributa.session import run_dir
 from tributa.sources import artifacts as art
@@ -413,6 +413,30 @@ def repair_status_messages(spark: SparkSession, base: str, store: str | None = N
     return found
 
 
+def document_history(spark: SparkSession, base: str) -> DataFrame:
+    """Every state that each document passed through as answers arrived."""
+    t = load(spark, base)
+    return history.document_history(t.vouchers, history.change_log(t.vouchers, t.issuers, t.responses, run_dir(spark, "history")))
+
+
+def backlog_by_day(spark: SparkSession, base: str) -> DataFrame:
+    """Documents that entered, left and wait in each issuer's queues, day by day."""
+    t = load(spark, base)
+    log = history.change_log(t.vouchers, t.issuers, t.responses, run_dir(spark, "backlog"))
+    return history.backlog_by_day(_scan(t.vouchers, t.issuers), log)
+
+
+def retry_failed_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Documents with failed tries, which stay in their queue; the resulting ledger rows are published as changes."""
+    from tributa.sources.store import publish_tables
+
+    t = load(spark, base)
+    root = run_dir(spark, "retries")
+    report, changes = history.retry_failed(t.vouchers, t.issuers, t.responses, f"{root}/waves")
+    publish_tables({"changes": changes}, f"{root}/ledger")
+    return report
+
+
 # Files and outgoing calls ---------------------------------------------------------------
 
 

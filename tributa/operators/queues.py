@@ -154,7 +154,7 @@ def queue_direct_void_poll(ledger: DataFrame) -> DataFrame:
     return queue_rows(ledger, "direct_void_poll").select("issuer_id", "ruc", "voucher_id", "xml_path", "ticket")
 
 
-def _queue_names(names: list[str]) -> Column:
+def queue_names(names: list[str]) -> Column:
     """Array of the queue names whose predicate the row satisfies."""
     flags = F.array(*[F.when(QUEUES[n].predicate(), F.lit(n)) for n in names])
     return F.filter(flags, lambda x: x.isNotNull())
@@ -168,7 +168,7 @@ def issuers_with_work(ledger: DataFrame) -> DataFrame:
     """
     names = list(QUEUES)
     return (
-        ledger.select("issuer_id", "ruc", F.explode(_queue_names(names)).alias("queue"))
+        ledger.select("issuer_id", "ruc", F.explode(queue_names(names)).alias("queue"))
         .groupBy("queue", "issuer_id", "ruc")
         .agg(F.count(F.lit(1)).alias("pending"))
         .select("queue", "issuer_id", "ruc", "pending")
@@ -188,7 +188,7 @@ def queue_membership(
     parts = []
     if others:
         stored = reduce(Column.__or__, [QUEUES[n].stored_predicate() for n in others])
-        parts.append(ledger.filter(stored).select(*cols, F.explode(_queue_names(others)).alias("queue")))
+        parts.append(ledger.filter(stored).select(*cols, F.explode(queue_names(others)).alias("queue")))
     if "ose_send" in names:
         if cap is None:
             rows = queue_rows(ledger, "ose_send").filter(F.col("issued_at") >= F.lit(cutoff).cast("timestamp_ntz"))

@@ -30,6 +30,9 @@ voucher's latest change applied.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -159,10 +162,6 @@ def matched_in_wave(work: DataFrame, events: DataFrame, cutoff, capped: DataFram
     return latest
 
 
-def _wave_updates(work: DataFrame, matched: DataFrame) -> DataFrame:
-    return rc.all_updates(work, matched)
-
-
 def reconcile_changes(
     vouchers: DataFrame, issuers: DataFrame, responses: DataFrame, cutoff=DEFAULT_CUTOFF, folder: str | None = None,
     new: DataFrame | None = None,
@@ -172,26 +171,56 @@ def reconcile_changes(
     With ``new``, the ids of some of the responses, only the groups that these
     touch are replayed, each with all its answers.
 
-    Each wave's rows are written under ``folder`` (a fresh run folder by
-    default) and read back, which computes every wave once and keeps the
-    lineage one wave long.
+    Rows are written under ``folder`` (a fresh run folder by default), see :func:`waves`.
+    """
+    for wave in waves(vouchers, issuers, responses, cutoff, folder, new):
+        changed = wave.after
+    return changed.select(*VOUCHER_COLUMNS)
+
+
+@dataclass
+class Wave:
+    """One answer of every group that still has some: the groups' rows before and after it, and what it says."""
+
+    before: DataFrame | None
+    events: DataFrame | None
+    classified: DataFrame | None
+    after: DataFrame
+
+
+def waves(
+    vouchers: DataFrame, issuers: DataFrame, responses: DataFrame, cutoff=DEFAULT_CUTOFF, folder: str | None = None,
+    new: DataFrame | None = None, keep_failed: bool = False,
+) -> Iterator[Wave]:
+    """The touched groups as stored (without answers), then after each group's first answer, its second, and so on.
+
+    With ``keep_failed``, answers that would put vouchers in error leave them as they are.
+
+    Each wave's rows are written under ``folder`` and read back, which computes every wave once and
+    keeps the lineage one wave long.
     """
-    spark = vouchers.sparkSession
-    folder = folder or run_dir(spark, "reconcile_waves")
+    folder = folder or run_dir(vouchers.sparkSession, "reconcile_waves")
     ledger = scan_ledger(vouchers, issuers)
     events = _events(ledger, responses)
     if new is not None:
         again = events.join(new.select("response_id"), "response_id", "left_semi").select("gkey").distinct()
         events = events.join(again, "gkey", "left_semi")
     events = write_table(events, f"{folder}/events")
-    waves = events.agg(F.max("wave").alias("k")).first()["k"] or 0
+    n = events.agg(F.max("wave").alias("k")).first()["k"] or 0
     touched = events.select("gkey").distinct()
     work = write_table(ledger.withColumn("gkey", group_key()).join(touched, "gkey", "left_semi"), f"{folder}/wave-0000")
-    for k in range(1, waves + 1):
-        matched = matched_in_wave(work, events.filter(F.col("wave") == k), cutoff)
-        updated = rc.apply_updates(work.select(*VOUCHER_COLUMNS), _wave_updates(work, matched))
+    yield Wave(None, None, None, work)
+    for k in range(1, n + 1):
+        before, answers = work, events.filter(F.col("wave") == k)
+        classified = rc.classify_all(matched_in_wave(before, answers, cutoff))
+        if keep_failed:
+            classified = write_table(classified, f"{folder}/verdicts-{k:04d}")
+            updates = classified.filter(F.col("status_id") != 4).select(*rc.UPDATE_COLUMNS)
+        else:
+            updates = rc.updates_of(before, classified)
+        updated = rc.apply_updates(before.select(*VOUCHER_COLUMNS), updates)
         work = write_table(scan_ledger(updated, issuers).withColumn("gkey", group_key()), f"{folder}/wave-{k:04d}")
-    return work.select(*VOUCHER_COLUMNS)
+        yield Wave(before, answers, classified, work)
 
 
 def reconcile_batch(vouchers: DataFrame, issuers: DataFrame, responses: DataFrame, cutoff=DEFAULT_CUTOFF) -> DataFrame:
