@@ -1,6 +1,7 @@
 """Replaying the answers one arrival day at a time.
 
-Each UTC arrival day runs one reconcile round (as :func:`apply_updates`) with
+:func:`replay_by_waves` works out what the days make of each document in a fixed number of steps.
+:func:`replay_by_day` goes through them: each UTC arrival day runs one reconcile round (as :func:`apply_updates`) with
 that day's answers on the ledger the previous day left, with queues
 re-evaluated and the intermediary send cap applied per day.  The loop over
 days runs on the driver (days are bounded by the calendar, not by the data);
@@ -18,14 +19,12 @@ from pyspark.sql import functions as F
 from tributa.operators import reconcile as rc
 from tributa.operators.queues import ANSWERED_QUEUES, DEFAULT_CAP, DEFAULT_CUTOFF, QUEUES
 from tributa.plans.publish import write_table
+from tributa.plans.settle import arrival_day, each_step, settle, settled_rows
 from tributa.sources.ledger import scan_ledger
+from tributa.sources.ledger_log import overlaid
 from tributa.sources.schemas import VOUCHER_COLUMNS
 
 
-def arrival_day() -> F.Column:
-    return F.to_date(F.convert_timezone(None, F.lit("UTC"), F.col("received_at")))
-
-
 def changeable(vouchers: DataFrame, issuers: DataFrame) -> DataFrame:
     """Ids of vouchers an answer can still change: those in an answered queue, and every
     row sharing (issuer, path) with a pending void, which a failed void send would move."""
@@ -85,75 +84,23 @@ def replay_by_waves(
     vouchers: DataFrame, issuers: DataFrame, responses: DataFrame, folder: str,
     cutoff=DEFAULT_CUTOFF, cap: int = DEFAULT_CAP,
 ) -> tuple[DataFrame, DataFrame]:
-    """The same result as :func:`replay_by_day`, with far fewer sequential steps.
+    """The same result as :func:`replay_by_day`, in two waves however many days there are.
 
-    A day's round only couples vouchers of one (issuer, path) group: a send
-    changes its voucher and, on a failed void send, its path; a poll changes
-    the holders of its ticket one by one.  The per-issuer send cap couples an
-    issuer's pending intermediary documents, but only when there can be more
-    of them than the cap; such issuers form one group as a whole.  Groups are
-    disjoint, so wave k applies every group's k-th answer day at once; the
-    number of waves is the largest number of answer days of one group, not
-    the number of days.  Changes are attributed to the day each group
-    processed, which gives the same per-day report.
+    The first wave finds the day that settles each sending, the second the day of each ticket's poll
+    (see :mod:`tributa.plans.settle`).
     """
-    from tributa.streaming.reconcile import group_key, grouped_events, matched_in_wave
-
-    spark = vouchers.sparkSession
     base = vouchers.select(*VOUCHER_COLUMNS)
-    dated = responses.withColumn("_day", arrival_day())
-    answers = dated.groupBy(F.col("_day").alias("day")).agg(F.count(F.lit(1)).alias("answers"))
-    scanned = scan_ledger(base, issuers)
-    pending_ose = scanned.filter(QUEUES["ose_send"].predicate() & (F.col("issued_at") >= F.lit(cutoff).cast("timestamp_ntz")))
-    capped = write_table(
-        pending_ose.groupBy("issuer_id").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > cap).select("issuer_id"),
-        f"{folder}/capped",
+    ledger = scan_ledger(base, issuers)
+    steps = write_table(settle(ledger, responses, folder, cutoff, by_day=True, cap=cap)[0], f"{folder}/steps")
+    changes = each_step(ledger, steps, F.struct(*rc.MUTABLE))
+    totals = changes.groupBy(F.col("at.round").alias("day")).agg(
+        F.count_if(~F.col("old").eqNullSafe(F.col("new"))).alias("rows_changed"),
+        F.count_if((F.col("old.status_id") == 1) & (F.col("new.status_id") != 1)).alias("left_pending"),
     )
-    gkey = F.when(F.col("_capped"), F.concat(F.lit("issuer:"), F.col("issuer_id").cast("string"))).otherwise(group_key())
-    keyed = (
-        scanned.join(capped.withColumn("_capped", F.lit(True)), "issuer_id", "left")
-        .withColumn("_capped", F.coalesce("_capped", F.lit(False)))
-        .withColumn("gkey", gkey)
-        .drop("_capped")
-    )
-    events = grouped_events(keyed, dated)
-    # Wave of an answer: the rank of its day among its group's answer days (a few rows per group).
-    group_days = events.select("gkey", "_day").distinct()
-    group_days = group_days.withColumn("wave", F.row_number().over(Window.partitionBy("gkey").orderBy("_day")))
-    events = write_table(events.join(group_days, ["gkey", "_day"]), f"{folder}/events")
-    waves = events.agg(F.max("wave").alias("k")).first()["k"] or 0
-    touched = events.select("gkey").distinct()
-    work = write_table(keyed.join(touched, "gkey", "left_semi"), f"{folder}/wave-0000")
-    fixed = base.join(work.select("voucher_id"), "voucher_id", "left_anti")
     pending_at_start = base.filter(F.col("status_id") == 1).count()
-    per_wave = []
-    for k in range(1, waves + 1):
-        wave_events = events.filter(F.col("wave") == k)
-        matched = matched_in_wave(work, wave_events, cutoff, capped, cap)
-        updated = rc.apply_updates(work.select(*VOUCHER_COLUMNS), rc.all_updates(work, matched), change_flag="_changed")
-        before = work.select("voucher_id", "gkey", F.col("status_id").alias("_old_status"))
-        days_of_wave = group_days.filter(F.col("wave") == k).select("gkey", "_day")
-        stats = (
-            updated.join(before, "voucher_id").join(days_of_wave, "gkey")
-            .groupBy(F.col("_day").alias("day"))
-            .agg(
-                F.count_if("_changed").alias("rows_changed"),
-                F.count_if((F.col("_old_status") == 1) & (F.col("status_id") != 1)).alias("left_pending"),
-            )
-        )
-        per_wave.append(write_table(stats, f"{folder}/stats-{k:04d}"))
-        work = write_table(
-            scan_ledger(updated.drop("_changed"), issuers).join(work.select("voucher_id", "gkey"), "voucher_id"),
-            f"{folder}/wave-{k:04d}",
-        )
-    zero = answers.select("day", F.lit(0).cast("long").alias("rows_changed"), F.lit(0).cast("long").alias("left_pending"))
-    totals = reduce(lambda a, b: a.unionByName(b), per_wave, zero).groupBy("day").agg(
-        F.sum("rows_changed").alias("rows_changed"), F.sum("left_pending").alias("left_pending")
-    )
     left_so_far = F.sum("left_pending").over(Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0))
-    report = answers.join(totals, "day").select(
-        "day", "answers", F.col("rows_changed").cast("long").alias("rows_changed"),
-        (F.lit(pending_at_start) - left_so_far).cast("long").alias("still_pending"),
+    answers = responses.groupBy(arrival_day().alias("day")).agg(F.count(F.lit(1)).alias("answers"))
+    report = answers.join(totals, "day", "left").fillna(0, ["rows_changed", "left_pending"]).select(
+        "day", "answers", "rows_changed", (F.lit(pending_at_start) - left_so_far).cast("long").alias("still_pending")
     )
-    del spark
-    return report, fixed.unionByName(work.select(*VOUCHER_COLUMNS))
+    return report, overlaid(base, write_table(settled_rows(base, steps), f"{folder}/changes"))
