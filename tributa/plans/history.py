@@ -1,8 +1,7 @@
 """What happened to each document as the answers arrived, one by one.
 
-The answers are replayed in waves, each with one answer of every (issuer, path) group, so whatever a
-wave changes in a group is the work of that one answer. The changes of all waves together are a log
-from which histories and day-by-day backlogs are read, without going through the ledger again.
+The changes that the answers make, each the work of one answer, are a log from which histories and
+day-by-day backlogs are read, without going through the ledger again.
 """
 
 from __future__ import annotations
@@ -13,35 +12,21 @@ from pyspark.sql import functions as F
 from tributa.operators.queues import DEFAULT_CUTOFF, QUEUES, issuers_with_work, queue_names
 from tributa.operators.reconcile import MUTABLE
 from tributa.plans.publish import write_table
-from tributa.plans.replay import arrival_day
+from tributa.plans.settle import arrival_day, each_step, settle, settled_rows
 from tributa.sources.ledger import scan_ledger
-from tributa.sources.schemas import VOUCHER_COLUMNS
-from tributa.streaming.reconcile import waves
 
 STATE = ["status_id", "status_message"]
-SIDE = "struct<status_id: int, status_message: string, queues: array<string>>"
-LOG = f"""voucher_id long, issuer_id long, old {SIDE}, new {SIDE},
-received_at timestamp, response_id long, operation string, wave int"""
-TRIES = "voucher_id long, issuer_id long, answered_at timestamp, response_id long, status_message string"
 
 
 def change_log(vouchers: DataFrame, issuers: DataFrame, responses: DataFrame, folder: str, cutoff=DEFAULT_CUTOFF) -> DataFrame:
     """One row per voucher and answer that changed its state or queues: both before and after, and the answer.
 
-    ``wave`` gives the order of a voucher's rows.
+    ``step`` gives the order of a voucher's rows.
     """
-    log = vouchers.sparkSession.createDataFrame([], LOG)
+    ledger = scan_ledger(vouchers, issuers)
     side = F.struct(*STATE, queue_names(list(QUEUES)).alias("queues"))
-    for k, wave in enumerate(waves(vouchers, issuers, responses, cutoff, f"{folder}/waves")):
-        if wave.events is None:
-            continue
-        old = wave.before.select("voucher_id", "gkey", side.alias("old"))
-        new = wave.after.select("voucher_id", "issuer_id", side.alias("new"))
-        answer = wave.events.select("gkey", "received_at", "response_id", "operation")
-        changed = old.join(new, "voucher_id").filter(~F.col("old").eqNullSafe(F.col("new"))).join(answer, "gkey")
-        changed = changed.withColumn("wave", F.lit(k)).select(*log.columns)
-        log = log.unionByName(write_table(changed, f"{folder}/log-{k:04d}"))
-    return log
+    steps = each_step(ledger, settle(ledger, responses, folder, cutoff)[0], side)
+    return write_table(steps.filter(~F.col("old").eqNullSafe(F.col("new"))), f"{folder}/log")
 
 
 def document_history(vouchers: DataFrame, log: DataFrame) -> DataFrame:
@@ -50,7 +35,7 @@ def document_history(vouchers: DataFrame, log: DataFrame) -> DataFrame:
     ``collateral`` marks documents that a failed void of another one put in error. Only changed
     documents are sorted; the ledger is joined once, to the first change of each.
     """
-    order = Window.partitionBy("voucher_id").orderBy("wave")
+    order = Window.partitionBy("voucher_id").orderBy("step")
     by_void = (F.col("operation") == "sendSummary") & (F.col("new.status_id") == 4) & ~F.col("old.status_id").eqNullSafe(5)
     changed = log.filter(~F.struct("old.status_id", "old.status_message").eqNullSafe(F.struct("new.status_id", "new.status_message")))
     later = changed.select(
@@ -58,7 +43,7 @@ def document_history(vouchers: DataFrame, log: DataFrame) -> DataFrame:
         F.col("received_at").alias("valid_from"), F.lead("received_at").over(order).alias("valid_to"), "response_id",
         by_void.alias("collateral"),
     )
-    ends = changed.groupBy("voucher_id").agg(F.min_by("received_at", "wave").alias("valid_to"))
+    ends = changed.groupBy("voucher_id").agg(F.min_by("received_at", "step").alias("valid_to"))
     stored = vouchers.join(ends, "voucher_id", "left").select(
         "voucher_id", "issuer_id", F.lit(0).alias("step"), *STATE, F.lit(None).cast("timestamp").alias("valid_from"), "valid_to",
         F.lit(None).cast("long").alias("response_id"), F.lit(False).alias("collateral"),
@@ -72,7 +57,7 @@ def backlog_by_day(ledger: DataFrame, log: DataFrame) -> DataFrame:
     Kept from the changes alone: the stored ledger is counted once, and each day adds and subtracts.
     """
     daily = log.groupBy("voucher_id", "issuer_id", arrival_day().alias("day")).agg(
-        F.min_by("old.queues", "wave").alias("old"), F.max_by("new.queues", "wave").alias("new")
+        F.min_by("old.queues", "step").alias("old"), F.max_by("new.queues", "step").alias("new")
     )
     moves = lambda a, b, by: F.transform(F.array_except(a, b), lambda q: F.struct(q.alias("queue"), F.lit(by).alias("by")))
     moved = (
@@ -90,19 +75,17 @@ def backlog_by_day(ledger: DataFrame, log: DataFrame) -> DataFrame:
 def retry_failed(
     vouchers: DataFrame, issuers: DataFrame, responses: DataFrame, folder: str, cutoff=DEFAULT_CUTOFF
 ) -> tuple[DataFrame, DataFrame]:
-    """(documents with failed tries, ledger rows of all touched groups) when a failure leaves a document in its queue.
+    """(documents with failed tries, changed ledger rows) when a failure leaves a document in its queue.
 
     A later answer can so still settle it. Documents already stored in error stay there.
     """
-    tries = vouchers.sparkSession.createDataFrame([], TRIES)
-    for wave in waves(vouchers, issuers, responses, cutoff, folder, keep_failed=True):
-        if wave.classified is not None:
-            tries = tries.unionByName(wave.classified.filter(F.col("status_id") == 4).select(*tries.columns))
-    last = F.max_by(F.struct("answered_at", "status_message"), F.struct("answered_at", "response_id"))
+    steps, tries = settle(scan_ledger(vouchers, issuers), responses, folder, cutoff, keep_failed=True)
+    steps = write_table(steps, f"{folder}/steps")
+    last = F.max(F.struct("received_at", "response_id", "new.status_message"))
     failed = tries.groupBy("voucher_id").agg(F.count(F.lit(1)).alias("failed_tries"), last.alias("last"))
-    after = wave.after.select(*VOUCHER_COLUMNS)
+    after = settled_rows(vouchers.join(failed, "voucher_id", "left_semi"), steps, "left")
     report = failed.join(after, "voucher_id").select(
-        "issuer_id", "voucher_id", "failed_tries", F.col("last.answered_at").alias("last_failed_at"),
+        "issuer_id", "voucher_id", "failed_tries", F.col("last.received_at").alias("last_failed_at"),
         F.col("last.status_message").alias("last_error"), *MUTABLE,
     )
-    return report, after
+    return report, settled_rows(vouchers, steps)
