@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 from collections import Counter, defaultdict
 from itertools import groupby
@@ -120,3 +121,16 @@ def test_no_answers_change_nothing(case):
     assert history.document_history(t.vouchers, empty).filter("step = 0 and valid_to is null").count() == t.vouchers.count()
     assert history.backlog_by_day(scan_ledger(t.vouchers, t.issuers), empty).count() == 0
     assert history.retry_failed(t.vouchers, t.issuers, none, tempfile.mkdtemp())[0].count() == 0
+
+
+def _tables(folder):
+    return {name for name in os.listdir(folder) if not name.startswith(("_", "."))}
+
+
+def test_many_answers_to_a_document_take_no_more_steps(case):
+    """The made-up answers of the case repeat each answer; the work done for them is that of the stored ones."""
+    t = case[0]
+    once, often = tempfile.mkdtemp(), tempfile.mkdtemp()
+    history.change_log(t.vouchers, t.issuers, t.responses.filter("response_id < 1000000000"), once)
+    history.change_log(t.vouchers, t.issuers, t.responses, often)
+    assert _tables(once) == _tables(often)
