@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from tests.conftest import bag, data_dir
 from tests.test_streams import _POLL, brute_force_reconcile
-from tributa.plans import history
+from tributa.plans import history, settle
+from tributa.plans.publish import write_table
+from tributa.session import run_dir
 from tributa.sources.ledger import scan_ledger
 from tributa.sources.tables import load
 
@@ -134,3 +136,13 @@ def test_many_answers_to_a_document_take_no_more_steps(case):
     history.change_log(t.vouchers, t.issuers, t.responses.filter("response_id < 1000000000"), once)
     history.change_log(t.vouchers, t.issuers, t.responses, often)
     assert _tables(once) == _tables(often)
+
+
+def test_vouchers_without_changes_are_dropped_before_the_join(spark, base):
+    """The ledger outgrows a broadcast; only the rows that answers changed should then be moved."""
+    t = load(spark, base)
+    steps = settle.settle(scan_ledger(t.vouchers, t.issuers), t.responses, run_dir(spark, "test_moved"), keep_failed=True)[0]
+    steps = write_table(steps, f"{run_dir(spark, 'test_moved')}/steps")
+    changed = settle.settled_rows(t.vouchers, steps)
+    plan = changed._jdf.queryExecution().optimizedPlan().toString()
+    assert "getbit" in plan and changed.count() == steps.count() < t.vouchers.count() / 2

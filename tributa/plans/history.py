@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tributa.functions.keyset import only_asked_for
 from tributa.operators.queues import DEFAULT_CUTOFF, QUEUES, issuers_with_work, queue_names
 from tributa.operators.reconcile import MUTABLE
 from tributa.plans.publish import write_table
@@ -82,8 +83,8 @@ def retry_failed(
     steps, tries = settle(scan_ledger(vouchers, issuers), responses, folder, cutoff, keep_failed=True)
     steps = write_table(steps, f"{folder}/steps")
     last = F.max(F.struct("received_at", "response_id", "new.status_message"))
-    failed = tries.groupBy("voucher_id").agg(F.count(F.lit(1)).alias("failed_tries"), last.alias("last"))
-    after = settled_rows(vouchers.join(failed, "voucher_id", "left_semi"), steps, "left")
+    failed = write_table(tries.groupBy("voucher_id").agg(F.count(F.lit(1)).alias("failed_tries"), last.alias("last")), f"{folder}/failed")
+    after = settled_rows(only_asked_for(vouchers, "voucher_id", failed).join(failed, "voucher_id", "left_semi"), steps, "left")
     report = failed.join(after, "voucher_id").select(
         "issuer_id", "voucher_id", "failed_tries", F.col("last.received_at").alias("last_failed_at"),
         F.col("last.status_message").alias("last_error"), *MUTABLE,

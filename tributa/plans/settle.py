@@ -172,8 +172,13 @@ def _after(n: Column) -> dict[str, Column]:
 
 
 def settled_rows(vouchers: DataFrame, steps: DataFrame, how: str = "inner") -> DataFrame:
-    """The vouchers that have steps (with ``left``, all) as their last step leaves them."""
+    """The vouchers that have steps (with ``left``, all) as their last step leaves them.
+
+    Those without steps are dropped before the join, so ``steps`` is read twice and should be a written table.
+    """
     steps_or_none = {"steps": F.coalesce("steps", F.array()), "stored": F.struct(*rc.MUTABLE)}
+    if how == "inner":
+        vouchers = only_asked_for(vouchers, "voucher_id", steps)
     joined = vouchers.join(steps, "voucher_id", how).withColumns(steps_or_none)
     new = _after(F.size("steps"))
     return joined.select(*[new.get(c, F.col(c)).alias(c) for c in VOUCHER_COLUMNS])

@@ -69,7 +69,9 @@ def reconcile_changes(
         touched = _touched(ledger, responses, new)
         ledger = write_table(ledger.withColumn("gkey", group_key()).join(touched, "gkey", "left_semi").drop("gkey"), f"{folder}/touched")
     steps = settle(ledger, responses, folder, cutoff)[0]
-    return settled_rows(vouchers, steps) if new is None else settled_rows(ledger, steps, "left")
+    if new is not None:
+        return settled_rows(ledger, steps, "left")
+    return settled_rows(vouchers, write_table(steps, f"{folder}/steps"))
 
 
 def reconcile_batch(vouchers: DataFrame, issuers: DataFrame, responses: DataFrame, cutoff=DEFAULT_CUTOFF) -> DataFrame:
