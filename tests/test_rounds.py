@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 
 from pyspark.sql import functions as F
 
-from tests.conftest import data_dir
+from tests.conftest import bag, data_dir
 from tributa.plans import rounds
 from tributa.sources.tables import load
 
@@ -34,3 +35,22 @@ def test_summary_round_marks_each_summary_with_its_own_path(spark):
     headers = result.outputs["summaries"].filter(F.col("line_count") > 0)
     assert changed.select("xml_path").distinct().count() == headers.count()
     assert result.outputs["documents"].count() == headers.count()
+
+
+def test_rounds_of_direct_issuers_do_not_wait_for_the_intermediary(spark, monkeypatch):
+    t = load(spark, data_dir("sf0.001"))
+    send, invoices, began = rounds.ose_send_round, rounds.direct_invoice_send_round, threading.Event()
+    first = send(t.vouchers, t.issuers, t.artifacts, t.responses, tempfile.mkdtemp() + "/a")
+    second = invoices(first.ledger, first.issuers, t.artifacts, t.responses, tempfile.mkdtemp() + "/b")
+
+    def after_the_invoices_began(*args):
+        assert began.wait(60)
+        return send(*args)
+
+    monkeypatch.setattr(rounds, "direct_invoice_send_round", lambda *args: began.set() or invoices(*args))
+    monkeypatch.setattr(rounds, "ose_send_round", after_the_invoices_began)
+    results = rounds.nightly_cycle(
+        t.vouchers, t.issuers, t.voucher_totals, t.artifacts, t.responses, tempfile.mkdtemp() + "/n", schedule=["ose_send", "direct_invoice_send"]
+    )
+    want = [bag(r.ledger.collect()) for r in (first, second)]
+    assert [bag(r.ledger.collect()) for _, r in results] == want and want[0] != want[1] != bag(t.vouchers.collect())
