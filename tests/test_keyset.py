@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import bag
 from tributa.functions.keyset import only_asked_for
+from tributa.operators import reconcile
 from tributa.operators.intake import named_documents
 from tributa.sources.artifacts import attach_documents, send_queue_rows
 from tributa.sources.ledger import scan_ledger
@@ -35,3 +36,13 @@ def test_only_named_documents_of_the_ledger_are_aggregated(spark, base):
     few = t.vouchers.limit(5).select("issuer_id", "doc_type", F.trim("series").alias("series"), "number")
     found = named_documents(t.vouchers, few, "voucher_id")
     assert found.join(few, few.columns, "left_semi").count() >= 5 and found.count() < 20
+
+
+def test_vouchers_without_an_update_do_not_reach_the_join(spark, base, monkeypatch):
+    joined, join = [], reconcile._updated
+    monkeypatch.setattr(reconcile, "_updated", lambda vouchers, *rest: joined.append(vouchers) or join(vouchers, *rest))
+    vouchers = load(spark, base).vouchers
+    updates = vouchers.filter("voucher_id % 1000 = 1").select("voucher_id", F.lit("new").alias("status_message"))
+    changed = reconcile.changed_rows(vouchers, updates, ["status_message"])
+    assert changed.filter("status_message = 'new'").count() == changed.count() == updates.count() > 0
+    assert joined[0].count() < 2 * updates.count() < vouchers.count() / 100
