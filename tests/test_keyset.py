@@ -8,6 +8,8 @@ from tests.conftest import bag
 from tributa.functions.keyset import only_asked_for
 from tributa.operators import reconcile
 from tributa.operators.intake import named_documents
+from tributa.plans import settle
+from tributa.session import run_dir
 from tributa.sources.artifacts import attach_documents, send_queue_rows
 from tributa.sources.ledger import scan_ledger
 from tributa.sources.tables import load
@@ -46,3 +48,12 @@ def test_vouchers_without_an_update_do_not_reach_the_join(spark, base, monkeypat
     changed = reconcile.changed_rows(vouchers, updates, ["status_message"])
     assert changed.filter("status_message = 'new'").count() == changed.count() == updates.count() > 0
     assert joined[0].count() < 2 * updates.count() < vouchers.count() / 100
+
+
+def test_the_log_of_changes_joins_only_vouchers_that_have_some(spark, base, monkeypatch):
+    t, passed, keep = load(spark, base), [], settle.only_asked_for
+    ledger = scan_ledger(t.vouchers, t.issuers)
+    steps = settle.settle(ledger, t.responses, run_dir(spark, "test_steps"))[0]
+    monkeypatch.setattr(settle, "only_asked_for", lambda *args: passed.append(keep(*args)) or passed[-1])
+    log = settle.each_step(ledger, steps, F.struct("status_id"))
+    assert 0 < log.select("voucher_id").distinct().count() <= passed[0].count() < steps.count() * 1.1 < ledger.count()

@@ -186,7 +186,8 @@ def settled_rows(vouchers: DataFrame, steps: DataFrame, how: str = "inner") -> D
 
 def each_step(ledger: DataFrame, steps: DataFrame, side: Column) -> DataFrame:
     """One row per voucher and step: ``side`` of the ledger row before and after it, and the answer behind it."""
-    rows = ledger.select(*KEPT).join(steps, "voucher_id").withColumn("stored", F.struct(*rc.MUTABLE))
+    asked = only_asked_for(ledger.select(*KEPT), "voucher_id", steps)  # reads no more of the steps than their ids
+    rows = asked.join(steps, "voucher_id").withColumn("stored", F.struct(*rc.MUTABLE))
     rows = rows.select("*", F.posexplode("steps").alias("_before", "_answer"))
     rows = rows.withColumns(_after(F.col("_before"))).withColumn("old", side)
     rows = rows.withColumns(_after(F.col("_before") + 1)).withColumn("new", side)
