@@ -55,6 +55,16 @@ def test_set_join_of_odd_rows(spark, docs):
     assert Counter(map(tuple, set_join.similar_groups(odd).collect())) == Counter([(None, 1, None), (1, 0, 1), (2, 0, 2), (3, 1, 3), (3, 1, 3), (4, 1, 3)])
 
 
+def test_set_join_links_near_copies_to_the_least_changed_one(spark, monkeypatch):
+    base = [f"w{i}" for i in range(300)]  # texts made up for the test: each copy has six words of its own
+    copies = [[f"own{c}x{i}" if i % 50 == c else w for i, w in enumerate(base)] for c in range(5, 45)]
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate([*copies, base])], "doc_id long, text string").coalesce(1)
+    asked, search = [], set_join._qualifying
+    monkeypatch.setattr(set_join, "_qualifying", lambda *args: asked.append(search(*args)) or asked[-1])
+    assert {r.component_id for r in set_join.similar_groups(docs).collect()} == {0}
+    assert asked[0].count() == 0  # nothing is left to compare all copies with each other for
+
+
 def test_resampling_equals_a_plain_version(docs, spark):
     target = spark.createDataFrame([("Alpha beta 日本 x1",), (None,), ("alpha épsilon",)], "text string")
     buckets = lambda t: [zlib.crc32(w.encode()) % 10_000 for w in re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (t or "").translate(LOWER))]

@@ -1,15 +1,16 @@
 """All similar texts by their sets of word shingles, exactly, with a token-group matrix.
 
 Texts with equal sets are one class, of which one text goes on. Similar texts are put into groups
-first: texts that share shingles are compared with the first text that has them, and what this links
-is dealt into groups of limited size. The token-group matrix tells which shingles occur in which
-group. Every text then is a query: it opens only groups outside its own component whose token union
-has enough of its shingles, as no member can share more with it than the union does.
+first: texts that share shingles are compared with the one among them that has the fewest shingles of
+its own, as near copies of a text are most similar to the least changed one. What this links is dealt
+into groups of limited size. The token-group matrix tells which shingles occur in which group. Every
+text then is a query: it opens only groups outside its own component whose token union has enough of
+its shingles, as no member can share more with it than the union does.
 
 Of a set, only the first shingles in a common order enter the matrix, frequent ones last. The sizes
 of two sets tell how many shingles those prefixes share at least if the sets are similar (see needed),
-so no link is lost. The frequent shingles are counted over all texts; which ones are found only
-changes the cost.
+and how early the first shared one comes in both (see reach), so no link is lost. The frequent
+shingles are counted over all texts; which ones are found only changes the cost.
 """
 
 from __future__ import annotations
@@ -29,8 +30,6 @@ from tributa.llm.words import mixed, slices
 
 SHARED = 12
 """Shingles that the prefixes of two similar sets share at least, or all that a smaller set needs."""
-COMMON = 16
-"""Texts from which on a shingle is common: of those a query leaves out as many as it can spare."""
 FREQUENT = 1 << 19
 """The most frequent shingles that are known to every task: 8 MB."""
 SLICE = 8 << 20
@@ -63,17 +62,29 @@ def frequent_shingles(docs: DataFrame, shingle: int) -> tuple[np.ndarray, np.nda
     return shingles[order], top["n"].to_numpy(np.int64)[order]
 
 
-def prefix(shingles: np.ndarray, percent: int, frequent: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
-    """The first shingles of a sorted set: as many as a similar set can lack, and SHARED more."""
-    size = len(shingles) + (-percent * len(shingles)) // 100 + SHARED
+def heats(shingles: np.ndarray, frequent: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """How often each shingle was counted; 0 if it isn't a frequent one."""
     known, counts = frequent
-    if not len(known) or size >= len(shingles):
-        return shingles[:size]
+    if not len(known):
+        return np.zeros(len(shingles), np.int64)
     at = np.minimum(np.searchsorted(known, shingles), len(known) - 1)
-    heat = np.where(known[at] == shingles, counts[at], 0)
+    return np.where(known[at] == shingles, counts[at], 0)
+
+
+def prefix(shingles: np.ndarray, heat: np.ndarray, percent: int) -> np.ndarray:
+    """The first shingles of a sorted set in the common order: as many as a similar set can lack, and SHARED more."""
+    size = len(shingles) + (-percent * len(shingles)) // 100 + SHARED
     return shingles[np.argsort(heat, kind="stable")[:size]]
 
 
+def reach(n: Column, place: Column, percent: int) -> Column:
+    """The size of the largest set that can be similar to one with n shingles if they share none before place.
+
+    They share n - place shingles at most then, and similar sets share percent * (n + m) / (100 + percent).
+    """
+    return F.floor((100 * n - (100 + percent) * place) / percent)
+
+
 def needed(n: Column, m: Column, percent: int) -> Column:
     """Shingles that the prefixes of similar sets with n and m shingles share at least.
 
@@ -144,14 +155,16 @@ def similar_groups(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Data
     kind, frequent = docs.schema["doc_id"].dataType.simpleString(), frequent_shingles(docs, shingle)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        row = TaskContext.get().partitionId() << 33
+        row = TaskContext.get().partitionId() << 33  # below the share of own shingles, so the least row has the fewest
         for batch in batches:
             for part in slices(batch, "text"):
                 sets = shingle_sets(part.column("text"), shingle)
+                heat = [heats(s, frequent) for s in sets]
+                own = np.array([1023 * np.count_nonzero(h == 0) // max(1, len(h)) for h in heat], np.int64)
                 whole = [[int(mixed(s ^ np.uint64(salt)).sum(dtype=np.uint64).view(np.int64)) for s in sets] for salt in (1, 2)]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.arange(row, row + part.num_rows)), part.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
-                     *(pa.array(w, pa.int64()) for w in whole), pa.array([prefix(s, percent, frequent).view(np.int64) for s in sets], pa.list_(pa.int64()))],
+                    [pa.array((own << 53) + np.arange(row, row + part.num_rows)), part.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
+                     *(pa.array(w, pa.int64()) for w in whole), pa.array([prefix(s, h, percent).view(np.int64) for s, h in zip(sets, heat, strict=True)], pa.list_(pa.int64()))],
                     ["row", "doc_id", "n", "one", "two", "tokens"],
                 )
                 row += part.num_rows
@@ -166,10 +179,10 @@ def similar_groups(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Data
 
     # one shuffle: a shingle that a single text has is dropped where it arrives
     copies = small_side(members.where("not stands").select("row"), SHORT_ROWS)
-    tokens = signed.where("doc_id is not null").join(copies, "row", "left_anti").select("row", F.explode("tokens").alias("token"))
+    tokens = signed.where("doc_id is not null").join(copies, "row", "left_anti").select("row", F.posexplode("tokens").alias("place", "token"))
     same = Window.partitionBy("token")
     posted = tokens.withColumns({"hub": F.min("row").over(same), "last": F.max("row").over(same)}).where("hub != last")
-    posted = written(posted.select("token", "row", "hub"), "postings")
+    posted = written(posted.select("token", "row", "place", "hub"), "postings")
 
     pairs = posted.where("row != hub").groupBy("row", "hub").agg(F.count("*").alias("shared"))
     hubs = sizes.select(F.col("row").alias("hub"), F.col("first").alias("group"), F.col("n").alias("m"))
@@ -194,27 +207,23 @@ def _groups(firsts: DataFrame, found: DataFrame) -> DataFrame:
 
 
 def _qualifying(posted: DataFrame, grouped: DataFrame, percent: int) -> DataFrame:
-    """The groups that share enough shingles with a text of a smaller component: group, first, n.
+    """The groups that may have a text similar to one of a smaller component: group, first, n.
 
     A shingle's largest component asks nothing, so a large component costs no comparisons within itself.
-    A similar text shares SHARED shingles of the prefix, so a query still finds it without SHARED - 1 of
-    them. It leaves out the most common ones, those of passages that many texts have.
+    The first shingle that two similar sets share reaches the other's size in both, and in the smaller
+    set it reaches that set's own size too: it is early there. So texts in which a shingle comes late are
+    not matched with each other, however many they are.
     """
     same, own = Window.partitionBy("token"), F.struct("size", "component")
     placed = posted.join(small_side(grouped.select("row", "n", "size", "component", "group.nth"), SHORT_ROWS), "row")
-    placed = placed.withColumns({"low": F.min(own).over(same), "top": F.max(own).over(same), "texts": F.count("*").over(same)}).where("low != top")
-    placed = written(placed.select("token", "row", "n", "size", "component", "nth", "texts", (own < F.col("top")).alias("asks")), "placed")
-
-    matrix = placed.select("token", F.struct("size", "component").alias("other"), "nth").distinct()
-    spare, each = F.least(F.lit(SHARED), F.ceil(F.col("n") * percent / 100)) - 1, Window.partitionBy("row")
-    asking = placed.where("asks").withColumns({
-        "place": F.row_number().over(each.orderBy(F.desc("texts"), "token")), "left_out": F.least(spare, F.count_if(F.col("texts") >= COMMON).over(each)),
-    }).where("place > left_out").select("token", "row", "left_out", own.alias("own"))
-    pairs = asking.join(matrix, "token").where("own < other").groupBy("row", "left_out", F.struct("other.component", "nth").alias("group"))
-    pairs = pairs.agg((F.count("*") + F.col("left_out")).alias("shared"))
-    within = grouped.groupBy("group").agg(F.min("n").alias("least"), F.max("n").alias("most"))
-    pairs = pairs.join(grouped.select("row", "first", "n"), "row").join(within, "group")
-    # the sizes in the group that are similar enough; the fewest shared shingles are needed at either end
-    least, most = F.greatest("least", F.ceil(F.col("n") * percent / 100)), F.least("most", F.floor(F.col("n") * 100 / percent))
-    enough = F.least(needed(F.col("n"), least, percent), needed(F.col("n"), most, percent) - 1)
-    return written(pairs.where((least <= most) & (F.col("shared") >= enough)).select("group", "first", "n"), "queries")
+    placed = placed.withColumn("reach", reach(F.col("n"), F.col("place"), percent)).where(100 * F.col("reach") >= percent * F.col("n"))
+    placed = placed.withColumns({"low": F.min(own).over(same), "top": F.max(own).over(same), "early": F.col("reach") >= F.col("n")}).where("low != top")
+    placed = written(placed.select("token", "row", "n", "reach", "early", "size", "component", "nth", (own < F.col("top")).alias("asks")), "placed")
+
+    matrix = placed.groupBy("token", own.alias("other"), "nth").agg(F.min("n").alias("least"), F.max("reach").alias("most"), F.max("early").alias("early"))
+    # late shingles of a query are looked up among early ones only
+    matrix = matrix.withColumn("early", F.explode(F.when(F.col("early"), F.array(F.lit(True), F.lit(False))).otherwise(F.array(F.lit(True)))))
+    asking = placed.where("asks").select("token", "early", "row", "n", "reach", own.alias("own"))
+    pairs = asking.join(matrix, ["token", "early"]).where("own < other and least <= reach and n <= most")
+    pairs = pairs.select("row", F.struct("other.component", "nth").alias("group")).distinct()
+    return written(pairs.join(grouped.select("row", "first", "n"), "row").select("group", "first", "n"), "queries")
